@@ -54,3 +54,30 @@ def to_utc(ts: str | datetime) -> datetime:
         return ts if ts.tzinfo else ts.replace(tzinfo=UTC)
     value = datetime.fromisoformat(ts.replace("Z", "+00:00"))
     return value if value.tzinfo else value.replace(tzinfo=UTC)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``cargobay`` importable by Python workers (once per SparkContext).
+
+    Jobs that decode bytes on executors call this before planning their
+    Python stage; the package folder is zipped on the driver and registered
+    with ``addPyFile``, which Spark distributes to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="cargobay-pkg-"), "cargobay.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
