@@ -238,13 +238,18 @@ def _floor_div(a: Column, b: Column) -> Column:
     return (a - F.pmod(a, b)) / b
 
 
-def rule_windows(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each rule's statistic per dimension and window, with the breach flag.
+RULE_KEYS = ["rule", "dimension", "statistic", "comparison", "threshold", "slide_us", "n", "k"]
+
+
+def rule_partials(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule, dimension and window: sum, count and maximum of the points.
 
     Windows start at epoch multiples of ``slide_s`` (``period_s`` when NULL)
-    and span ``period_s``; a point belongs to every window covering it. The
-    rules table is broadcast only when it is small; the join key is the
-    metric, with a NULL rule dimension matching every dimension.
+    and span ``period_s``; ``k`` numbers them (start = k * slide) and a point
+    belongs to every window covering it. The three partials merge across
+    batches, which is what lets a stream fold late points into old windows.
+    The rules table is broadcast only when it is small; the join key is the
+    metric, and a NULL rule dimension matches every dimension.
     """
     n_rules = rules.count()
     side = F.broadcast(rules) if n_rules <= MAX_BROADCAST_RULES else rules
@@ -269,9 +274,14 @@ def rule_windows(points: DataFrame, rules: DataFrame) -> DataFrame:
         "rule", "dimension", "statistic", "comparison", "threshold", "slide_us", "n", "value",
         F.explode(F.sequence(first_k, last_k)).alias("k"),
     )
-    stats = exploded.groupBy("rule", "dimension", "statistic", "comparison", "threshold", "slide_us", "n", "k").agg(
+    return exploded.groupBy(*RULE_KEYS).agg(
         F.sum("value").alias("s"), F.count(F.lit(1)).alias("c"), F.max("value").alias("m")
     )
+
+
+def windows_from_partials(partials: DataFrame) -> DataFrame:
+    """Merge partials per window, then the rule's statistic and breach flag."""
+    stats = partials.groupBy(*RULE_KEYS).agg(F.sum("s").alias("s"), F.sum("c").alias("c"), F.max("m").alias("m"))
     value = (
         F.when(F.col("statistic") == "Sum", F.col("s"))
         .when(F.col("statistic") == "Average", F.col("s") / F.col("c"))
@@ -292,6 +302,11 @@ def rule_windows(points: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_windows(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule's statistic per dimension and window, with the breach flag."""
+    return windows_from_partials(rule_partials(points, rules))
+
+
 def alarm_states(windows: DataFrame) -> DataFrame:
     """State per window from the window and its ``n - 1`` predecessors.
 
