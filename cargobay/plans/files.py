@@ -76,6 +76,24 @@ def csv_table_load(spark: SparkSession, root: str, table: str | None = None, as_
     return out["table"].select(*LOADED_COLUMNS)
 
 
+def csv_load_report(spark: SparkSession, root: str, as_of: str = AS_OF, pattern: str = "import_*.csv"
+                    ) -> DataFrame:
+    """Per import file: rows inserted, records skipped and the reason a file was rejected.
+
+    One row per matching file, so a load can be audited without reading the
+    table: ``path, rows_inserted, records_skipped, rejected_reason``.
+    """
+    files = ops.by_glob(_files(spark, root), pattern)
+    rows, skipped, rejected = ops.load_rows(files, as_of)
+    paths = files.select("path")
+    inserted = rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    skips = skipped.groupBy("path").agg(F.count(F.lit(1)).alias("records_skipped"))
+    return paths.join(inserted, "path", "left").join(skips, "path", "left").join(
+        rejected.withColumnRenamed("reason", "rejected_reason"), "path", "left").select(
+        "path", F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
+        F.coalesce("records_skipped", F.lit(0)).alias("records_skipped"), "rejected_reason")
+
+
 def read_loaded_table(spark: SparkSession, table: str) -> DataFrame:
     """The loaded table; a missing table raises ``TableNotFound``."""
     if not table_exists(spark, table):
