@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargobay.operators.events import latest_per_key
+from cargobay.operators.ordered import hour_chunk, last_before
 
 VERSION_ORDER = ["version_ts", "seq"]
 USER_KEY = ["userId"]
 USER_ATTRIBUTES = ["email", "createdAt", "status", "expiresAt"]
 VALID_ACTIONS = ["INSERT", "UPDATE", "DELETE"]
+# Batches per chunk when looking back over a key's earlier requests.
+BATCH_CHUNK = 4096
 
 
 def distinct_versions(history: DataFrame) -> DataFrame:
@@ -65,12 +68,13 @@ def change_feed(history: DataFrame, keys: list[str], image: list[str], view: str
     if view not in views:
         raise ValueError(f"unknown view {view!r}; expected one of {sorted(views)}")
     with_old, with_new = views[view]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev = distinct_versions(history).select(
-        *keys, *order, deleted_col, *image,
-        F.lag(deleted_col).over(w).alias("_prev_deleted"),
-        *[F.lag(c).over(w).alias(f"_old_{c}") for c in image],
-    )
+    versions = distinct_versions(history).select(*keys, *order, deleted_col, *image)
+    prev = last_before(versions, keys, order, F.struct(deleted_col, *image), hour_chunk(order[0]), "_prev")
+    prev = prev.select(
+        "*",
+        F.col(f"_prev.{deleted_col}").alias("_prev_deleted"),
+        *[F.col(f"_prev.{c}").alias(f"_old_{c}") for c in image],
+    ).drop("_prev")
     same = F.lit(True)
     for c in image:
         same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
@@ -165,12 +169,11 @@ def apply_mutations(mutations: DataFrame, key: str = "userId") -> tuple[DataFram
     """
     action = F.upper(F.col("action"))
     attrs = F.from_json(F.col("attributes"), "map<string,string>")
-    per_batch = Window.partitionBy("batch_no", key)
     m = mutations.select(
-        "mutation_id", "batch_no", key, "attributes", action.alias("op"),
-        attrs.isNotNull().alias("is_object"),
-        F.count(F.lit(1)).over(per_batch).alias("in_batch"),
+        "mutation_id", "batch_no", key, "attributes", action.alias("op"), attrs.isNotNull().alias("is_object"),
     )
+    named = m.filter(F.col(key).isNotNull()).groupBy("batch_no", key).agg(F.count(F.lit(1)).alias("in_batch"))
+    m = m.join(named, ["batch_no", key], "left")
     shape = (
         F.when(F.col(key).isNull(), "null_key")
         .when(~F.col("op").isin(VALID_ACTIONS), "invalid_action")
@@ -179,9 +182,10 @@ def apply_mutations(mutations: DataFrame, key: str = "userId") -> tuple[DataFram
     )
     m = m.withColumn("shape_error", shape)
     order = ["batch_no", "mutation_id"]
-    before = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     opener = F.when(F.col("shape_error").isNull() & F.col("op").isin("INSERT", "DELETE"), F.col("op"))
-    m = m.withColumn("_last", F.last(opener, ignorenulls=True).over(before))
+    keyed_rows = last_before(m.filter(F.col(key).isNotNull()), [key], order, opener,
+                             F.floor(F.col("batch_no") / F.lit(BATCH_CHUNK)), "_last")
+    m = keyed_rows.unionByName(m.filter(F.col(key).isNull()).withColumn("_last", F.lit(None).cast("string")))
     exists = F.coalesce(F.col("_last") == "INSERT", F.lit(False))
     reason = (
         F.when(F.col("shape_error").isNotNull(), F.col("shape_error"))

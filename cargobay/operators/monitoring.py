@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargobay.functions import epoch_period_start, ts_lit
+from cargobay.operators.ordered import day_chunk, last_before
 
 # Gateway access-log time, e.g. 10/Mar/2026:01:02:03 +0000 (English months).
 ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -350,10 +351,11 @@ def evaluate_alarms(points: DataFrame, rules: DataFrame) -> DataFrame:
 
 def alarm_transitions(states: DataFrame) -> DataFrame:
     """Rows where a rule's state for a dimension differs from its previous window's."""
-    w = Window.partitionBy("rule", "dimension").orderBy("window_start")
-    prev = states.select("rule", "dimension", "window_start", F.lag("state").over(w).alias("old_state"),
-                         F.col("state").alias("new_state"))
-    return prev.filter(~F.col("old_state").eqNullSafe(F.col("new_state")))
+    rows = states.select("rule", "dimension", "window_start", F.col("state").alias("new_state"))
+    prev = last_before(rows, ["rule", "dimension"], ["window_start"], F.col("new_state"), day_chunk("window_start"),
+                       "old_state")
+    return prev.filter(~F.col("old_state").eqNullSafe(F.col("new_state"))).select(
+        "rule", "dimension", "window_start", "old_state", "new_state")
 
 
 def append_new_requests(spark, requests: DataFrame, quarantine: DataFrame, table: str) -> None:

@@ -219,3 +219,11 @@ SELECT cur.rule, cur.dimension, make_timestamptz(cur.k * cur.slide * 1000000) AS
             ELSE 'INSUFFICIENT_DATA' END AS state
 FROM b cur
 """
+
+ALARM_TRANSITIONS_SQL = f"""
+WITH s AS ({ALARM_STATES_SQL}),
+l AS (SELECT rule, dimension, window_start,
+             lag(state) OVER (PARTITION BY rule, dimension ORDER BY window_start) AS old_state, state AS new_state
+      FROM s)
+SELECT * FROM l WHERE old_state IS DISTINCT FROM new_state
+"""

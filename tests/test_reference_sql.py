@@ -35,6 +35,7 @@ CASES = [
     (monitoring.metric_statistics, monitoring.METRIC_PERIODS_SQL),
     (monitoring.alarm_evaluation, monitoring.ALARM_STATES_SQL),
     (alarms.alarm_stream, monitoring.ALARM_STATES_SQL),
+    (monitoring.alarm_transitions, monitoring.ALARM_TRANSITIONS_SQL),
     (users.user_upsert, users.UPSERT_WINNERS_SQL),
     (users.users_snapshot_as_of, users.SNAPSHOT_SQL),
     (users.users_by_status, users.USERS_STATUS_INDEX_SQL),
