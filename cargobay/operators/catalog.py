@@ -92,6 +92,14 @@ def scan_summary(listing: DataFrame) -> DataFrame:
     )
 
 
+def inventory_summary(objects: DataFrame) -> DataFrame:
+    """Files processed and their total size for one scan; both 0 when it is empty."""
+    return objects.agg(
+        F.count(F.lit(1)).alias("files_processed"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total_size"),
+    )
+
+
 def _checked_limit(limit: int, cap: int) -> int:
     if limit is None or limit < 0:
         raise ValueError(f"limit must be a non-negative integer, got {limit!r}")

@@ -62,15 +62,39 @@ def match_events(events: DataFrame, source, detail_types=("Object Created",), bu
 
 
 def match_blob_events(events: DataFrame, types=(BLOB_CREATED,), begins_with: str = "",
-                      ends_with: str = "", case_sensitive: bool = False) -> DataFrame:
-    """Blob events by type list and subject prefix and suffix, like a subscription filter."""
-    subject = F.col("subject") if case_sensitive else F.lower("subject")
-    begins = begins_with if case_sensitive else begins_with.lower()
-    ends = ends_with if case_sensitive else ends_with.lower()
-    cond = F.col("event_type").isin(list(types)) & subject.startswith(begins) & subject.endswith(ends)
+                      ends_with: str = "", case_sensitive: bool = False, contains: dict | None = None
+                      ) -> DataFrame:
+    """Blob events by type list, subject prefix and suffix, like a subscription filter.
+
+    ``contains`` maps a column path to substrings; a row matches when the
+    field contains any of them (every listed field must match).
+    """
+
+    def fold(c: Column) -> Column:
+        return c if case_sensitive else F.lower(c)
+
+    def text(t: str) -> str:
+        return t if case_sensitive else t.lower()
+
+    subject = fold(F.col("subject"))
+    cond = F.col("event_type").isin(list(types)) & subject.startswith(text(begins_with)) & subject.endswith(
+        text(ends_with))
+    for path, needles in (contains or {}).items():
+        hit = F.lit(False)
+        for n in needles:
+            hit = hit | fold(F.col(path)).contains(text(n))
+        cond = cond & F.coalesce(hit, F.lit(False))
     return events.filter(cond)
 
 
+def flatten_blob_events(events: DataFrame) -> DataFrame:
+    """Blob envelope to id, type, subject, url (else ``data.data.url``) and event time."""
+    return events.select(
+        "id", "event_type", "subject", F.coalesce(F.col("data.url"), F.col("data.data.url")).alias("url"),
+        "event_time",
+    )
+
+
 def reshape_events(events: DataFrame, fields: dict[str, str], constants: dict | None = None) -> DataFrame:
     """A compact JSON payload of picked nested fields plus constants.
 
@@ -207,6 +231,11 @@ def route_dead_letters(deliveries: DataFrame, id_col: str, time_col: str, attemp
     )
 
 
+def write_routed(routed: DataFrame, path: str) -> None:
+    """Write deliveries and dead letters to separate sinks, ``route=deliver`` and ``route=dead_letter``."""
+    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+
+
 def newest_listing(listing: DataFrame) -> DataFrame:
     """The newest listed row of each object (greatest scan_date)."""
     rows = listing.select("bucket", "key", "scan_date", "content_type", "size", "last_modified", "etag", "metadata")

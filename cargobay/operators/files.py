@@ -195,6 +195,31 @@ def page_table(table: DataFrame, limit: int = 100, offset: int = 0, order_by: st
     )
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Lower-case column names and turn each space into '_' (no trimming).
+
+    Two columns that normalise to the same name are an error.
+    """
+    names = [c.lower().replace(" ", "_") for c in df.columns]
+    repeated = sorted({n for n in names if names.count(n) > 1})
+    if repeated:
+        raise ValueError(f"columns collide after normalising: {repeated}")
+    return df.toDF(*names)
+
+
+def filter_people(df: DataFrame, min_age: int = 18, max_age: int = 42) -> DataFrame:
+    """Rows with a non-empty ``nome``, a non-NULL ``cognome`` and ``eta`` strictly between the bounds.
+
+    ``eta`` is text; its integer part is read the way a non-ANSI cast reads
+    it ('41.9' is 41, '3e1' and 'abc' are not numbers). Whitespace-only names
+    pass. All columns pass through unchanged.
+    """
+    age = lenient_int("eta")
+    keep = (F.col("nome").isNotNull() & (F.length("nome") > 0) & F.col("cognome").isNotNull()
+            & (age > min_age) & (age < max_age))
+    return df.filter(keep)
+
+
 def people_rows(records: DataFrame, header_col: str = "fields") -> DataFrame:
     """Kept people from header-plus-records rows (``path, row_no, values``).
 
@@ -217,10 +242,7 @@ def people_rows(records: DataFrame, header_col: str = "fields") -> DataFrame:
         return F.when(v != "", v)
 
     people = data.select("path", "row_no", *[pick(c).alias(c) for c in PEOPLE_COLUMNS])
-    age = lenient_int("eta")
-    keep = (F.col("nome").isNotNull() & (F.length("nome") > 0) & F.col("cognome").isNotNull()
-            & (age > 18) & (age < 42))
-    return people.filter(keep)
+    return filter_people(people)
 
 
 def people_from_csv(files: DataFrame, sep: str = ";") -> DataFrame:

@@ -173,6 +173,23 @@ def retention_by_day(logs: DataFrame, as_of, retention_days: int = 7) -> DataFra
     return days.withColumn("expired", day_end <= cutoff)
 
 
+def expire_rows(df: DataFrame, as_of, ttl_col: str | None = "ttl", retention_days: int | None = None,
+                time_col: str = "timestamp") -> DataFrame:
+    """Flag rows as ``expired`` by an epoch-seconds TTL attribute or by age.
+
+    With ``retention_days`` a row expires when ``time_col`` is older than
+    ``as_of`` minus that many days (logs keep 7 days, messages 1); otherwise
+    it expires when ``ttl_col`` is before ``as_of``, and a NULL TTL never
+    expires. Splitting is a filter on the flag.
+    """
+    now = ts_lit(as_of)
+    if retention_days is not None:
+        expired = F.col(time_col) < now - F.expr(f"INTERVAL {int(retention_days)} DAYS")
+    else:
+        expired = F.col(ttl_col).isNotNull() & (F.col(ttl_col) < F.unix_seconds(now))
+    return df.withColumn("expired", F.coalesce(expired, F.lit(False)))
+
+
 def kept_lines(logs: DataFrame, as_of, retention_days: int = 7) -> DataFrame:
     """Lines of days still inside retention, with their ``day`` partition column."""
     flags = retention_by_day(logs, as_of, retention_days).filter(~F.col("expired")).select("log_group", "day")
@@ -223,11 +240,27 @@ def log_alarm(logs: DataFrame, token: str = "[ERROR]", period_s: int = 300, thre
 
 # ------------------------------------------------------------------ metrics
 
-def metric_statistics(points: DataFrame, period_s: int = 300) -> DataFrame:
-    """Sum, average, maximum and sample count per metric, dimension and period."""
-    return points.groupBy(
-        "namespace", "metric", "dimension", epoch_period_start("ts", period_s).alias("period_start")
-    ).agg(
+def metric_statistics(points: DataFrame, period_s: int = 300, slide_s: int | None = None, start=None,
+                      end=None) -> DataFrame:
+    """Sum, average, maximum and sample count per metric, dimension and period.
+
+    Periods are epoch-aligned; with ``slide_s`` they start every ``slide_s``
+    seconds and a point counts in every period covering it. ``start`` and
+    ``end`` bound the point times (half-open) before grouping.
+    """
+    if start is not None:
+        points = points.filter(F.col("ts") >= ts_lit(start))
+    if end is not None:
+        points = points.filter(F.col("ts") < ts_lit(end))
+    if slide_s is None or slide_s == period_s:
+        keyed = points.withColumn("period_start", epoch_period_start("ts", period_s))
+    else:
+        t = F.unix_micros("ts")
+        p_us, s_us = F.lit(period_s * 1_000_000), F.lit(slide_s * 1_000_000)
+        ks = F.sequence(_floor_div(t - p_us, s_us).cast("long") + 1, _floor_div(t, s_us).cast("long"))
+        keyed = points.withColumn("_k", F.explode(ks)).withColumn(
+            "period_start", F.timestamp_micros(F.col("_k") * s_us)).drop("_k")
+    return keyed.groupBy("namespace", "metric", "dimension", "period_start").agg(
         F.sum("value").alias("sum"),
         (F.sum("value") / F.count(F.lit(1))).alias("average"),
         F.max("value").alias("maximum"),

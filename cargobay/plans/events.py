@@ -65,19 +65,26 @@ def event_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return events.enrich_events(_events(spark, root), events.newest_listing(listing))
 
 
-def dead_letter_routing(spark: SparkSession, root: str, max_age_s: int = 3600, max_retries: int = 2) -> DataFrame:
-    """Storage event deliveries routed to delivery or dead letters."""
-    return events.route_dead_letters(_events(spark, root), "id", "time", "retries", max_age_s, max_retries,
-                                     "retries_exhausted")
+def dead_letter_routing(spark: SparkSession, root: str, max_age_s: int = 3600, max_retries: int = 2,
+                        out: str | None = None) -> DataFrame:
+    """Storage event deliveries routed to delivery or dead letters (written to ``out`` when given)."""
+    routed = events.route_dead_letters(_events(spark, root), "id", "time", "retries", max_age_s, max_retries,
+                                       "retries_exhausted")
+    if out is not None:
+        events.write_routed(routed, out)
+    return routed
 
 
 def blob_dead_letter_routing(spark: SparkSession, root: str, max_age_minutes: int = 1440,
-                             max_attempts: int = 30) -> DataFrame:
+                             max_attempts: int = 30, out: str | None = None) -> DataFrame:
     """Blob event deliveries routed to delivery or dead letters."""
     use_utc(spark)
     blobs = read_table(spark, root, "blob_events")
-    return events.route_dead_letters(blobs, "id", "event_time", "delivery_count", max_age_minutes * 60,
-                                     max_attempts, "attempts_exhausted")
+    routed = events.route_dead_letters(blobs, "id", "event_time", "delivery_count", max_age_minutes * 60,
+                                       max_attempts, "attempts_exhausted")
+    if out is not None:
+        events.write_routed(routed, out)
+    return routed
 
 
 def object_catalog(spark: SparkSession, root: str, as_of: str = AS_OF, track_deletes: bool = False) -> DataFrame:

@@ -13,7 +13,8 @@ import uuid
 from pyarrow import fs as pafs
 
 
-def _resolve(path: str):
+def resolve_path(path: str):
+    """(filesystem, path inside it) for a local path or a filesystem URI."""
     if "://" in path and not path.startswith("file:"):
         filesystem, inner = pafs.FileSystem.from_uri(path)
         return filesystem, inner
@@ -22,7 +23,7 @@ def _resolve(path: str):
 
 def write_bytes(path: str, data: bytes) -> None:
     """Write ``data`` to ``path`` through a temporary name and a rename."""
-    filesystem, inner = _resolve(path)
+    filesystem, inner = resolve_path(path)
     parent = os.path.dirname(inner)
     if parent:
         filesystem.create_dir(parent, recursive=True)
@@ -34,6 +35,6 @@ def write_bytes(path: str, data: bytes) -> None:
 
 def read_bytes(path: str) -> bytes:
     """The bytes stored at ``path``."""
-    filesystem, inner = _resolve(path)
+    filesystem, inner = resolve_path(path)
     with filesystem.open_input_stream(inner) as src:
         return src.read()
