@@ -17,7 +17,7 @@ from cargobay.functions import base_name, strip_quotes, ts_lit
 DEFAULT_REASON = "ObjectCreated"
 BLOB_CREATED = "Microsoft.Storage.BlobCreated"
 # Subject of a blob event: /blobServices/default/containers/<container>/blobs/<name>
-BLOB_SUBJECT = r"^/blobServices/default/containers/([^/]+)/blobs/(.+)$"
+BLOB_SUBJECT = r"(?s)^/blobServices/default/containers/([^/]+)/blobs/(.+)\z"
 
 
 def object_key() -> Column:

@@ -174,3 +174,19 @@ SELECT k AS id, bucket, regexp_extract(k, '[^/]*$') AS fileName, k AS filePath,
        CAST(floor(epoch(eventTime)) AS BIGINT) AS timestamp
 FROM r WHERE rn = 1
 """
+
+BLOB_DOCUMENTS_SQL = r"""
+WITH d AS (SELECT regexp_extract(subject, '(?s)^/blobServices/default/containers/([^/]+)/blobs/(.+)\z', 1) AS container,
+                  regexp_extract(subject, '(?s)^/blobServices/default/containers/([^/]+)/blobs/(.+)\z', 2) AS name,
+                  data.contentLength AS file_size, coalesce(data.url, data.data.url) AS url, event_time, arrived_at,
+                  id AS event_id, delivery_count
+           FROM blob_events
+           WHERE event_type = 'Microsoft.Storage.BlobCreated'
+             AND regexp_matches(subject, '(?s)^/blobServices/default/containers/([^/]+)/blobs/(.+)\z')),
+r AS (SELECT *, row_number() OVER (PARTITION BY container, name
+                                   ORDER BY event_time DESC, arrived_at DESC, event_id DESC, delivery_count DESC) AS rn
+      FROM d)
+SELECT container, name AS id, name AS blob_name, regexp_extract(name, '[^/]*$') AS file_name, name AS file_path,
+       file_size, 'BlobCreated' AS event_type, url, event_time AS processed_at
+FROM r WHERE rn = 1
+"""

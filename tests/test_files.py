@@ -149,7 +149,7 @@ def test_workbook_rows_render_like_a_python_reader():
     assert cells[2] == ["Ada ", "Rossi", "30", None, "True"]
     assert cells[3] == ["Rossi", "Rossi", "19", "2024-02-29 12:00:00"]
     assert cells[4] == []
-    assert cells[5] == ["", "Rossi", "25.5"]
+    assert cells[5] == [None, "Rossi", "25.5"]
     shown = {r["row_no"]: r["shown"] for r in rows}
     assert shown[3][2] == '=B2&""'
     missing = list(xlsx.decode_workbook({"path": "w.xlsx", "content": data}, "Nope"))

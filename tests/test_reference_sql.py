@@ -21,6 +21,8 @@ CASES = [
     (events.file_metadata_items, events.FILE_ITEMS_SQL),
     (events.object_catalog, events.OBJECT_CATALOG_SQL),
     (catalog.object_catalog_stream, events.OBJECT_CATALOG_SQL),
+    (events.blob_catalog, events.BLOB_DOCUMENTS_SQL),
+    (catalog.blob_catalog_stream, events.BLOB_DOCUMENTS_SQL),
     (monitoring.access_log_search, monitoring.ACCESS_SEARCH_SQL),
     (monitoring.api_error_rate_hourly, monitoring.HOURLY_ERROR_RATE_SQL),
     (monitoring.top_api_keys_daily, monitoring.TOP_KEYS_DAILY_SQL),
