@@ -63,11 +63,19 @@ REQUEST_COLUMNS = ["requestId", "ts", "day", "request_time", "ip", "httpMethod",
 def ingest_requests(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into deduplicated typed requests and quarantined rows.
 
-    Returns ``(requests, quarantine)``; copies of one ``requestId`` collapse to
-    one row by a hash aggregate on the id.
+    Returns ``(requests, quarantine)``. Copies of a request are identical, so
+    they share their day. The rows are range-partitioned on (day, requestId)
+    once: that clusters copies for the deduplication without a second
+    shuffle, and gives each task a contiguous run of days, so a partitioned
+    write makes few files per day while a large day still spans many tasks.
     """
     parsed = parse_access_log(log)
-    good = parsed.filter(F.col("parse_error").isNull()).dropDuplicates(["requestId"]).select(*REQUEST_COLUMNS)
+    good = (
+        parsed.filter(F.col("parse_error").isNull())
+        .repartitionByRange("day", "requestId")
+        .dropDuplicates(["day", "requestId"])
+        .select(*REQUEST_COLUMNS)
+    )
     bad = parsed.filter(F.col("parse_error").isNotNull()).select(
         "requestId", "ts", "requestTime", F.col("status_text").alias("status"), F.col("parse_error").alias("reason")
     )
