@@ -152,8 +152,13 @@ def typed_json(table: DataFrame, keys: list[str], columns: list[str]) -> DataFra
 
 # --------------------------------------------------------------- mutations
 
-def apply_mutations(mutations: DataFrame, key: str = "userId") -> tuple[DataFrame, DataFrame]:
-    """Apply keyed INSERT, UPDATE and DELETE requests batch by batch to an empty table.
+def apply_mutations(mutations: DataFrame, key: str = "userId", table: DataFrame | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Apply keyed INSERT, UPDATE and DELETE requests batch by batch to a table.
+
+    ``table`` (key plus attribute columns) is the starting content; without
+    it the table starts empty. Stored items enter as accepted inserts placed
+    before every batch, so they follow the same rules as loaded ones.
 
     ``mutations`` has ``mutation_id, batch_no, action, <key>, attributes``
     (a JSON object text). Returns ``(items, rejects)``: one row per surviving
@@ -167,6 +172,18 @@ def apply_mutations(mutations: DataFrame, key: str = "userId") -> tuple[DataFram
     key's requests, and the final attributes are an aggregate over the
     accepted INSERT that opened the item and the accepted UPDATEs after it.
     """
+    if table is not None:
+        stored = table.select(
+            F.lit(-1).cast("bigint").alias("mutation_id"),
+            F.lit(None).cast("bigint").alias("batch_no"),
+            F.lit("INSERT").alias("action"),
+            F.col(key),
+            F.to_json(F.struct(*[c for c in table.columns if c != key]), {"ignoreNullFields": "false"})
+            .alias("attributes"),
+        )
+        first = mutations.select(F.min("batch_no")).scalar()
+        stored = stored.withColumn("batch_no", F.coalesce(first, F.lit(0)) - 1)
+        mutations = mutations.select("mutation_id", "batch_no", "action", key, "attributes").unionByName(stored)
     action = F.upper(F.col("action"))
     attrs = F.from_json(F.col("attributes"), "map<string,string>")
     m = mutations.select(
@@ -193,7 +210,8 @@ def apply_mutations(mutations: DataFrame, key: str = "userId") -> tuple[DataFram
         .when(F.col("op").isin("UPDATE", "DELETE") & ~exists, "key_missing")
     )
     m = m.withColumn("reason", reason)
-    rejects = m.filter(F.col("reason").isNotNull()).select("mutation_id", "batch_no", key, "op", "reason")
+    rejects = m.filter(F.col("reason").isNotNull() & (F.col("mutation_id") >= 0)).select(
+        "mutation_id", "batch_no", key, "op", "reason")
 
     accepted = m.filter(F.col("reason").isNull())
     last_open = accepted.filter(F.col("op").isin("INSERT", "DELETE")).groupBy(key).agg(

@@ -190,3 +190,14 @@ SELECT container, name AS id, name AS blob_name, regexp_extract(name, '[^/]*$')
        file_size, 'BlobCreated' AS event_type, url, event_time AS processed_at
 FROM r WHERE rn = 1
 """
+
+ENRICHED_EVENTS_SQL = """
+WITH o AS (SELECT bucket, key, content_type, size, last_modified, etag, metadata
+           FROM (SELECT *, row_number() OVER (PARTITION BY bucket, key ORDER BY scan_date DESC) AS rn
+                 FROM object_listing) WHERE rn = 1),
+e AS (SELECT id, detail.bucket.name AS bucket, coalesce(detail.object.key, detail.requestParameters.key) AS key
+      FROM object_events)
+SELECT e.id, e.bucket, e.key, o.content_type, o.size, o.last_modified,
+       regexp_replace(o.etag, '^"+|"+$', '', 'g') AS etag, coalesce(o.metadata, MAP {}) AS metadata
+FROM e LEFT JOIN o ON e.bucket = o.bucket AND e.key = o.key
+"""

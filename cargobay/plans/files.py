@@ -259,3 +259,10 @@ def audit_log_records(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     """One operation-log row per copy outcome of the replication job."""
     outcomes = file_replication_log(spark, root, as_of=as_of)
     return copy_audit(outcomes, as_of).drop("date")
+
+
+PROCESS_FLAGS_SQL = r"""
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name,
+       regexp_matches(regexp_extract(path, '[^/]*$'), '^.*\.xlsx$') AS flag_processo
+FROM upload_files
+"""

@@ -126,3 +126,53 @@ SELECT CAST(row_number() OVER (ORDER BY scan_date DESC, bucket, file_key) AS INT
 FROM inv WHERE scan_date BETWEEN DATE '2026-03-29' AND DATE '2026-03-30'
 ORDER BY scan_date DESC, bucket, file_key LIMIT 100
 """
+
+LIFECYCLE_PLAN_SQL = """
+WITH o AS (SELECT DISTINCT bucket, key, last_modified, blob_type FROM object_listing
+           WHERE scan_date = (SELECT max(scan_date) FROM object_listing)),
+a AS (SELECT bucket, key, last_modified,
+             CAST(floor((epoch_us(TIMESTAMPTZ '2026-03-31 00:00:00+00') - epoch_us(last_modified)) / 86400000000)
+                  AS INT) AS age_days
+      FROM o WHERE coalesce(blob_type, 'BlockBlob') = 'BlockBlob' AND starts_with(key, 'logs/'))
+SELECT *, CASE WHEN age_days > 365 THEN 'delete' WHEN age_days > 90 THEN 'archive' WHEN age_days > 30 THEN 'cool' END
+          AS action
+FROM a WHERE age_days > 30
+"""
+
+PREFIX_LISTING_SQL = """
+WITH o AS (SELECT DISTINCT key, size, last_modified, coalesce(storage_class, 'STANDARD') AS storage_class
+           FROM object_listing
+           WHERE scan_date = (SELECT max(scan_date) FROM object_listing) AND bucket = 'landing-uploads-4f7a'
+             AND starts_with(key, 'uploads/dati/')),
+t AS (SELECT * FROM o ORDER BY key LIMIT 100)
+SELECT CAST(row_number() OVER (ORDER BY key) AS INT) AS rank, key, size, last_modified, storage_class,
+       CAST(count(*) OVER () AS INT) AS total
+FROM t
+"""
+
+KEY_SEARCH_SQL = """
+WITH inv AS (SELECT bucket, key AS file_key, scan_date, size
+             FROM (SELECT *, row_number() OVER (PARTITION BY bucket, key ORDER BY scan_date DESC) AS rn
+                   FROM object_listing) WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY file_key, bucket) AS INT) AS rank, bucket, file_key, scan_date, size
+FROM inv WHERE strpos(file_key, 'report') > 0 ORDER BY file_key, bucket LIMIT 50
+"""
+
+SCAN_CHANGES_SQL = """
+WITH s AS (SELECT scan_date, row_number() OVER (ORDER BY scan_date) AS n FROM (SELECT DISTINCT scan_date FROM object_listing)),
+o AS (SELECT DISTINCT l.bucket, l.key, s.n, l.size, regexp_replace(l.etag, '^"+|"+$', '', 'g') AS etag
+      FROM object_listing l JOIN s USING (scan_date)),
+pairs AS (SELECT c.n, coalesce(cur.bucket, prev.bucket) AS bucket, coalesce(cur.key, prev.key) AS key,
+                 prev.size AS old_size, cur.size AS new_size, prev.etag AS old_etag, cur.etag AS new_etag,
+                 prev.key IS NOT NULL AS had, cur.key IS NOT NULL AS has
+          FROM s c
+          JOIN (SELECT DISTINCT bucket, key FROM o) k ON true
+          LEFT JOIN o cur ON cur.n = c.n AND cur.bucket = k.bucket AND cur.key = k.key
+          LEFT JOIN o prev ON prev.n = c.n - 1 AND prev.bucket = k.bucket AND prev.key = k.key
+          WHERE c.n > 1 AND (cur.key IS NOT NULL OR prev.key IS NOT NULL))
+SELECT s.scan_date, bucket, key,
+       CASE WHEN has AND NOT had THEN 'INSERT' WHEN had AND NOT has THEN 'REMOVE' ELSE 'MODIFY' END AS change,
+       old_size, new_size
+FROM pairs JOIN s USING (n)
+WHERE NOT (had AND has) OR old_size IS DISTINCT FROM new_size OR old_etag IS DISTINCT FROM new_etag
+"""

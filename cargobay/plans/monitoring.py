@@ -227,3 +227,12 @@ l AS (SELECT rule, dimension, window_start,
       FROM s)
 SELECT * FROM l WHERE old_state IS DISTINCT FROM new_state
 """
+
+REQUEST_TABLE_SQL = """
+SELECT DISTINCT requestId, ts, CAST(ts AS DATE) AS day,
+       strptime(requestTime, '%d/%b/%Y:%H:%M:%S %z') AS request_time, ip, httpMethod, resourcePath,
+       CAST(status AS INT) AS status_code, CASE WHEN responseLength = '-' THEN NULL ELSE CAST(responseLength AS BIGINT) END
+       AS response_bytes, api_key, category
+FROM access_log
+WHERE try_strptime(requestTime, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL AND TRY_CAST(status AS INT) IS NOT NULL
+"""

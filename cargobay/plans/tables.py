@@ -36,3 +36,7 @@ def collection_count_estimate(spark: SparkSession, root: str, rsd: float = 0.01)
         parts.append(df.select(F.lit(name).alias("collection"),
                                F.approx_count_distinct(key, rsd).cast("double").alias("estimate")))
     return reduce(DataFrame.unionByName, parts)
+
+
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in INPUT_TABLES)

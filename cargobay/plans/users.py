@@ -137,3 +137,20 @@ SELECT userId, seq, version_ts, event_name,
        CASE WHEN event_name <> 'INSERT' THEN ps END AS old_status, CASE WHEN event_name <> 'REMOVE' THEN status END AS new_status
 FROM e WHERE event_name IS NOT NULL
 """
+
+CURRENT_USERS_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY version_ts DESC, seq DESC) AS rn
+               FROM user_versions WHERE version_ts <= TIMESTAMPTZ '2026-03-31 00:00:00+00') WHERE rn = 1 AND NOT deleted
+"""
+
+EMAIL_INDEX_SQL = f"""
+WITH cur AS ({CURRENT_USERS_SQL})
+SELECT userId, email, createdAt, status, expiresAt FROM cur
+WHERE email = (SELECT email FROM cur WHERE userId = 'usr-000000000001')
+"""
+
+MUTATION_TARGETS_SQL = f"""
+WITH cur AS ({CURRENT_USERS_SQL})
+SELECT userId, email, createdAt, status, expiresAt FROM cur
+WHERE userId IN (SELECT userId FROM user_mutations WHERE userId IS NOT NULL)
+"""

@@ -170,3 +170,15 @@ def test_mutations_match_sequential_application(spark):
     got_table = {r.userId: json.loads(r.attributes) for r in items.collect()}
     assert got_table == want_table
     assert {r.mutation_id: r.reason for r in rejects.collect()} == want_rejects
+
+
+def test_mutations_on_a_stored_table(spark):
+    table = spark.createDataFrame([("u1", "a@x", 1), ("u2", None, 2)], "userId string, email string, createdAt bigint")
+    muts = spark.createDataFrame(
+        [(1, 5, "INSERT", "u1", '{"email": "dup"}'), (2, 5, "UPDATE", "u2", '{"email": "b@x"}'),
+         (3, 6, "DELETE", "u1", None), (4, 7, "INSERT", "u1", '{"email": "new"}')],
+        "mutation_id bigint, batch_no bigint, action string, userId string, attributes string")
+    items, rejects = keyed.apply_mutations(muts, table=table)
+    got = {r.userId: json.loads(r.attributes) for r in items.collect()}
+    assert got == {"u1": {"email": "new"}, "u2": {"email": "b@x", "createdAt": 2}}
+    assert {r.mutation_id: r.reason for r in rejects.collect()} == {1: "key_exists"}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cargobay.plans import events, inventory, monitoring, users
+from cargobay.plans import events, files, inventory, monitoring, tables, users
 from cargobay.streaming import alarms, catalog
 from frames import assert_same, data_dir, duck
 
@@ -43,6 +43,16 @@ CASES = [
     (users.users_by_status, users.USERS_STATUS_INDEX_SQL),
     (users.user_ttl_split, users.TTL_SPLIT_SQL),
     (users.user_change_feed, users.CHANGE_FEED_SQL),
+    (inventory.lifecycle_plan, inventory.LIFECYCLE_PLAN_SQL),
+    (inventory.list_prefix, inventory.PREFIX_LISTING_SQL),
+    (inventory.search_files, inventory.KEY_SEARCH_SQL),
+    (inventory.inventory_change_feed, inventory.SCAN_CHANGES_SQL),
+    (events.event_enrichment, events.ENRICHED_EVENTS_SQL),
+    (users.users_by_email, users.EMAIL_INDEX_SQL),
+    (users.mutation_target_lookup, users.MUTATION_TARGETS_SQL),
+    (tables.table_row_counts, tables.ROW_COUNTS_SQL),
+    (files.select_process_files, files.PROCESS_FLAGS_SQL),
+    (monitoring.access_log_ingest, monitoring.REQUEST_TABLE_SQL),
 ]
 
 
