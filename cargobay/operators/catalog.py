@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargobay.functions import base_name, strip_quotes, ts_lit
@@ -275,26 +275,23 @@ def inventory_changes(listing: DataFrame) -> DataFrame:
     )
     contiguous = F.col("prev_no") == F.col("scan_no") - 1
     changed = (~F.col("size").eqNullSafe(F.col("prev_size"))) | (~F.col("etag").eqNullSafe(F.col("prev_etag")))
-    inserts = rows.filter((F.col("scan_no") > 1) & (F.col("prev_no").isNull() | ~contiguous)).select(
-        "scan_date", "bucket", "key", F.lit("INSERT").alias("change"),
-        F.lit(None).cast("bigint").alias("old_size"), F.col("size").alias("new_size"),
+    def record(no: Column, change: str, old: Column, new: Column) -> Column:
+        return F.struct(no.cast("bigint").alias("scan_no"), F.lit(change).alias("change"),
+                        old.cast("bigint").alias("old_size"), new.cast("bigint").alias("new_size"))
+
+    none = F.lit(None)
+    here = (
+        F.when((F.col("scan_no") > 1) & (F.col("prev_no").isNull() | ~contiguous),
+               record(F.col("scan_no"), "INSERT", none, F.col("size")))
+        .when(contiguous & changed, record(F.col("scan_no"), "MODIFY", F.col("prev_size"), F.col("size")))
     )
-    modifies = rows.filter(contiguous & changed).select(
-        "scan_date", "bucket", "key", F.lit("MODIFY").alias("change"),
-        F.col("prev_size").alias("old_size"), F.col("size").alias("new_size"),
+    gone = (F.col("scan_no") < F.col("last_no")) & (
+        F.col("next_no").isNull() | (F.col("next_no") != F.col("scan_no") + 1))
+    after = F.when(gone, record(F.col("scan_no") + 1, "REMOVE", F.col("size"), none))
+    # Each listed row yields at most two records, in one pass over the rows.
+    records = rows.select("bucket", "key", F.explode(F.array(here, after)).alias("r")).filter(F.col("r").isNotNull())
+    dates = scans.select(F.col("scan_no").cast("bigint").alias("r_no"), F.col("scan_date"))
+    return records.join(F.broadcast(dates), F.col("r.scan_no") == F.col("r_no")).select(
+        "scan_date", "bucket", "key", F.col("r.change").alias("change"), F.col("r.old_size").alias("old_size"),
+        F.col("r.new_size").alias("new_size"),
     )
-    removed = rows.filter(
-        (F.col("scan_no") < F.col("last_no"))
-        & (F.col("next_no").isNull() | (F.col("next_no") != F.col("scan_no") + 1))
-    )
-    removes = (
-        removed.join(
-            F.broadcast(scans.select(F.col("scan_no").alias("removed_no"), F.col("scan_date").alias("removed_date"))),
-            F.col("removed_no") == F.col("scan_no") + 1,
-        )
-        .select(
-            F.col("removed_date").alias("scan_date"), "bucket", "key", F.lit("REMOVE").alias("change"),
-            F.col("size").alias("old_size"), F.lit(None).cast("bigint").alias("new_size"),
-        )
-    )
-    return inserts.unionByName(modifies).unionByName(removes)

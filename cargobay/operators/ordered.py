@@ -24,21 +24,23 @@ def last_before(df: DataFrame, keys: list[str], order: list[str], value: Column,
     immediately preceding row, pass a ``value`` that is never NULL (for
     example a struct of the wanted columns).
     """
+    # Group columns that are never NULL (NULL keys form their own group, as in a
+    # plain window), so the carry join is an equi-join whose partitioning the
+    # inner window reuses.
+    groups = []
     rows = df.withColumn("_v", value).withColumn("_chunk", chunk)
-    inner = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_in", F.last("_v", ignorenulls=True).over(inner))
-    ordered = F.when(F.col("_v").isNotNull(), F.struct(*order))
-    per_chunk = rows.groupBy(*keys, "_chunk").agg(F.max_by("_v", ordered).alias("_last"))
-    across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
-                               F.col("_chunk").alias("_key_chunk"),
-                               F.last("_last", ignorenulls=True).over(across).alias("_carry"))
-    # NULL keys form their own group, as in a plain window.
-    match = F.col("_chunk") == F.col("_key_chunk")
     for i, k in enumerate(keys):
-        match = match & F.col(k).eqNullSafe(F.col(f"_key_{i}"))
-    joined = rows.join(carried, match, "left").drop(*[f"_key_{i}" for i in range(len(keys))], "_key_chunk")
-    return joined.withColumn(out, F.coalesce("_in", "_carry")).drop("_v", "_chunk", "_in", "_carry")
+        rows = rows.withColumn(f"_g{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(
+            f"_n{i}", F.col(k).isNull())
+        groups += [f"_g{i}", f"_n{i}"]
+    ordered = F.when(F.col("_v").isNotNull(), F.struct(*order))
+    per_chunk = rows.groupBy(*groups, "_chunk").agg(F.max_by("_v", ordered).alias("_last"))
+    across = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(*groups, "_chunk", F.last("_last", ignorenulls=True).over(across).alias("_carry"))
+    joined = rows.join(carried, [*groups, "_chunk"], "left")
+    inner = Window.partitionBy(*groups, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = joined.withColumn("_in", F.last("_v", ignorenulls=True).over(inner))
+    return joined.withColumn(out, F.coalesce("_in", "_carry")).drop("_v", "_chunk", "_in", "_carry", *groups)
 
 
 def hour_chunk(ts: str) -> Column:
