@@ -118,7 +118,7 @@ def test_snapshot_change_feed_and_upsert(spark):
 
 
 def _apply_by_hand(rows):
-    """Sequential reference: apply requests batch by batch."""
+    """Sequential model: apply requests one batch after another."""
     table, rejects = {}, {}
     for batch in sorted({r[1] for r in rows}):
         reqs = [r for r in rows if r[1] == batch]

@@ -72,3 +72,39 @@ def test_fan_out_reports_a_failing_sink(spark):
     assert all(r.code == 207 and r.queue_status.startswith("FAILED: ") and r.notify_status == "SUCCESS"
                for r in rows)
     assert spark.read.parquet(f"{work}/out/notify").count() == len(rows)
+
+
+def test_replication_replays_leave_the_same_copies(spark):
+    from cargobay.sources.storage import read_bytes
+    from cargobay.streaming import files as file_streams
+
+    root = data_dir("sf0.01")
+    up = spark.read.parquet(f"{root}/upload_files.parquet")
+    work = tempfile.mkdtemp(prefix="replica-")
+    _split(up, f"{work}/landing/a", 3)
+    stream = _stream_of(spark, f"{work}/landing", up.schema, max_files=2)
+    file_streams.replicate_stream(spark, stream, f"{work}/store", f"{work}/out")
+    # The same files land again and the restarted stream copies them again.
+    _split(up, f"{work}/landing/b", 2)
+    out = file_streams.replicate_stream(spark, _stream_of(spark, f"{work}/landing", up.schema, max_files=2),
+                                        f"{work}/store", f"{work}/out")
+    rows = out.collect()
+    assert len(rows) == up.count() and all(r.status == "copy_completed" for r in rows)
+    for src in up.select("path", "content").collect():
+        assert read_bytes(f"{work}/store/dest/{src.path}") == src.content
+    audit = spark.read.parquet(f"{work}/out/operation_log")
+    assert audit.select("id").distinct().count() == up.count()
+
+
+def test_watch_restart_sees_each_path_once(spark):
+    from cargobay.streaming import files as file_streams
+
+    root = data_dir("sf0.01")
+    up = spark.read.parquet(f"{root}/upload_files.parquet")
+    work = tempfile.mkdtemp(prefix="watch-")
+    up.limit(12).write.option("maxRecordsPerFile", 1).parquet(f"{work}/landing/first")
+    file_streams.watch_arrivals(spark, f"{work}/landing/first", folder=f"{work}/out", max_files=5)
+    seen = spark.read.parquet(f"{work}/out/seen")
+    assert seen.count() == 12 and max(r[1] for r in seen.groupBy("batch_id").count().collect()) <= 5
+    again = file_streams.watch_arrivals(spark, f"{work}/landing/first", folder=f"{work}/out", max_files=5)
+    assert again.count() == 12
