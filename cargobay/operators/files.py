@@ -300,27 +300,37 @@ def archive_summary(files: DataFrame) -> DataFrame:
     )
 
 
-def unroll_archives(files: DataFrame, max_depth: int = 3) -> DataFrame:
+def unroll_archives(files: DataFrame, max_depth: int = 3, work: str | None = None) -> DataFrame:
     """Entries of landed archives and, recursively, of archives found inside them.
 
     Depth 1 are entries of landed files; an extracted entry ending in .zip is
     an archive of the next depth, expanded under the folder named after its
-    extracted key. Entries at ``max_depth`` are emitted but not expanded. The
-    depth loop is bounded by ``max_depth``, each level one more Spark stage.
+    extracted key. Entries at ``max_depth`` are emitted but not expanded.
+    Each depth is written to ``work`` (a fresh folder under the shared root
+    by default) and read back, so the next depth starts from stored rows: no
+    archive is decoded twice and a lost executor recomputes one level only.
     """
+    from cargobay.session import run_folder
+
     if max_depth < 1:
         raise ValueError("max_depth must be at least 1")
+    spark = files.sparkSession
+    work = work or run_folder(spark, "unroll")
     level = by_extension(files, ".zip").select("path", "length", "content")
-    out = None
+    found = []
     for depth in range(1, max_depth + 1):
         entries, _, _ = extract_archives(level, with_content=depth < max_depth)
-        rows = latest_entry_per_key(entries)
-        found = rows.select("key", F.lit(depth).alias("depth"), F.col("archive").alias("parent"), "size")
-        out = found if out is None else out.unionByName(found)
+        rows = latest_entry_per_key(entries).select(
+            "key", F.lit(depth).alias("depth"), F.col("archive").alias("parent"), "size", "content")
+        rows.write.mode("overwrite").parquet(f"{work}/depth={depth}")
+        stored = spark.read.parquet(f"{work}/depth={depth}")
+        found.append(stored.drop("content"))
         if depth < max_depth:
-            level = rows.filter(F.lower("key").endswith(".zip")).select(
-                F.col("key").alias("path"), F.col("size").alias("length"), "content"
-            )
+            level = stored.filter(F.lower("key").endswith(".zip")).select(
+                F.col("key").alias("path"), F.col("size").alias("length"), "content")
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
     return latest_per_key_depth(out)
 
 

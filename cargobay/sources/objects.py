@@ -2,7 +2,7 @@
 
 The tree is listed one level per Spark job: each task lists the folders of
 its input rows with ``pyarrow.fs``, files become object rows and subfolders
-the next level's input. Unlike the ``binaryFile`` source, every object is
+the next level's input (spread over tasks by folder). Unlike the ``binaryFile`` source, every object is
 listed, including empty files and names starting with '_' or '.'.
 """
 
@@ -48,21 +48,29 @@ def _list_batches(batches, with_etag: bool):
     yield from map_rows(batches, partial(_list_dir, with_etag=with_etag), ENTRY_SCHEMA)
 
 
-def scan_objects(spark: SparkSession, root: str, with_etag: bool = False, max_depth: int = MAX_DEPTH) -> DataFrame:
+def scan_objects(spark: SparkSession, root: str, with_etag: bool = False, max_depth: int = MAX_DEPTH,
+                 work: str | None = None) -> DataFrame:
     """Every object under ``root``: key (relative to root), size, last modified, etag, content type.
 
     ``storage_class`` and ``blob_type`` take their defaults, as a plain
     filesystem reports neither. With ``with_etag`` the etag is the MD5 of
     the content (read on the executors).
     """
+    from cargobay.session import run_folder
+
     ship_package(spark)
     base = root.rstrip("/")
+    work = work or run_folder(spark, "scan")
     level = spark.createDataFrame([(base,)], "dir string")
     found = []
-    for _ in range(max_depth):
-        listed = level.mapInArrow(partial(_list_batches, with_etag=with_etag), ENTRY_DDL).cache()
+    for depth in range(max_depth):
+        # Each level is written to the shared folder, so the next level (and
+        # a retry after a lost executor) starts from stored rows.
+        level.mapInArrow(partial(_list_batches, with_etag=with_etag), ENTRY_DDL).write.mode("overwrite").parquet(
+            f"{work}/level={depth}")
+        listed = spark.read.parquet(f"{work}/level={depth}")
         found.append(listed.filter(~F.col("is_dir")))
-        level = listed.filter(F.col("is_dir")).select(F.col("path").alias("dir"))
+        level = listed.filter(F.col("is_dir")).select(F.col("path").alias("dir")).repartition("dir")
         if level.isEmpty():
             break
     files = found[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cargobay.operators import monitoring
 from cargobay.session import run_folder, use_utc
-from cargobay.sources.tables import read_table, table_exists
+from cargobay.sources.tables import read_table
 from cargobay.streaming.batches import VersionedTable, run_stream, table_stream, write_batch_output
 
 
@@ -19,42 +19,48 @@ def evaluate_alarm_stream(spark: SparkSession, points: DataFrame, rules: DataFra
                           lateness_s: int = 3600, available_now: bool = True) -> DataFrame:
     """Run the alarm stream; returns the states over every point seen.
 
-    Each micro-batch stores its mergeable window partials (sum, count, max)
-    under ``partials/batch_id=<id>``. A window is closed once the largest
-    event time seen passes its end plus ``lateness_s``; closed windows and
-    their states are kept as a versioned table, and state changes among
-    closed windows not emitted before go to ``alarms/batch_id=<id>``. A
-    point later than the allowed lateness still lands in its window's
-    partials, so the next batch corrects that window and the states after
-    it: no point is dropped.
+    The window table (per rule, dimension and window: sum, count, maximum)
+    is kept as one complete version per micro-batch: each batch folds its
+    points' partials into the previous version, so a batch costs the size of
+    the window table, never a re-read of old points. A window is closed once
+    the largest event time seen passes its end plus ``lateness_s``; closed
+    windows and their states are kept as a versioned table, and state
+    changes among closed windows not emitted before go to
+    ``alarms/batch_id=<id>``. A point later than the allowed lateness still
+    folds into its window, so that batch corrects the window and the states
+    after it: no point is dropped.
     """
+    windows_table = VersionedTable(f"{folder}/windows")
     closed_table = VersionedTable(f"{folder}/closed")
     periods = _rule_periods(rules)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_batch_output(monitoring.rule_partials(batch, rules), f"{folder}/partials", batch_id)
+        partials = monitoring.rule_partials(batch, rules)
+        previous = windows_table.latest(session, before=batch_id)
+        merged = partials if previous is None else previous.unionByName(partials)
+        windows_table.write(merged.groupBy(*monitoring.RULE_KEYS).agg(
+            F.sum("s").alias("s"), F.sum("c").alias("c"), F.max("m").alias("m")), batch_id)
         write_batch_output(batch.agg(F.max("ts").alias("max_ts")), f"{folder}/progress", batch_id)
         seen = session.read.parquet(f"{folder}/progress").filter(F.col("batch_id") <= batch_id)
         watermark = seen.select(F.max("max_ts")).scalar() - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-        partials = session.read.parquet(f"{folder}/partials").filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        states = monitoring.alarm_states(monitoring.windows_from_partials(partials))
+        states = monitoring.alarm_states(monitoring.windows_from_partials(windows_table.latest(session)))
         end = F.timestamp_micros(F.unix_micros("window_start") + F.col("period_us"))
         closed = states.join(F.broadcast(periods), "rule").filter(end <= watermark).drop("period_us")
         closed_table.write(closed, batch_id)
         changes = monitoring.alarm_transitions(closed_table.latest(session))
-        previous = closed_table.latest(session, before=batch_id)
-        if previous is not None:
-            changes = changes.join(monitoring.alarm_transitions(previous),
+        before = closed_table.latest(session, before=batch_id)
+        if before is not None:
+            changes = changes.join(monitoring.alarm_transitions(before),
                                    ["rule", "dimension", "window_start", "old_state", "new_state"], "left_anti")
         write_batch_output(changes, f"{folder}/alarms", batch_id)
 
     run_stream(points, f"{folder}/_checkpoint", handle, available_now)
-    if not table_exists(spark, f"{folder}/partials"):
+    final = windows_table.latest(spark)
+    if final is None:
         return spark.createDataFrame([], "rule string, dimension string, window_start timestamp, value double, "
                                          "state string")
-    partials = spark.read.parquet(f"{folder}/partials").drop("batch_id")
-    return monitoring.alarm_states(monitoring.windows_from_partials(partials))
+    return monitoring.alarm_states(monitoring.windows_from_partials(final))
 
 
 def alarm_stream(spark: SparkSession, root: str, folder: str | None = None, lateness_s: int = 3600) -> DataFrame:
