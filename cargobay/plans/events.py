@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargobay.operators import catalog, events
-from cargobay.session import use_utc
+from cargobay.session import run_folder, use_utc
 from cargobay.sources.tables import read_table
 
 AS_OF = "2026-03-31 00:00:00"
@@ -67,23 +67,21 @@ def event_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def dead_letter_routing(spark: SparkSession, root: str, max_age_s: int = 3600, max_retries: int = 2,
                         out: str | None = None) -> DataFrame:
-    """Storage event deliveries routed to delivery or dead letters (written to ``out`` when given)."""
+    """Storage event deliveries routed to delivery or dead letters, each written to its own sink."""
     routed = events.route_dead_letters(_events(spark, root), "id", "time", "retries", max_age_s, max_retries,
                                        "retries_exhausted")
-    if out is not None:
-        events.write_routed(routed, out)
+    events.write_routed(routed, out or run_folder(spark, "dead_letters"))
     return routed
 
 
 def blob_dead_letter_routing(spark: SparkSession, root: str, max_age_minutes: int = 1440,
                              max_attempts: int = 30, out: str | None = None) -> DataFrame:
-    """Blob event deliveries routed to delivery or dead letters."""
+    """Blob event deliveries routed to delivery or dead letters, each written to its own sink."""
     use_utc(spark)
     blobs = read_table(spark, root, "blob_events")
     routed = events.route_dead_letters(blobs, "id", "event_time", "delivery_count", max_age_minutes * 60,
                                        max_attempts, "attempts_exhausted")
-    if out is not None:
-        events.write_routed(routed, out)
+    events.write_routed(routed, out or run_folder(spark, "dead_letters"))
     return routed
 
 

@@ -191,10 +191,12 @@ def workbook_people_etl(spark: SparkSession, root: str, dest: str | None = None,
     Writing groups kept rows by workbook; a group is one workbook's rows,
     which are bounded by the workbook size that one task already decoded.
     """
-    people, _ = ops.people_from_workbooks(_files(spark, root), pattern)
+    people, rejected = ops.people_from_workbooks(_files(spark, root), pattern)
     dest = dest or run_folder(spark, "people_workbooks")
     ship_package(spark)
-    people.groupBy("path").applyInPandas(_write_people_csv(dest), "path string, csv_key string, rows long").count()
+    people.groupBy("path").applyInPandas(_write_people_csv(dest), "path string, csv_key string, rows long").write.mode(
+        "overwrite").parquet(f"{dest}/_written")
+    rejected.write.mode("overwrite").parquet(f"{dest}/_rejected")
     return people
 
 

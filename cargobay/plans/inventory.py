@@ -17,7 +17,11 @@ def _listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_inventory_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The inventory after every daily scan was upserted in date order."""
+    """The inventory after every daily scan was upserted in date order (computed in one aggregate).
+
+    ``cargobay.streaming.catalog.daily_inventory_refresh`` keeps the same
+    inventory as a table written after each arriving scan.
+    """
     return catalog.inventory_from_scans(_listing(spark, root))
 
 

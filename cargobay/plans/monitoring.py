@@ -75,9 +75,18 @@ def latest_log_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return monitoring.latest_rows(logs, n)
 
 
-def log_retention_split(spark: SparkSession, root: str, as_of: str = AS_OF, retention_days: int = 7) -> DataFrame:
-    """Lines per function and day, flagged expired past the retention period."""
-    return monitoring.retention_by_day(_read(spark, root, "app_log"), as_of, retention_days)
+def log_retention_split(spark: SparkSession, root: str, as_of: str = AS_OF, retention_days: int = 7,
+                        out: str | None = None) -> DataFrame:
+    """Lines per function and day, flagged expired past the retention period.
+
+    The kept lines are written to ``out`` (a fresh folder by default),
+    partitioned by day; expired days are simply not written, so dropping
+    them never deletes anything in place.
+    """
+    logs = _read(spark, root, "app_log")
+    target = out or run_folder(spark, "app_log_kept")
+    monitoring.kept_lines(logs, as_of, retention_days).write.mode("overwrite").partitionBy("day").parquet(target)
+    return monitoring.retention_by_day(logs, as_of, retention_days)
 
 
 def function_duration_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -81,11 +81,10 @@ def mutation_target_lookup(spark: SparkSession, root: str, as_of: str = AS_OF) -
 
 
 def user_ttl_split(spark: SparkSession, root: str, as_of: str = AS_OF, out: str | None = None) -> DataFrame:
-    """Current users flagged expired by their epoch expiry; optionally written as two outputs."""
+    """Current users flagged expired by their epoch expiry, written as live and expired outputs."""
     now = int(to_utc(as_of).timestamp())
     flagged = keyed.ttl_split(current_users(spark, root, as_of), now).select("userId", "expiresAt", "expired")
-    if out is not None:
-        flagged.write.mode("overwrite").partitionBy("expired").parquet(out)
+    flagged.write.mode("overwrite").partitionBy("expired").parquet(out or run_folder(spark, "user_ttl"))
     return flagged
 
 

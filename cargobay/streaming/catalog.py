@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobay.operators import events
+from cargobay.operators import catalog, events
 from cargobay.session import run_folder, use_utc
 from cargobay.streaming.batches import VersionedTable, run_stream, table_stream, write_batch_output
 
@@ -72,3 +72,34 @@ def catalog_after(spark: SparkSession, folder: str) -> DataFrame | None:
     """The newest catalogue version kept under ``folder`` (None before the first batch)."""
     latest = VersionedTable(f"{folder}/catalog").latest(spark)
     return None if latest is None else latest.select(*events.CATALOG_COLUMNS, F.col("arrived_at"), "event_id")
+
+
+def refresh_inventory_stream(spark: SparkSession, stream: DataFrame, folder: str, available_now: bool = True
+                             ) -> VersionedTable:
+    """Apply arriving bucket scans to the inventory kept under ``folder/inventory``.
+
+    Each micro-batch holds one or more daily scans. They are applied in date
+    order (the row of the latest scan wins per object, which is what applying
+    them one by one leaves), merged with the previous inventory version, and
+    written as a new version. Files processed and total size per scan go to
+    ``summary/batch_id=<id>``. Re-applying a scan leaves the inventory as it was.
+    """
+    table = VersionedTable(f"{folder}/inventory")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(catalog.scan_summary(batch), f"{folder}/summary", batch_id)
+        listed = catalog.inventory_from_scans(batch)
+        previous = table.latest(batch.sparkSession, before=batch_id)
+        rows = listed if previous is None else previous.unionByName(listed)
+        table.write(events.latest_per_key(rows, catalog.INVENTORY_KEY, ["scan_date"]), batch_id)
+
+    run_stream(stream, f"{folder}/_checkpoint", handle, available_now)
+    return table
+
+
+def daily_inventory_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The inventory after every daily scan, written version by version, with per-scan totals."""
+    use_utc(spark)
+    folder = folder or run_folder(spark, "inventory")
+    table = refresh_inventory_stream(spark, table_stream(spark, root, "object_listing"), folder)
+    return table.latest(spark).select("bucket", "file_key", "scan_date", "size", "last_modified", "etag")

@@ -8,6 +8,7 @@ from frames import assert_same, data_dir, duck
 
 CASES = [
     (inventory.daily_inventory_refresh, inventory.INVENTORY_LAST_SEEN_SQL),
+    (catalog.daily_inventory_refresh, inventory.INVENTORY_LAST_SEEN_SQL),
     (inventory.inventory_scan_summary, inventory.SCAN_SUMMARY_SQL),
     (inventory.object_listing_normalize, inventory.LATEST_OBJECTS_SQL),
     (inventory.recent_files, inventory.RECENT_FILES_SQL),
