@@ -7,32 +7,72 @@ from pyspark.sql import functions as F
 
 from cargobay.operators import catalog, events
 from cargobay.session import run_folder, use_utc
+from cargobay.sources.tables import table_exists
 from cargobay.streaming.batches import VersionedTable, run_stream, table_stream, write_batch_output
 
 AS_OF = "2026-03-31 00:00:00"
 
 
-def upsert_catalog_stream(spark: SparkSession, stream: DataFrame, folder: str, as_of: str = AS_OF,
-                          source: str = "aws.s3", detail_types=("Object Created",), track_deletes: bool = False,
-                          available_now: bool = True) -> VersionedTable:
-    """Upsert catalogue items from a stream of storage events into ``folder/catalog``.
+class ChangeLog:
+    """A keyed table kept as per-batch change files plus Spark's streaming state.
 
-    Each micro-batch quarantines events without bucket or key, builds items,
-    and merges them with the previous catalogue version: per id the greatest
-    (eventTime, arrived_at, event id) wins, so replayed or redelivered events
-    change nothing and a restart from the checkpoint reaches the same state.
+    The streaming aggregation holds the current winner of every key in the
+    checkpointed state store; each micro-batch appends only the keys it
+    updated under ``batch_id=<id>`` (a replayed batch overwrites its own
+    folder). The table is the latest row per key across the change files.
     """
-    table = VersionedTable(f"{folder}/catalog")
+
+    def __init__(self, path: str, keys: list[str], columns: list[str]):
+        self.path, self.keys, self.columns = path.rstrip("/"), keys, columns
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        if not table_exists(spark, self.path):
+            return None
+        changes = spark.read.parquet(self.path)
+        return events.latest_per_key(changes, self.keys, ["batch_id"]).select(*self.columns)
+
+
+def _winners_stream(rows: DataFrame, keys: list[str], order: list[str], log: ChangeLog, checkpoint: str,
+                    available_now: bool) -> None:
+    values = [c for c in rows.columns if c not in keys]
+    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("w")).select(
+        *keys, *[F.col(f"w.{c}").alias(c) for c in values])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        items, quarantine = events.catalog_items(batch, as_of, source, detail_types, track_deletes)
-        write_batch_output(quarantine, f"{folder}/quarantine", batch_id)
-        previous = table.latest(batch.sparkSession, before=batch_id)
-        rows = items if previous is None else previous.unionByName(items)
-        table.write(events.catalog_state(rows), batch_id)
+        write_batch_output(batch, log.path, batch_id)
 
-    run_stream(stream, f"{folder}/_checkpoint", handle, available_now)
-    return table
+    query = (winners.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", checkpoint))
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
+    started = query.start()
+    if available_now:
+        started.awaitTermination()
+
+
+def _file_sink(rows: DataFrame, path: str, checkpoint: str, available_now: bool) -> None:
+    query = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
+    started = query.start()
+    if available_now:
+        started.awaitTermination()
+
+
+def upsert_catalog_stream(spark: SparkSession, stream: DataFrame, folder: str, as_of: str = AS_OF,
+                          source: str = "aws.s3", detail_types=("Object Created",), track_deletes: bool = False,
+                          available_now: bool = True) -> ChangeLog:
+    """Keep the file catalogue under ``folder/catalog`` current from a stream of storage events.
+
+    Events without bucket or key go to ``folder/quarantine`` (a file sink,
+    exactly once). Per id the greatest (eventTime, arrived_at, event id)
+    wins inside the streaming state, so redelivered or replayed events
+    change nothing and a restart from the checkpoint reaches the same state.
+    """
+    items, quarantine = events.catalog_items(stream, as_of, source, detail_types, track_deletes)
+    _file_sink(quarantine, f"{folder}/quarantine", f"{folder}/_checkpoint_quarantine", available_now)
+    log = ChangeLog(f"{folder}/catalog", ["id"], [*events.CATALOG_COLUMNS, "arrived_at", "event_id"])
+    _winners_stream(items, ["id"], ["eventTime", "arrived_at", "event_id"], log, f"{folder}/_checkpoint",
+                    available_now)
+    return log
 
 
 def object_catalog_stream(spark: SparkSession, root: str, folder: str | None = None, as_of: str = AS_OF,
@@ -40,38 +80,32 @@ def object_catalog_stream(spark: SparkSession, root: str, folder: str | None = N
     """The file catalogue after streaming every storage event."""
     use_utc(spark)
     folder = folder or run_folder(spark, "object_catalog")
-    table = upsert_catalog_stream(spark, table_stream(spark, root, "object_events"), folder, as_of,
-                                  track_deletes=track_deletes)
-    return table.latest(spark).select(*events.CATALOG_COLUMNS)
+    log = upsert_catalog_stream(spark, table_stream(spark, root, "object_events"), folder, as_of,
+                                track_deletes=track_deletes)
+    return log.current(spark).select(*events.CATALOG_COLUMNS)
 
 
 def upsert_blob_stream(spark: SparkSession, stream: DataFrame, folder: str, available_now: bool = True
-                       ) -> VersionedTable:
-    """Replace blob documents by (container, name) from a stream of blob events."""
-    table = VersionedTable(f"{folder}/documents")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = events.blob_documents(batch)
-        previous = table.latest(batch.sparkSession, before=batch_id)
-        rows = docs if previous is None else previous.unionByName(docs)
-        table.write(events.blob_document_state(rows), batch_id)
-
-    run_stream(stream, f"{folder}/_checkpoint", handle, available_now)
-    return table
+                       ) -> ChangeLog:
+    """Replace blob documents by (container, name) from a stream of blob events; newest event wins."""
+    docs = events.blob_documents(stream)
+    log = ChangeLog(f"{folder}/documents", ["container", "id"], [*events.BLOB_DOCUMENT_COLUMNS])
+    _winners_stream(docs, ["container", "id"], ["processed_at", "arrived_at", "event_id", "delivery_count"], log,
+                    f"{folder}/_checkpoint", available_now)
+    return log
 
 
 def blob_catalog_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The blob document table after streaming every blob event."""
     use_utc(spark)
     folder = folder or run_folder(spark, "blob_catalog")
-    table = upsert_blob_stream(spark, table_stream(spark, root, "blob_events"), folder)
-    return table.latest(spark).select(*events.BLOB_DOCUMENT_COLUMNS)
+    log = upsert_blob_stream(spark, table_stream(spark, root, "blob_events"), folder)
+    return log.current(spark)
 
 
 def catalog_after(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest catalogue version kept under ``folder`` (None before the first batch)."""
-    latest = VersionedTable(f"{folder}/catalog").latest(spark)
-    return None if latest is None else latest.select(*events.CATALOG_COLUMNS, F.col("arrived_at"), "event_id")
+    """The catalogue kept under ``folder`` (None before the first batch)."""
+    return ChangeLog(f"{folder}/catalog", ["id"], [*events.CATALOG_COLUMNS, "arrived_at", "event_id"]).current(spark)
 
 
 def refresh_inventory_stream(spark: SparkSession, stream: DataFrame, folder: str, available_now: bool = True

@@ -35,11 +35,13 @@ def test_catalog_stream_restart_equals_batch(spark):
     # The same events arrive again; the restarted query resumes from its
     # checkpoint and the replayed copies change nothing.
     _split(ev, f"{landing}/second", 3)
-    table = catalog.upsert_catalog_stream(spark, _stream_of(spark, landing, ev.schema), f"{work}/out")
-    got = table.latest(spark).select(*events.CATALOG_COLUMNS)
+    log = catalog.upsert_catalog_stream(spark, _stream_of(spark, landing, ev.schema), f"{work}/out")
+    got = log.current(spark).select(*events.CATALOG_COLUMNS)
     want = event_jobs.object_catalog(spark, root)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    assert len(os.listdir(f"{work}/out/catalog")) >= 5
+    assert len([d for d in os.listdir(f"{work}/out/catalog") if d.startswith("batch_id=")]) == 5
+    quarantined = spark.read.parquet(f"{work}/out/quarantine")
+    assert quarantined.count() > 0 and quarantined.select("reason").distinct().count() == 1
 
 
 def test_alarm_stream_with_late_files_equals_batch(spark):
