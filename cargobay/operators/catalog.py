@@ -295,3 +295,19 @@ def inventory_changes(listing: DataFrame) -> DataFrame:
         "scan_date", "bucket", "key", F.col("r.change").alias("change"), F.col("r.old_size").alias("old_size"),
         F.col("r.new_size").alias("new_size"),
     )
+
+
+def bucket_growth(listing: DataFrame) -> DataFrame:
+    """Objects and bytes per bucket and scan, with the byte change since the bucket's previous scan.
+
+    Per-(bucket, scan) totals are an aggregate; the lookback then runs over
+    one row per bucket and scan date, a table bounded by buckets times days.
+    """
+    per_object = listing.groupBy("scan_date", "bucket", "key").agg(F.max("size").alias("size"))
+    totals = per_object.groupBy("bucket", "scan_date").agg(
+        F.count(F.lit(1)).alias("objects"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total_bytes"))
+    w = Window.partitionBy("bucket").orderBy("scan_date")
+    return totals.select(
+        "bucket", "scan_date", "objects", "total_bytes",
+        (F.col("total_bytes") - F.lag("total_bytes").over(w)).alias("bytes_added"),
+    )

@@ -421,3 +421,19 @@ def append_new_requests(spark, requests: DataFrame, quarantine: DataFrame, table
     if table_exists(spark, qtarget):
         qnew = qnew.join(spark.read.parquet(qtarget), qnew.columns, "left_anti")
     qnew.write.mode("append").parquet(qtarget)
+
+
+def error_rate_by_function(logs: DataFrame, token: str = "[ERROR]") -> DataFrame:
+    """Invocations and failed invocations per function and UTC hour.
+
+    An invocation is a REPORT line (one per request id); it failed when any
+    line of the same request carries the literal error tag. Both sides are
+    aggregates keyed by (log_group, request id), joined once.
+    """
+    runs = report_lines(logs).select("log_group", "rid", "timestamp")
+    failed = logs.filter(F.col("message").contains(token) & F.col("request_id").isNotNull()).select(
+        "log_group", F.col("request_id").alias("rid")).distinct().withColumn("failed", F.lit(True))
+    joined = runs.join(failed, ["log_group", "rid"], "left")
+    per_hour = joined.groupBy("log_group", epoch_period_start("timestamp", 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("invocations"), F.count_if(F.coalesce("failed", F.lit(False))).alias("failed"))
+    return per_hour.withColumn("error_rate", F.col("failed") / F.col("invocations"))

@@ -180,3 +180,17 @@ SELECT s.scan_date, bucket, key,
 FROM pairs JOIN s USING (n)
 WHERE NOT (had AND has) OR old_size IS DISTINCT FROM new_size OR old_etag IS DISTINCT FROM new_etag
 """
+
+
+def bucket_growth_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Objects and bytes per bucket and daily scan, with bytes added since the previous scan."""
+    return catalog.bucket_growth(_listing(spark, root))
+
+
+BUCKET_GROWTH_SQL = """
+WITH o AS (SELECT DISTINCT scan_date, bucket, key, size FROM object_listing),
+t AS (SELECT bucket, scan_date, count(*) AS objects, coalesce(sum(size), 0) AS total_bytes FROM o GROUP BY ALL)
+SELECT bucket, scan_date, objects, total_bytes,
+       total_bytes - lag(total_bytes) OVER (PARTITION BY bucket ORDER BY scan_date) AS bytes_added
+FROM t
+"""

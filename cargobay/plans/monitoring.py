@@ -245,3 +245,20 @@ SELECT DISTINCT requestId, ts, CAST(ts AS DATE) AS day,
 FROM access_log
 WHERE try_strptime(requestTime, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL AND TRY_CAST(status AS INT) IS NOT NULL
 """
+
+
+def function_error_rate_hourly(spark: SparkSession, root: str, token: str = "[ERROR]") -> DataFrame:
+    """Invocations, failed invocations and error rate per function and UTC hour."""
+    return monitoring.error_rate_by_function(_read(spark, root, "app_log"), token)
+
+
+FUNCTION_ERROR_RATE_SQL = """
+WITH r AS (SELECT log_group, regexp_extract(message, '^REPORT RequestId: ([^\\t ]+)', 1) AS rid,
+                  min(timestamp) AS timestamp
+           FROM app_log WHERE starts_with(message, 'REPORT RequestId: ') GROUP BY 1, 2),
+f AS (SELECT DISTINCT log_group, request_id AS rid FROM app_log
+      WHERE strpos(message, '[ERROR]') > 0 AND request_id IS NOT NULL)
+SELECT r.log_group, date_trunc('hour', r.timestamp) AS hour, count(*) AS invocations,
+       count(f.rid) AS failed, count(f.rid) / count(*) AS error_rate
+FROM r LEFT JOIN f ON r.log_group = f.log_group AND r.rid = f.rid GROUP BY ALL
+"""

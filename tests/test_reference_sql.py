@@ -54,6 +54,8 @@ CASES = [
     (tables.table_row_counts, tables.ROW_COUNTS_SQL),
     (files.select_process_files, files.PROCESS_FLAGS_SQL),
     (monitoring.access_log_ingest, monitoring.REQUEST_TABLE_SQL),
+    (inventory.bucket_growth_daily, inventory.BUCKET_GROWTH_SQL),
+    (monitoring.function_error_rate_hourly, monitoring.FUNCTION_ERROR_RATE_SQL),
 ]
 
 
