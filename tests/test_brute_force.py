@@ -202,3 +202,46 @@ def test_csv_load_ids_over_the_whole_table(spark, scale):
     got = [(x.id, x.path, x.row_no, x.cells) for x in file_jobs.csv_table_load(spark, data_dir(scale)).orderBy("id")
            .collect()]
     assert got == want
+
+
+def _archive_model(rows):
+    import io
+    import posixpath
+    import zipfile
+
+    kept, summary = {}, {}
+    for r in rows:
+        name = r["path"].rsplit("/", 1)[-1]
+        if not name.lower().endswith(".zip") or r["length"] > 100 * 1024 * 1024:
+            continue
+        try:
+            with zipfile.ZipFile(io.BytesIO(r["content"])) as zf:
+                entries = [(i.filename, zf.read(i)) for i in zf.infolist()]
+        except Exception:
+            continue
+        folder = re.sub(r"(?i)\.zip", "", name)
+        extracted, skipped = [], []
+        for stored, data in entries:
+            if stored.endswith("/"):
+                continue
+            safe = posixpath.normpath(stored).lstrip("/").replace("..", "").lstrip("/")
+            if not safe:
+                skipped.append(stored)
+                continue
+            key = f"extracted/{folder}/{safe}"
+            extracted.append(key)
+            kept[key] = (r["path"], stored, key, len(data), safe != stored)
+        summary[r["path"]] = (extracted, len(extracted), skipped)
+    return kept, summary
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_archives_over_the_whole_table(spark, scale):
+    from cargobay.plans import files as file_jobs
+
+    kept, summary = _archive_model(sorted(_rows(scale, "upload_files"), key=lambda r: r["path"]))
+    got = {r.key: tuple(r) for r in file_jobs.archive_extraction(spark, data_dir(scale)).collect()}
+    assert got == kept
+    got_summary = {r.archive: (r.extracted, r.extracted_count, r.skipped)
+                   for r in file_jobs.archive_summary(spark, data_dir(scale)).collect()}
+    assert got_summary == summary
