@@ -20,16 +20,40 @@ class ChangeLog:
     checkpointed state store; each micro-batch appends only the keys it
     updated under ``batch_id=<id>`` (a replayed batch overwrites its own
     folder). The table is the latest row per key across the change files.
+    Every ``compact_every`` batches the current table is written as a base
+    (``_base/v=<id>``); readers then take the newest base plus the change
+    files after it, so a read never grows with the number of batches.
     """
 
-    def __init__(self, path: str, keys: list[str], columns: list[str]):
+    def __init__(self, path: str, keys: list[str], columns: list[str], compact_every: int = 100):
         self.path, self.keys, self.columns = path.rstrip("/"), keys, columns
+        self.compact_every = compact_every
+        self.bases = VersionedTable(f"{self.path}_base")
+
+    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        base_versions = [v for v in self.bases.versions(spark) if upto is None or v <= upto]
+        rows = None
+        after = -1
+        if base_versions:
+            after = base_versions[-1]
+            rows = spark.read.parquet(f"{self.bases.path}/v={after:012d}").withColumn("batch_id", F.lit(after))
+        if table_exists(spark, self.path):
+            changes = spark.read.parquet(self.path).filter(F.col("batch_id") > after)
+            if upto is not None:
+                changes = changes.filter(F.col("batch_id") <= upto)
+            changes = changes.select(*self.columns, "batch_id")
+            rows = changes if rows is None else rows.unionByName(changes)
+        if rows is None:
+            return None
+        return events.latest_per_key(rows, self.keys, ["batch_id"]).select(*self.columns)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        if not table_exists(spark, self.path):
-            return None
-        changes = spark.read.parquet(self.path)
-        return events.latest_per_key(changes, self.keys, ["batch_id"]).select(*self.columns)
+        return self._latest(spark)
+
+    def after_batch(self, spark: SparkSession, batch_id: int) -> None:
+        """Write a compacted base after every ``compact_every`` batches."""
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.bases.write(self._latest(spark, upto=batch_id), batch_id)
 
 
 def _winners_stream(rows: DataFrame, keys: list[str], order: list[str], log: ChangeLog, checkpoint: str,
@@ -40,6 +64,7 @@ def _winners_stream(rows: DataFrame, keys: list[str], order: list[str], log: Cha
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_output(batch, log.path, batch_id)
+        log.after_batch(batch.sparkSession, batch_id)
 
     query = (winners.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint))

@@ -110,3 +110,17 @@ def test_watch_restart_sees_each_path_once(spark):
     assert seen.count() == 12 and max(r[1] for r in seen.groupBy("batch_id").count().collect()) <= 5
     again = file_streams.watch_arrivals(spark, f"{work}/landing/first", folder=f"{work}/out", max_files=5)
     assert again.count() == 12
+
+
+def test_change_log_compaction_keeps_the_same_table(spark):
+    from cargobay.streaming.catalog import ChangeLog
+    from cargobay.streaming.batches import write_batch_output
+
+    work = tempfile.mkdtemp(prefix="changelog-")
+    log = ChangeLog(f"{work}/t", ["k"], ["k", "v"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4), ("a", 5)], [("d", 6)]]
+    for i, rows in enumerate(batches):
+        write_batch_output(spark.createDataFrame(rows, "k string, v int"), log.path, i)
+        log.after_batch(spark, i)
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 5), ("b", 4), ("c", 3), ("d", 6)]
+    assert len(log.bases.versions(spark)) == 2
