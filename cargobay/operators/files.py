@@ -342,11 +342,20 @@ def latest_per_key_depth(rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- workbooks
 
-def sheet_rows(files: DataFrame, sheet=0) -> DataFrame:
-    """Rows of one sheet of every workbook with cached values for formulas."""
+def sheet_rows(files: DataFrame, sheet=0, formulas: bool = False) -> DataFrame:
+    """Rows of one sheet of every workbook: cached values for formulas, or with
+    ``formulas`` the formula text (with a leading '=').
+
+    ``sheet`` is a 0-based position or a name. Asking for a name that a
+    workbook does not have is an error that lists that workbook's sheets.
+    """
     rows = xlsx.workbook_rows(by_extension(files, ".xlsx"), sheet)
+    if isinstance(sheet, str):
+        missing = rows.filter(F.col("error").startswith("no sheet named")).select("path", "error").limit(1).collect()
+        if missing:
+            raise ValueError(f"{missing[0].path}: {missing[0].error}")
     return rows.filter(F.col("error").isNull() & (F.col("row_no") > 0)).select(
-        "path", "sheet", "row_no", F.col("cached").alias("cells")
+        "path", "sheet", "row_no", F.col("shown" if formulas else "cached").alias("cells")
     )
 
 

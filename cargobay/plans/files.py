@@ -155,9 +155,9 @@ def nested_archive_unroll(spark: SparkSession, root: str, max_depth: int = 3) ->
     return ops.unroll_archives(_files(spark, root), max_depth)
 
 
-def workbook_sheet_rows(spark: SparkSession, root: str, sheet=0) -> DataFrame:
+def workbook_sheet_rows(spark: SparkSession, root: str, sheet=0, formulas: bool = False) -> DataFrame:
     """Rows of one chosen sheet of every workbook as text cells."""
-    return ops.sheet_rows(_files(spark, root), sheet)
+    return ops.sheet_rows(_files(spark, root), sheet, formulas)
 
 
 def workbook_formula_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -172,3 +172,13 @@ def test_workbook_people_and_formula_audit(spark):
     assert {(r.path, r.cell, r.formula, r.cached) for r in formulas} == {
         ("l/p.xlsx", "C3", 'B2&""', "19"), ("l/P.XLSX", "C3", 'B2&""', "19"), ("l/h.xlsx", None, None, None)} - {
         ("l/h.xlsx", None, None, None)}
+
+
+def test_sheet_rows_by_name_and_formula_text(spark):
+    data = _workbook([("Summary", '<row r="1"><c r="A1"><f>1+1</f><v>2</v></c></row>'), ("People", PEOPLE_SHEET)],
+                     ["Nome", "Cognome", "Eta", "Rossi"])
+    files = _files(spark, [("l/w.xlsx", data)])
+    assert [r.cells for r in ops.sheet_rows(files, "Summary").collect()] == [["2"]]
+    assert [r.cells for r in ops.sheet_rows(files, "Summary", formulas=True).collect()] == [["=1+1"]]
+    with pytest.raises(ValueError, match="Summary"):
+        ops.sheet_rows(files, "Nope")
