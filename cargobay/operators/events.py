@@ -233,7 +233,9 @@ def route_dead_letters(deliveries: DataFrame, id_col: str, time_col: str, attemp
 
 def write_routed(routed: DataFrame, path: str) -> None:
     """Write deliveries and dead letters to separate sinks, ``route=deliver`` and ``route=dead_letter``."""
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    from cargobay.sources.tables import write_new
+
+    write_new(routed.sparkSession, routed.write.partitionBy("route").format("parquet"), path)
 
 
 def newest_listing(listing: DataFrame) -> DataFrame:

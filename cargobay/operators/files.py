@@ -17,6 +17,7 @@ from cargobay.functions import base_name, glob_to_regex, is_identifier, lenient_
 from cargobay.sources import archives, delimited, xlsx
 from cargobay.session import ship_package
 from cargobay.sources.arrow import map_rows
+from cargobay.sources.tables import write_new
 
 PREVIEW_MAX_BYTES = 512
 MAX_CELL_CHARS = 255
@@ -322,7 +323,7 @@ def unroll_archives(files: DataFrame, max_depth: int = 3, work: str | None = Non
         entries, _, _ = extract_archives(level, with_content=depth < max_depth)
         rows = latest_entry_per_key(entries).select(
             "key", F.lit(depth).alias("depth"), F.col("archive").alias("parent"), "size", "content")
-        rows.write.mode("overwrite").parquet(f"{work}/depth={depth}")
+        write_new(spark, rows.write.format("parquet"), f"{work}/depth={depth}")
         stored = spark.read.parquet(f"{work}/depth={depth}")
         found.append(stored.drop("content"))
         if depth < max_depth:
@@ -451,45 +452,54 @@ COPY_SCHEMA = pa.schema([
 COPY_DDL = "path string, dest_key string, status string, error string, length bigint"
 
 
-def _copy_one(row: dict, dest: str):
+def _copy_one(row: dict, dest: str, carry: tuple[str, ...] = ()):
     from cargobay.sources.storage import write_bytes
 
     target = row["dest_key"]
+    extra = {c: row[c] for c in carry}
     try:
         write_bytes(f"{dest.rstrip('/')}/{target}" if dest else target, row["content"] or b"")
         yield {"path": row["path"], "dest_key": target, "status": "copy_completed", "error": None,
-               "length": row["length"]}
+               "length": row["length"], **extra}
     except OSError as exc:
         yield {"path": row["path"], "dest_key": target, "status": "copy_failed", "error": str(exc),
-               "length": row["length"]}
+               "length": row["length"], **extra}
 
 
-def _copy_batches(batches, dest: str):
-    yield from map_rows(batches, partial(_copy_one, dest=dest), COPY_SCHEMA)
+def _copy_batches(batches, dest: str, carry: tuple[str, ...], schema: pa.Schema):
+    yield from map_rows(batches, partial(_copy_one, dest=dest, carry=carry), schema)
 
 
-def copy_plan(files: DataFrame, prefix: str = "dest/", flatten: bool = False) -> DataFrame:
+def copy_plan(files: DataFrame, prefix: str = "dest/", flatten: bool = False, carry: tuple[str, ...] = ()
+              ) -> DataFrame:
     """Destination key of each file; with ``flatten`` only the newest of a base name is copied."""
     target = base_name("path") if flatten else F.col("path")
-    planned = files.select("path", "modificationTime", "length", "content",
+    planned = files.select("path", "modificationTime", "length", "content", *carry,
                            F.concat(F.lit(prefix), target).alias("dest_key"))
     if flatten:
-        winner = F.max_by(F.struct("path", "modificationTime", "length", "content"),
+        winner = F.max_by(F.struct("path", "modificationTime", "length", "content", *carry),
                           F.struct("modificationTime", "path"))
         planned = planned.groupBy("dest_key").agg(winner.alias("w")).select("w.*", "dest_key")
     return planned
 
 
-def copy_objects(files: DataFrame, dest_root: str, prefix: str = "dest/", flatten: bool = False) -> DataFrame:
+def copy_objects(files: DataFrame, dest_root: str, prefix: str = "dest/", flatten: bool = False,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Copy each file's bytes to ``dest_root/<dest_key>`` and return one outcome per file.
 
     Executors write through a temporary name and rename, so a retried task
-    leaves the same bytes; a failure becomes a ``copy_failed`` row.
+    leaves the same bytes; a failure becomes a ``copy_failed`` row. Columns
+    named in ``carry`` pass through to the outcome rows.
     """
+    from pyspark.sql.pandas.types import to_arrow_type
+
     ship_package(files.sparkSession)
-    planned = copy_plan(files, prefix, flatten)
-    return planned.select("path", "dest_key", "length", "content").mapInArrow(
-        partial(_copy_batches, dest=dest_root), COPY_DDL
+    planned = copy_plan(files, prefix, flatten, carry)
+    fields = [files.schema[c] for c in carry]
+    schema = pa.schema(list(COPY_SCHEMA) + [pa.field(f.name, to_arrow_type(f.dataType)) for f in fields])
+    ddl = ", ".join([COPY_DDL] + [f"`{f.name}` {f.dataType.simpleString()}" for f in fields])
+    return planned.select("path", "dest_key", "length", "content", *carry).mapInArrow(
+        partial(_copy_batches, dest=dest_root, carry=tuple(carry), schema=schema), ddl
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cargobay.operators import files as ops
 from cargobay.session import run_folder, ship_package, use_utc
 from cargobay.sources import delimited
-from cargobay.sources.tables import read_table, table_exists
+from cargobay.sources.tables import read_table, table_exists, write_new
 
 AS_OF = "2026-03-31 00:00:00"
 LOADED_COLUMNS = ["id", "path", "row_no", "cells", "created_at"]
@@ -125,9 +125,13 @@ def archive_extraction(spark: SparkSession, root: str, dest: str | None = None,
     entries, skipped, rejected = ops.extract_archives(files)
     kept = ops.latest_entry_per_key(entries)
     dest = dest or run_folder(spark, "extracted")
-    outcome = ops.copy_objects(
+    copies = ops.copy_objects(
         kept.select(F.col("key").alias("path"), F.lit(None).cast("timestamp").alias("modificationTime"),
-                    F.col("size").alias("length"), "content"), dest, prefix="")
+                    F.col("size").alias("length"), "content", "archive", "entry_name", "rewritten"),
+        dest, prefix="", carry=("archive", "entry_name", "rewritten"))
+    # Copy once; the stored outcomes are what later steps read.
+    write_new(spark, copies.write.format("parquet"), f"{dest}/_outcomes")
+    outcome = spark.read.parquet(f"{dest}/_outcomes")
     summary = ops.archive_summary(files)
     log = summary.select(
         F.lit("extract_zip").alias("operation"),
@@ -140,9 +144,10 @@ def archive_extraction(spark: SparkSession, root: str, dest: str | None = None,
         F.lit("error").alias("status"),
     ))
     log.write.mode("append").parquet(f"{dest}/_operation_log")
-    skipped.write.mode("overwrite").parquet(f"{dest}/_skipped")
-    written = outcome.filter(F.col("status") == "copy_completed").select(F.col("path").alias("key"))
-    return kept.join(written, "key", "left_semi").select(F.col("archive"), "entry_name", "key", "size", "rewritten")
+    write_new(spark, skipped.write.format("parquet"), f"{dest}/_skipped")
+    written = outcome.filter(F.col("status") == "copy_completed")
+    return written.select("archive", "entry_name", F.col("path").alias("key"), F.col("length").alias("size"),
+                          "rewritten")
 
 
 def archive_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -194,9 +199,9 @@ def workbook_people_etl(spark: SparkSession, root: str, dest: str | None = None,
     people, rejected = ops.people_from_workbooks(_files(spark, root), pattern)
     dest = dest or run_folder(spark, "people_workbooks")
     ship_package(spark)
-    people.groupBy("path").applyInPandas(_write_people_csv(dest), "path string, csv_key string, rows long").write.mode(
-        "overwrite").parquet(f"{dest}/_written")
-    rejected.write.mode("overwrite").parquet(f"{dest}/_rejected")
+    written = people.groupBy("path").applyInPandas(_write_people_csv(dest), "path string, csv_key string, rows long")
+    write_new(spark, written.write.format("parquet"), f"{dest}/_written")
+    write_new(spark, rejected.write.format("parquet"), f"{dest}/_rejected")
     return people
 
 
@@ -244,7 +249,7 @@ def file_replication_log(spark: SparkSession, root: str, dest: str | None = None
     dest = dest or run_folder(spark, "replica")
     outcomes = ops.copy_objects(_files(spark, root), dest, prefix="dest/", flatten=flatten)
     stored = f"{dest}/_outcomes"
-    outcomes.write.mode("overwrite").parquet(stored)
+    write_new(spark, outcomes.write.format("parquet"), stored)
     outcomes = spark.read.parquet(stored)
     copy_audit(outcomes, as_of).write.mode("append").partitionBy("date").parquet(f"{dest}/_operation_log")
     return outcomes

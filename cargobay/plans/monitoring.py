@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cargobay.operators import monitoring
 from cargobay.session import run_folder, use_utc
-from cargobay.sources.tables import read_table
+from cargobay.sources.tables import read_table, write_new
 
 AS_OF = "2026-03-31 00:00:00"
 
@@ -85,7 +85,8 @@ def log_retention_split(spark: SparkSession, root: str, as_of: str = AS_OF, rete
     """
     logs = _read(spark, root, "app_log")
     target = out or run_folder(spark, "app_log_kept")
-    monitoring.kept_lines(logs, as_of, retention_days).write.mode("overwrite").partitionBy("day").parquet(target)
+    write_new(spark, monitoring.kept_lines(logs, as_of, retention_days).write.partitionBy("day").format("parquet"),
+              target)
     return monitoring.retention_by_day(logs, as_of, retention_days)
 
 

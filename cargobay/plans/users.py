@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargobay.functions import ts_lit
 from cargobay.operators import keyed
 from cargobay.session import run_folder, to_utc, use_utc
-from cargobay.sources.tables import read_table
+from cargobay.sources.tables import read_table, write_new
 
 AS_OF = "2026-03-31 00:00:00"
 EXPORT_AS_OF = "2026-03-16 00:00:00"
@@ -84,7 +84,7 @@ def user_ttl_split(spark: SparkSession, root: str, as_of: str = AS_OF, out: str
     """Current users flagged expired by their epoch expiry, written as live and expired outputs."""
     now = int(to_utc(as_of).timestamp())
     flagged = keyed.ttl_split(current_users(spark, root, as_of), now).select("userId", "expiresAt", "expired")
-    flagged.write.mode("overwrite").partitionBy("expired").parquet(out or run_folder(spark, "user_ttl"))
+    write_new(spark, flagged.write.partitionBy("expired").format("parquet"), out or run_folder(spark, "user_ttl"))
     return flagged
 
 
@@ -93,7 +93,7 @@ def user_export_typed_json(spark: SparkSession, root: str, as_of: str = EXPORT_A
     """The user table at an instant as type-tagged JSON lines, written as text files."""
     items = keyed.typed_json(current_users(spark, root, as_of), keyed.USER_KEY, USER_COLUMNS)
     target = out or run_folder(spark, "user_export")
-    items.select("item").write.mode("overwrite").text(target)
+    write_new(spark, items.select("item").write.format("text"), target)
     return items
 
 

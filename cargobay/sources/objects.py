@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cargobay.session import ship_package
 from cargobay.sources.arrow import map_rows
 from cargobay.sources.storage import resolve_path
+from cargobay.sources.tables import write_new
 
 ENTRY_SCHEMA = pa.schema([
     ("dir", pa.string()), ("path", pa.string()), ("is_dir", pa.bool_()), ("size", pa.int64()),
@@ -66,8 +67,8 @@ def scan_objects(spark: SparkSession, root: str, with_etag: bool = False, max_de
     for depth in range(max_depth):
         # Each level is written to the shared folder, so the next level (and
         # a retry after a lost executor) starts from stored rows.
-        level.mapInArrow(partial(_list_batches, with_etag=with_etag), ENTRY_DDL).write.mode("overwrite").parquet(
-            f"{work}/level={depth}")
+        listing = level.mapInArrow(partial(_list_batches, with_etag=with_etag), ENTRY_DDL)
+        write_new(spark, listing.write.format("parquet"), f"{work}/level={depth}")
         listed = spark.read.parquet(f"{work}/level={depth}")
         found.append(listed.filter(~F.col("is_dir")))
         level = listed.filter(F.col("is_dir")).select(F.col("path").alias("dir")).repartition("dir")

@@ -26,3 +26,28 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def write_new(spark: SparkSession, writer, path: str) -> None:
+    """Write a job output into a new or empty folder; an existing output is an error.
+
+    Nothing is ever deleted: pass a new folder per run (the jobs default to a
+    fresh folder under the shared root).
+    """
+    if list_children(spark, path):
+        raise FileExistsError(f"{path} already holds data; write to a new folder")
+    writer.mode("append").save(path)
+
+
+def write_once(spark: SparkSession, writer, path: str) -> bool:
+    """Write ``path`` unless a committed output (``_SUCCESS``) is already there.
+
+    Used for outputs named by a micro-batch id or a loop level: a replayed
+    batch finds its committed output and does nothing, so replays never
+    duplicate and never delete. Files of an attempt that failed before its
+    commit stay in ``_temporary``, which readers skip.
+    """
+    if table_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return False
+    writer.mode("append").save(path)
+    return True
