@@ -124,3 +124,40 @@ def test_change_log_compaction_keeps_the_same_table(spark):
         log.after_batch(spark, i)
     assert sorted(map(tuple, log.current(spark).collect())) == [("a", 5), ("b", 4), ("c", 3), ("d", 6)]
     assert len(log.bases.versions(spark)) == 2
+
+
+def test_unzip_and_workbook_streams_equal_their_batch_jobs(spark):
+    from cargobay.operators import files as ops
+    from cargobay.streaming import files as file_streams
+
+    root = data_dir("sf0.01")
+    up = spark.read.parquet(f"{root}/upload_files.parquet")
+    work = tempfile.mkdtemp(prefix="filestreams-")
+    _split(up, f"{work}/landing", 3)
+    file_streams.unzip_stream(spark, _stream_of(spark, f"{work}/landing", up.schema), f"{work}/store", f"{work}/zip")
+    got = spark.read.parquet(f"{work}/zip/summary").drop("batch_id")
+    want = ops.archive_summary(up)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    file_streams.workbook_stream(spark, _stream_of(spark, f"{work}/landing", up.schema), f"{work}/wb")
+    people = spark.read.parquet(f"{work}/wb/people").drop("batch_id")
+    kept, _ = ops.people_from_workbooks(up)
+    assert sorted(map(tuple, people.collect())) == sorted(map(tuple, kept.collect()))
+    # A restart with nothing new leaves every output as it was.
+    file_streams.workbook_stream(spark, _stream_of(spark, f"{work}/landing", up.schema), f"{work}/wb")
+    assert spark.read.parquet(f"{work}/wb/people").count() == kept.count()
+
+
+def test_watch_folder_reads_raw_files(spark):
+    from cargobay.streaming import files as file_streams
+
+    work = tempfile.mkdtemp(prefix="rawfiles-")
+    os.makedirs(f"{work}/in/sub")
+    for name, data in [("a.csv", b"x"), ("sub/b.csv", b"yy"), ("_c.csv", b"z")]:
+        with open(f"{work}/in/{name}", "wb") as fh:
+            fh.write(data)
+    stream = file_streams.watch_folder(spark, f"{work}/in", max_files=1)
+    q = stream.writeStream.format("parquet").option("path", f"{work}/out").option(
+        "checkpointLocation", f"{work}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = {r.path.rsplit("/", 1)[-1]: r.length for r in spark.read.parquet(f"{work}/out").collect()}
+    assert got == {"a.csv": 1, "b.csv": 2}
