@@ -205,12 +205,6 @@ def workbook_people_etl(spark: SparkSession, root: str, dest: str | None = None,
     return people
 
 
-def workbook_rejects(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Workbooks rejected by the people job, with the reason."""
-    _, rejected = ops.people_from_workbooks(_files(spark, root), pattern)
-    return rejected
-
-
 def ingestion_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """Every file or row rejected by the workbook, CSV-load and archive jobs, with its reason.
 

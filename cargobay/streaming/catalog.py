@@ -128,11 +128,6 @@ def blob_catalog_stream(spark: SparkSession, root: str, folder: str | None = Non
     return log.current(spark)
 
 
-def catalog_after(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The catalogue kept under ``folder`` (None before the first batch)."""
-    return ChangeLog(f"{folder}/catalog", ["id"], [*events.CATALOG_COLUMNS, "arrived_at", "event_id"]).current(spark)
-
-
 def refresh_inventory_stream(spark: SparkSession, stream: DataFrame, folder: str, available_now: bool = True
                              ) -> VersionedTable:
     """Apply arriving bucket scans to the inventory kept under ``folder/inventory``.

@@ -182,3 +182,18 @@ def test_sheet_rows_by_name_and_formula_text(spark):
     assert [r.cells for r in ops.sheet_rows(files, "Summary", formulas=True).collect()] == [["=1+1"]]
     with pytest.raises(ValueError, match="Summary"):
         ops.sheet_rows(files, "Nope")
+
+
+def test_delimited_round_trip_keeps_text_and_nulls(spark, tmp_path):
+    from cargobay.sources.delimited import read_delimited, write_delimited
+
+    rows = [("Ada", "Rossi; Bianchi", "41.9"), ("Bo", None, "30"), ('Cy "q"', "line\nbreak", "")]
+    df = spark.createDataFrame(rows, "nome string, cognome string, eta string")
+    out = str(tmp_path / "people")
+    write_delimited(df, out, ";")
+    back = read_delimited(spark, out, ";")
+    assert back.columns == ["nome", "cognome", "eta"]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(
+        [("Ada", "Rossi; Bianchi", "41.9"), ("Bo", None, "30"), ('Cy "q"', "line\nbreak", None)], key=repr)
+    with pytest.raises(FileExistsError):
+        write_delimited(df, out, ";")
