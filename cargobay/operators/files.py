@@ -432,6 +432,14 @@ def _convert_batches(batches, dest: str, sep: str):
     yield from map_rows(batches, partial(_convert_one, dest=dest, sep=sep), MANIFEST_SCHEMA)
 
 
+def workbook_rejects(files: DataFrame) -> DataFrame:
+    """Workbooks the CSV conversion rejects (legacy .xls, undecodable), without converting anything."""
+    legacy = by_extension(files, ".xls").select("path", F.lit("legacy .xls is not supported").alias("reason"))
+    decoded = xlsx.workbook_rows(by_extension(files, ".xlsx"), 0)
+    broken = decoded.filter(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
+    return legacy.unionByName(broken)
+
+
 def workbooks_to_csv(files: DataFrame, dest: str, sep: str = ",") -> DataFrame:
     """Write one CSV per workbook (first sheet, cached values) and return the manifest.
 

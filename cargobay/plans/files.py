@@ -213,7 +213,6 @@ def ingestion_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """
     files = _files(spark, root)
     _, wb_rejected = ops.people_from_workbooks(files)
-    manifest = ops.workbooks_to_csv(files, run_folder(spark, "workbook_csv"))
     _, csv_skipped, csv_rejected = ops.load_rows(ops.by_glob(files, "import_*.csv"), AS_OF)
     _, zip_skipped, zip_rejected = ops.extract_archives(files, with_content=False)
 
@@ -227,7 +226,7 @@ def ingestion_rejects_report(spark: SparkSession, root: str) -> DataFrame:
 
     parts = [
         part(wb_rejected, "workbook_people"),
-        part(manifest.filter(~F.col("ok")), "workbook_csv"),
+        part(ops.workbook_rejects(files), "workbook_csv"),
         part(csv_rejected, "csv_load"),
         part(csv_skipped, "csv_load", F.col("row_no")),
         part(zip_rejected, "archive"),

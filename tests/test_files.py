@@ -197,3 +197,19 @@ def test_delimited_round_trip_keeps_text_and_nulls(spark, tmp_path):
         [("Ada", "Rossi; Bianchi", "41.9"), ("Bo", None, "30"), ('Cy "q"', "line\nbreak", None)], key=repr)
     with pytest.raises(FileExistsError):
         write_delimited(df, out, ";")
+
+
+def test_workbook_csv_manifest_counts_lines_and_quotes(spark, tmp_path):
+    from cargobay.sources.storage import read_bytes
+
+    sheet = ('<row r="1"><c r="A1" t="inlineStr"><is><t>a,b</t></is></c><c r="B1" t="inlineStr"><is><t>q"x</t></is>'
+             '</c></row><row r="2"><c r="A2"><v>1.5</v></c></row>')
+    data = _workbook([("S", sheet)], [])
+    empty = _workbook([("S", "")], [])
+    files = _files(spark, [("l/w.xlsx", data), ("l/e.xlsx", empty), ("l/old.xls", b"legacy"), ("l/bad.xlsx", b"x")])
+    got = {r.path: (r.csv_key, r.numero_righe, r.ok) for r in ops.workbooks_to_csv(files, str(tmp_path)).collect()}
+    assert got["l/w.xlsx"] == ("l/w.csv", 2, True)
+    assert got["l/e.xlsx"] == ("l/e.csv", 0, True)
+    assert got["l/old.xls"] == (None, None, False) and got["l/bad.xlsx"] == (None, None, False)
+    assert read_bytes(f"{tmp_path}/l/w.csv").decode() == '"a,b","q""x"\n1.5\n'
+    assert {r.path for r in ops.workbook_rejects(files).collect()} == {"l/old.xls", "l/bad.xlsx"}
