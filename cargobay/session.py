@@ -80,3 +80,36 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+# Settings for large inputs: many shuffle partitions that adaptive execution
+# coalesces to ~128 MiB, skewed join partitions split, and stream state kept
+# in RocksDB so that catalogue state can exceed executor memory.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_scale_settings(spark: SparkSession, overwrite: bool = False) -> dict[str, str]:
+    """Apply ``SCALE_SETTINGS`` where the session has no value of its own; returns what was set.
+
+    Opt-in: jobs never change these themselves. The state store provider
+    only takes effect for streams started with a new checkpoint.
+    """
+    applied = {}
+    for key, value in SCALE_SETTINGS.items():
+        current = spark.conf.get(key, None)
+        if overwrite or current is None:
+            try:
+                spark.conf.set(key, value)
+                applied[key] = value
+            except Exception:  # a static setting of a running session stays as it is
+                continue
+    return applied

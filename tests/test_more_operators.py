@@ -78,3 +78,16 @@ def test_blob_filter_contains_any_and_flatten(spark):
     urls = {r.id: r.url for r in events.flatten_blob_events(df).collect()}
     assert urls == {"1": "https://x/u", "2": "https://x/v"}
     assert df.filter(F.col("id") == "1").count() == 1
+
+
+def test_scale_settings_respect_the_session(spark):
+    from cargobay.session import apply_scale_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    applied = apply_scale_settings(spark)
+    try:
+        assert "spark.sql.shuffle.partitions" not in applied
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
