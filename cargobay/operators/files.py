@@ -208,6 +208,17 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def people_reject_reason(min_age: int = 18, max_age: int = 42) -> Column:
+    """Why a people row is dropped (NULL when it is kept)."""
+    age = lenient_int("eta")
+    return (
+        F.when(F.col("nome").isNull() | (F.length("nome") == 0), F.lit("empty nome"))
+        .when(F.col("cognome").isNull(), F.lit("missing cognome"))
+        .when(age.isNull(), F.lit("eta not a number"))
+        .when((age <= min_age) | (age >= max_age), F.lit("eta out of range"))
+    )
+
+
 def filter_people(df: DataFrame, min_age: int = 18, max_age: int = 42) -> DataFrame:
     """Rows with a non-empty ``nome``, a non-NULL ``cognome`` and ``eta`` strictly between the bounds.
 
@@ -215,18 +226,16 @@ def filter_people(df: DataFrame, min_age: int = 18, max_age: int = 42) -> DataFr
     it ('41.9' is 41, '3e1' and 'abc' are not numbers). Whitespace-only names
     pass. All columns pass through unchanged.
     """
-    age = lenient_int("eta")
-    keep = (F.col("nome").isNotNull() & (F.length("nome") > 0) & F.col("cognome").isNotNull()
-            & (age > min_age) & (age < max_age))
-    return df.filter(keep)
+    return df.filter(people_reject_reason(min_age, max_age).isNull())
 
 
-def people_rows(records: DataFrame, header_col: str = "fields") -> DataFrame:
+def people_rows(records: DataFrame, header_col: str = "fields", with_rejects: bool = False) -> DataFrame:
     """Kept people from header-plus-records rows (``path, row_no, values``).
 
     ``records`` holds one row per record with ``row_no`` 0 for the header.
     Headers are normalised (lower case, spaces to '_'); files lacking nome,
-    cognome or eta give no rows. Empty values count as NULL.
+    cognome or eta give no rows. Empty values count as NULL. With
+    ``with_rejects`` every data row is returned, unfiltered.
     """
     header = records.filter(F.col("row_no") == 0).select(
         "path", F.transform(header_col, lambda h: F.replace(F.lower(h), F.lit(" "), F.lit("_"))).alias("names")
@@ -243,7 +252,7 @@ def people_rows(records: DataFrame, header_col: str = "fields") -> DataFrame:
         return F.when(v != "", v)
 
     people = data.select("path", "row_no", *[pick(c).alias(c) for c in PEOPLE_COLUMNS])
-    return filter_people(people)
+    return people if with_rejects else filter_people(people)
 
 
 def people_from_csv(files: DataFrame, sep: str = ";") -> DataFrame:
@@ -368,6 +377,15 @@ def formula_cells(files: DataFrame) -> DataFrame:
                         F.col("f.cached").alias("cached"))
 
 
+def people_row_rejects(files: DataFrame, pattern: str = "*.xlsx") -> DataFrame:
+    """Data rows of people workbooks that the filter drops, with the reason."""
+    rows = xlsx.workbook_rows(by_glob(files, pattern), 0)
+    good = rows.filter(F.col("error").isNull() & (F.col("row_no") > 0))
+    records = good.select("path", (F.col("row_no") - 1).alias("row_no"), F.col("shown").alias("fields"))
+    every = people_rows(records, with_rejects=True).filter(F.col("row_no") > 0)
+    return every.select("path", "row_no", people_reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def people_from_workbooks(files: DataFrame, pattern: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
     """Kept people of each workbook's first sheet, and the rejected workbooks.
 

@@ -208,6 +208,11 @@ def workbook_people_etl(spark: SparkSession, root: str, dest: str | None = None,
 def ingestion_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """Every file or row rejected by the workbook, CSV-load and archive jobs, with its reason.
 
+    Rows: whole workbooks and workbook data rows the people job drops,
+    workbooks the CSV conversion rejects, import files rejected whole and
+    records skipped for their width, archives that do not open and entries
+    whose safe name is empty.
+
     Columns: job, path, row_no (record number, NULL for whole files), entry
     (archive entry name, NULL otherwise) and reason.
     """
@@ -226,6 +231,7 @@ def ingestion_rejects_report(spark: SparkSession, root: str) -> DataFrame:
 
     parts = [
         part(wb_rejected, "workbook_people"),
+        part(ops.people_row_rejects(files), "workbook_people", F.col("row_no")),
         part(ops.workbook_rejects(files), "workbook_csv"),
         part(csv_rejected, "csv_load"),
         part(csv_skipped, "csv_load", F.col("row_no")),

@@ -213,3 +213,10 @@ def test_workbook_csv_manifest_counts_lines_and_quotes(spark, tmp_path):
     assert got["l/old.xls"] == (None, None, False) and got["l/bad.xlsx"] == (None, None, False)
     assert read_bytes(f"{tmp_path}/l/w.csv").decode() == '"a,b","q""x"\n1.5\n'
     assert {r.path for r in ops.workbook_rejects(files).collect()} == {"l/old.xls", "l/bad.xlsx"}
+
+
+def test_people_row_rejects_give_reasons(spark):
+    people = _workbook([("P", PEOPLE_SHEET)], ["Nome", "Cognome", "Eta", "Rossi"])
+    files = _files(spark, [("l/p.xlsx", people)])
+    got = {(r.row_no, r.reason) for r in ops.people_row_rejects(files).collect()}
+    assert got == {(2, "eta not a number"), (3, "empty nome"), (4, "empty nome")}
