@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cargobay.operators.events import latest_per_key
 from cargobay.operators.ordered import hour_chunk, last_before
+from cargobay.session import shared_root
 
 VERSION_ORDER = ["version_ts", "seq"]
 USER_KEY = ["userId"]
@@ -209,7 +210,10 @@ def apply_mutations(mutations: DataFrame, key: str = "userId", table: DataFrame
         .when((F.col("op") == "INSERT") & exists, "key_exists")
         .when(F.col("op").isin("UPDATE", "DELETE") & ~exists, "key_missing")
     )
-    m = m.withColumn("reason", reason)
+    # The classified requests feed four branches below; a reliable checkpoint
+    # in the shared folder computes them once and cuts the lineage.
+    shared_root(m.sparkSession)
+    m = m.withColumn("reason", reason).checkpoint()
     rejects = m.filter(F.col("reason").isNotNull() & (F.col("mutation_id") >= 0)).select(
         "mutation_id", "batch_no", key, "op", "reason")
 
