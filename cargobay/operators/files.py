@@ -271,7 +271,11 @@ def extract_archives(files: DataFrame, max_bytes: int = archives.MAX_ARCHIVE_BYT
     extracted entry in archive order (a repeated name appears twice) with
     ``key``, ``size``, ``rewritten`` and, when asked, ``content``.
     """
-    raw = archives.archive_entries(by_extension(files, ".zip"), max_bytes, with_content)
+    return split_entries(archives.archive_entries(by_extension(files, ".zip"), max_bytes, with_content))
+
+
+def split_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(entries, skipped, rejected) from decoded archive rows (see ``extract_archives``)."""
     rejected = raw.filter(F.col("error").isNotNull()).select(F.col("archive").alias("path"),
                                                              F.col("error").alias("reason"))
     ok = raw.filter(F.col("error").isNull())
@@ -293,10 +297,27 @@ def latest_entry_per_key(entries: DataFrame) -> DataFrame:
     return agg.select("key", "w.*")
 
 
+def archive_metadata(files: DataFrame, max_bytes: int = archives.MAX_ARCHIVE_BYTES) -> DataFrame:
+    """Decoded archive rows without entry bytes, computed once.
+
+    Several reports read these rows (entries, skipped names, rejects,
+    summaries); a reliable checkpoint in the shared folder keeps them from
+    decoding every archive again for each report.
+    """
+    from cargobay.session import shared_root
+
+    shared_root(files.sparkSession)
+    return archives.archive_entries(by_extension(files, ".zip"), max_bytes, with_content=False).checkpoint()
+
+
 def archive_summary(files: DataFrame) -> DataFrame:
     """Per archive that opens: extracted keys in entry order, their count, and skipped names."""
-    entries, skipped, _ = extract_archives(files, with_content=False)
-    raw = archives.archive_entries(by_extension(files, ".zip"), with_content=False)
+    return summary_from_metadata(archive_metadata(files))
+
+
+def summary_from_metadata(raw: DataFrame) -> DataFrame:
+    """Archive summaries from decoded archive rows (``archive_metadata``)."""
+    entries, skipped, _ = split_entries(raw)
     opened = raw.filter(F.col("error").isNull()).select("archive").distinct()
     ext = entries.groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("entry_no", "key"))).alias("e"))
     skp = skipped.groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("entry_no", "entry_name"))).alias("s"))
@@ -390,9 +411,13 @@ def people_from_workbooks(files: DataFrame, pattern: str = "*.xlsx") -> tuple[Da
     """Kept people of each workbook's first sheet, and the rejected workbooks.
 
     Formula cells give their formula text. Row 1 is the header; ``row_no`` 1
-    is the first data row. Returns ``(people, rejected)``.
+    is the first data row. Returns ``(people, rejected)``. Both come from
+    one decode, kept through a reliable checkpoint in the shared folder.
     """
-    rows = xlsx.workbook_rows(by_glob(files, pattern), 0)
+    from cargobay.session import shared_root
+
+    shared_root(files.sparkSession)
+    rows = xlsx.workbook_rows(by_glob(files, pattern), 0).checkpoint()
     good = rows.filter(F.col("error").isNull() & (F.col("row_no") > 0))
     records = good.select("path", (F.col("row_no") - 1).alias("row_no"), F.col("shown").alias("fields"))
     people = people_rows(records)

@@ -122,7 +122,9 @@ def people_csv_etl(spark: SparkSession, root: str, out: str | None = None, patte
 def archive_extraction(spark: SparkSession, root: str, dest: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Expand landed ZIP archives, write entries under their keys, log each archive."""
     files = _files(spark, root)
-    entries, skipped, rejected = ops.extract_archives(files)
+    metadata = ops.archive_metadata(files)
+    _, skipped, rejected = ops.split_entries(metadata)
+    entries, _, _ = ops.extract_archives(files)
     kept = ops.latest_entry_per_key(entries)
     dest = dest or run_folder(spark, "extracted")
     copies = ops.copy_objects(
@@ -132,7 +134,7 @@ def archive_extraction(spark: SparkSession, root: str, dest: str | None = None,
     # Copy once; the stored outcomes are what later steps read.
     write_new(spark, copies.write.format("parquet"), f"{dest}/_outcomes")
     outcome = spark.read.parquet(f"{dest}/_outcomes")
-    summary = ops.archive_summary(files)
+    summary = ops.summary_from_metadata(metadata)
     log = summary.select(
         F.lit("extract_zip").alias("operation"),
         F.to_json(F.struct(F.col("archive").alias("zip_key"), F.col("extracted").alias("extracted_files"),
@@ -219,7 +221,7 @@ def ingestion_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     files = _files(spark, root)
     _, wb_rejected = ops.people_from_workbooks(files)
     _, csv_skipped, csv_rejected = ops.load_rows(ops.by_glob(files, "import_*.csv"), AS_OF)
-    _, zip_skipped, zip_rejected = ops.extract_archives(files, with_content=False)
+    _, zip_skipped, zip_rejected = ops.split_entries(ops.archive_metadata(files))
 
     def part(df: DataFrame, job: str, row_no=None, entry=None) -> DataFrame:
         return df.select(
