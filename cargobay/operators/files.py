@@ -101,7 +101,7 @@ def strict_rows(files: DataFrame) -> DataFrame:
     and reason 'invalid_header'. Empty fields stay ''. Accepted plus rejected
     records equal the input records.
     """
-    records = delimited.csv_records(files, ",")
+    records = delimited.csv_records(files, ",", reuse=True)
     checks = _header_checks(records)
     body = records.filter(F.col("record_no") > 0).join(checks.select("path", "names", "header_error"), "path")
     ok = F.size("fields") == F.size("names")
@@ -129,7 +129,7 @@ def load_rows(files: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]
     Returns ``(rows, skipped, rejected)``; ``rows`` has ``id, path, row_no,
     cells, created_at``.
     """
-    records = delimited.csv_records(files, ",")
+    records = delimited.csv_records(files, ",", reuse=True)
     checks = _header_checks(records)
     lowered = F.transform("names", lambda h: F.lower(h))
     reserved = F.exists(lowered, lambda h: h.isin(RESERVED_COLUMNS))
@@ -257,7 +257,7 @@ def people_rows(records: DataFrame, header_col: str = "fields", with_rejects: bo
 
 def people_from_csv(files: DataFrame, sep: str = ";") -> DataFrame:
     """Kept people of ';' CSV files, with path and record number."""
-    records = delimited.csv_records(files, sep).filter(F.col("error").isNull())
+    records = delimited.csv_records(files, sep, reuse=True).filter(F.col("error").isNull())
     return people_rows(records.withColumnRenamed("record_no", "row_no"))
 
 
