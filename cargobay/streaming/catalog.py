@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargobay.functions import strip_quotes
 from cargobay.operators import catalog, events
 from cargobay.session import run_folder, use_utc
 from cargobay.sources.tables import table_exists
@@ -129,31 +130,32 @@ def blob_catalog_stream(spark: SparkSession, root: str, folder: str | None = Non
 
 
 def refresh_inventory_stream(spark: SparkSession, stream: DataFrame, folder: str, available_now: bool = True
-                             ) -> VersionedTable:
+                             ) -> ChangeLog:
     """Apply arriving bucket scans to the inventory kept under ``folder/inventory``.
 
-    Each micro-batch holds one or more daily scans. They are applied in date
-    order (the row of the latest scan wins per object, which is what applying
-    them one by one leaves), merged with the previous inventory version, and
-    written as a new version. Files processed and total size per scan go to
-    ``summary/batch_id=<id>``. Re-applying a scan leaves the inventory as it was.
+    Per object the row of the latest scan wins inside the streaming state,
+    which is what applying the scans one by one in date order leaves;
+    objects missing from later scans keep their row. Each micro-batch
+    appends the objects it updated to the change log, so re-applying a scan
+    leaves the inventory as it was. Files processed and total size per scan
+    go to ``summary/batch_id=<id>``.
     """
-    table = VersionedTable(f"{folder}/inventory")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def summary(batch: DataFrame, batch_id: int) -> None:
         write_batch_output(catalog.scan_summary(batch), f"{folder}/summary", batch_id)
-        listed = catalog.inventory_from_scans(batch)
-        previous = table.latest(batch.sparkSession, before=batch_id)
-        rows = listed if previous is None else previous.unionByName(listed)
-        table.write(events.latest_per_key(rows, catalog.INVENTORY_KEY, ["scan_date"]), batch_id)
 
-    run_stream(stream, f"{folder}/_checkpoint", handle, available_now)
-    return table
+    run_stream(stream, f"{folder}/_checkpoint_summary", summary, available_now)
+    rows = stream.select("bucket", F.col("key").alias("file_key"), "scan_date", "size", "last_modified",
+                         strip_quotes("etag").alias("etag"))
+    log = ChangeLog(f"{folder}/inventory", catalog.INVENTORY_KEY,
+                    ["bucket", "file_key", "scan_date", "size", "last_modified", "etag"])
+    _winners_stream(rows, catalog.INVENTORY_KEY, ["scan_date"], log, f"{folder}/_checkpoint", available_now)
+    return log
 
 
 def daily_inventory_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The inventory after every daily scan, written version by version, with per-scan totals."""
     use_utc(spark)
     folder = folder or run_folder(spark, "inventory")
-    table = refresh_inventory_stream(spark, table_stream(spark, root, "object_listing"), folder)
-    return table.latest(spark).select("bucket", "file_key", "scan_date", "size", "last_modified", "etag")
+    log = refresh_inventory_stream(spark, table_stream(spark, root, "object_listing"), folder)
+    return log.current(spark)

@@ -161,3 +161,23 @@ def test_watch_folder_reads_raw_files(spark):
     q.awaitTermination()
     got = {r.path.rsplit("/", 1)[-1]: r.length for r in spark.read.parquet(f"{work}/out").collect()}
     assert got == {"a.csv": 1, "b.csv": 2}
+
+
+def test_inventory_stream_scan_by_scan_equals_batch(spark):
+    from cargobay.operators import catalog as catalog_ops
+
+    root = data_dir("sf0.01")
+    listing = spark.read.parquet(f"{root}/object_listing.parquet")
+    work = tempfile.mkdtemp(prefix="inventory-")
+    for day in [r[0] for r in listing.select("scan_date").distinct().orderBy("scan_date").collect()][:6]:
+        listing.filter(F.col("scan_date") == day).write.parquet(f"{work}/landing/{day}")
+    log = catalog.refresh_inventory_stream(spark, _stream_of(spark, f"{work}/landing", listing.schema), f"{work}/out")
+    # A scan arriving again changes nothing.
+    first = listing.agg(F.min("scan_date")).first()[0]
+    listing.filter(F.col("scan_date") == first).write.parquet(f"{work}/landing/again")
+    log = catalog.refresh_inventory_stream(spark, _stream_of(spark, f"{work}/landing", listing.schema), f"{work}/out")
+    six = listing.filter(F.col("scan_date") <= F.date_add(F.lit(first), 5))
+    want = catalog_ops.inventory_from_scans(six)
+    assert sorted(map(tuple, log.current(spark).collect())) == sorted(map(tuple, want.collect()))
+    summary = spark.read.parquet(f"{work}/out/summary").drop("batch_id").dropDuplicates()
+    assert summary.count() == 6
