@@ -134,7 +134,10 @@ def test_unzip_and_workbook_streams_equal_their_batch_jobs(spark):
     up = spark.read.parquet(f"{root}/upload_files.parquet")
     work = tempfile.mkdtemp(prefix="filestreams-")
     _split(up, f"{work}/landing", 3)
-    file_streams.unzip_stream(spark, _stream_of(spark, f"{work}/landing", up.schema), f"{work}/store", f"{work}/zip")
+    file_streams.unzip_stream(spark, _stream_of(spark, f"{work}/landing", up.schema), f"{work}/store", f"{work}/zip",
+                              max_depth=3)
+    unrolled = spark.read.parquet(f"{work}/zip/unrolled").drop("batch_id")
+    assert unrolled.count() == ops.unroll_archives(up, 3).count()
     got = spark.read.parquet(f"{work}/zip/summary").drop("batch_id")
     want = ops.archive_summary(up)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
