@@ -313,11 +313,12 @@ def rule_partials(points: DataFrame, rules: DataFrame) -> DataFrame:
     first_k = _floor_div(F.col("t_us") - F.col("period_us"), F.col("slide_us")).cast("long") + 1
     last_k = _floor_div(F.col("t_us"), F.col("slide_us")).cast("long")
     exploded = joined.select(
-        "rule", "dimension", "statistic", "comparison", "threshold", "slide_us", "n", "value",
+        "rule", "dimension", "statistic", "comparison", "threshold", "slide_us", "n", "value", "t_us",
         F.explode(F.sequence(first_k, last_k)).alias("k"),
     )
     return exploded.groupBy(*RULE_KEYS).agg(
-        F.sum("value").alias("s"), F.count(F.lit(1)).alias("c"), F.max("value").alias("m")
+        F.sum("value").alias("s"), F.count(F.lit(1)).alias("c"), F.max("value").alias("m"),
+        F.max("t_us").alias("t_max"),
     )
 
 

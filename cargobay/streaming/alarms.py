@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cargobay.operators import monitoring
 from cargobay.session import run_folder, use_utc
 from cargobay.sources.tables import read_table
-from cargobay.streaming.batches import VersionedTable, run_stream, table_stream, write_batch_output
+from cargobay.streaming.batches import VersionedTable, table_stream, write_batch_output
+from cargobay.streaming.catalog import ChangeLog
 
 
 def _rule_periods(rules: DataFrame) -> DataFrame:
@@ -19,32 +20,32 @@ def evaluate_alarm_stream(spark: SparkSession, points: DataFrame, rules: DataFra
                           lateness_s: int = 3600, available_now: bool = True) -> DataFrame:
     """Run the alarm stream; returns the states over every point seen.
 
-    The window table (per rule, dimension and window: sum, count, maximum)
-    is kept as one complete version per micro-batch: each batch folds its
-    points' partials into the previous version, so a batch costs the size of
-    the window table, never a re-read of old points. A window is closed once
-    the largest event time seen passes its end plus ``lateness_s``; closed
-    windows and their states are kept as a versioned table, and state
-    changes among closed windows not emitted before go to
-    ``alarms/batch_id=<id>``. A point later than the allowed lateness still
-    folds into its window, so that batch corrects the window and the states
-    after it: no point is dropped.
+    The window partials (sum, count, maximum and latest point time per rule,
+    dimension and window) are a streaming aggregation: Spark's state store
+    merges every point into its window, however late it arrives, and each
+    micro-batch appends only the windows it updated to a change log
+    (``windows/batch_id=<id>``). A window is closed once the latest point
+    time seen passes its end plus ``lateness_s``; the closed windows and
+    their states are kept as a versioned table, and state changes among
+    closed windows not emitted before go to ``alarms/batch_id=<id>``. A
+    point later than the allowed lateness still corrects its window and the
+    states after it: no point is dropped. With ``available_now`` false the
+    running query is returned instead.
     """
-    windows_table = VersionedTable(f"{folder}/windows")
+    windows_log = ChangeLog(f"{folder}/windows", monitoring.RULE_KEYS,
+                            [*monitoring.RULE_KEYS, "s", "c", "m", "t_max"])
     closed_table = VersionedTable(f"{folder}/closed")
     periods = _rule_periods(rules)
+    partials = monitoring.rule_partials(points, rules)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        partials = monitoring.rule_partials(batch, rules)
-        previous = windows_table.latest(session, before=batch_id)
-        merged = partials if previous is None else previous.unionByName(partials)
-        windows_table.write(merged.groupBy(*monitoring.RULE_KEYS).agg(
-            F.sum("s").alias("s"), F.sum("c").alias("c"), F.max("m").alias("m")), batch_id)
-        write_batch_output(batch.agg(F.max("ts").alias("max_ts")), f"{folder}/progress", batch_id)
-        seen = session.read.parquet(f"{folder}/progress").filter(F.col("batch_id") <= batch_id)
-        watermark = seen.select(F.max("max_ts")).scalar() - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-        states = monitoring.alarm_states(monitoring.windows_from_partials(windows_table.latest(session)))
+        write_batch_output(batch, windows_log.path, batch_id)
+        windows_log.after_batch(session, batch_id)
+        current = windows_log.current(session)
+        latest = current.select(F.max("t_max")).scalar()
+        watermark = F.timestamp_micros(latest) - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
+        states = monitoring.alarm_states(monitoring.windows_from_partials(current))
         end = F.timestamp_micros(F.unix_micros("window_start") + F.col("period_us"))
         closed = states.join(F.broadcast(periods), "rule").filter(end <= watermark).drop("period_us")
         closed_table.write(closed, batch_id)
@@ -55,8 +56,14 @@ def evaluate_alarm_stream(spark: SparkSession, points: DataFrame, rules: DataFra
                                    ["rule", "dimension", "window_start", "old_state", "new_state"], "left_anti")
         write_batch_output(changes, f"{folder}/alarms", batch_id)
 
-    run_stream(points, f"{folder}/_checkpoint", handle, available_now)
-    final = windows_table.latest(spark)
+    query = (partials.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", f"{folder}/_checkpoint"))
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
+    started = query.start()
+    if not available_now:
+        return started
+    started.awaitTermination()
+    final = windows_log.current(spark)
     if final is None:
         return spark.createDataFrame([], "rule string, dimension string, window_start timestamp, value double, "
                                          "state string")
