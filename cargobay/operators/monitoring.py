@@ -248,14 +248,21 @@ def log_alarm(logs: DataFrame, token: str = "[ERROR]", period_s: int = 300, thre
 
 # ------------------------------------------------------------------ metrics
 
+STATISTIC_COLUMNS = {"Sum": "sum", "Average": "average", "Maximum": "maximum", "SampleCount": "samples"}
+
+
 def metric_statistics(points: DataFrame, period_s: int = 300, slide_s: int | None = None, start=None,
-                      end=None) -> DataFrame:
+                      end=None, stats=tuple(STATISTIC_COLUMNS)) -> DataFrame:
     """Sum, average, maximum and sample count per metric, dimension and period.
 
     Periods are epoch-aligned; with ``slide_s`` they start every ``slide_s``
     seconds and a point counts in every period covering it. ``start`` and
-    ``end`` bound the point times (half-open) before grouping.
+    ``end`` bound the point times (half-open) before grouping. ``stats``
+    picks the statistics returned (Sum, Average, Maximum, SampleCount).
     """
+    unknown = [s for s in stats if s not in STATISTIC_COLUMNS]
+    if unknown:
+        raise ValueError(f"unknown statistics {unknown}; expected some of {list(STATISTIC_COLUMNS)}")
     if start is not None:
         points = points.filter(F.col("ts") >= ts_lit(start))
     if end is not None:
@@ -268,12 +275,14 @@ def metric_statistics(points: DataFrame, period_s: int = 300, slide_s: int | Non
         ks = F.sequence(_floor_div(t - p_us, s_us).cast("long") + 1, _floor_div(t, s_us).cast("long"))
         keyed = points.withColumn("_k", F.explode(ks)).withColumn(
             "period_start", F.timestamp_micros(F.col("_k") * s_us)).drop("_k")
-    return keyed.groupBy("namespace", "metric", "dimension", "period_start").agg(
+    out = keyed.groupBy("namespace", "metric", "dimension", "period_start").agg(
         F.sum("value").alias("sum"),
         (F.sum("value") / F.count(F.lit(1))).alias("average"),
         F.max("value").alias("maximum"),
         F.count(F.lit(1)).alias("samples"),
     )
+    return out.select("namespace", "metric", "dimension", "period_start",
+                      *[STATISTIC_COLUMNS[s] for s in STATISTIC_COLUMNS if s in stats])
 
 
 def _floor_div(a: Column, b: Column) -> Column:

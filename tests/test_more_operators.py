@@ -53,6 +53,10 @@ def test_sliding_metric_periods_and_range(spark):
     assert got[T0] == 3.0 and got[T0 + timedelta(seconds=300)] == 6.0 and got[T0 + timedelta(seconds=900)] == 4.0
     ranged = monitoring.metric_statistics(pts, 300, start=T0 + timedelta(seconds=300), end=T0 + timedelta(hours=1))
     assert sorted(r.sum for r in ranged.collect()) == [2.0, 4.0]
+    only = monitoring.metric_statistics(pts, 300, stats=("Maximum", "Sum"))
+    assert only.columns[-2:] == ["sum", "maximum"]
+    with pytest.raises(ValueError):
+        monitoring.metric_statistics(pts, 300, stats=("p99",))
 
 
 def test_expire_rows_by_ttl_and_by_age(spark):
