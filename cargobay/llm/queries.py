@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobay.llm import lines, packing, sharding, simhash
+from cargobay.llm import language, lines, neighbours, packing, quality, sharding, simhash
+from cargobay.llm.store import stored
 from cargobay.sources.tables import read_table
 
 
@@ -34,3 +35,31 @@ def document_shards(spark: SparkSession, root: str, limit: int = 32 << 20) -> Da
     """The shard of every document, at most 32 MiB of text in each."""
     docs = read_table(spark, root, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
     return sharding.assign_shards(docs, ["doc_id"], "n_bytes", limit)
+
+
+def _remainder(parts: int) -> Column:
+    """Remainder of the CRC-32 of the document id's digits, which deals documents to folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; one fold of five is never learned from."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(_remainder(5) != 0))
+    found = language.predict(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; one fold of five is never learned from."""
+    statistics = stored(quality.text_statistics(read_table(spark, root, "documents")), "statistics")
+    model = quality.train(statistics, read_table(spark, root, "labels").where(_remainder(5) != 0))
+    scored = quality.score(statistics, model)
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth id."""
+    rows = read_table(spark, root, "embeddings")
+    return neighbours.nearest(rows, rows.where(F.col("vec_id") % 50 == 0))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cargobay.llm.components import components
 from cargobay.llm.store import stored
-from cargobay.llm.words import text_slices, texts_as_bytes
+from cargobay.llm.words import segment_sums, text_slices, texts_as_bytes
 from cargobay.session import ship_package
 
 SHINGLE_SEED = 42
@@ -66,10 +66,9 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             n = np.array(counts)
             out = np.zeros(len(n), np.uint64)
             if hashes:
-                bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8)).reshape(-1, 64)
+                packed = np.array(hashes, ">u8").view(np.uint8).reshape(-1, 8)
                 full = n > 0
-                begins = (np.cumsum(n) - n)[full]
-                sums = np.add.reduceat(bits, begins, axis=0, dtype=np.int64)
+                sums = segment_sums((np.cumsum(n) - n)[full], len(packed), lambda a, b: np.unpackbits(packed[a:b], axis=1))
                 out[full] = np.packbits(sums * 2 > n[full, None], axis=1).view(">u8").ravel()
             yield pa.record_batch([part.column("doc_id"), part.column("text_hash"), pa.array(out.view(np.int64))],
                                   ["doc_id", "text_hash", "fingerprint"])

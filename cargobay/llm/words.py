@@ -7,7 +7,7 @@ small whatever the size of a batch; a single long text is one slice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,3 +71,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def segment_sums(begins: np.ndarray, total: int, rows: Callable[[int, int], np.ndarray], block: int = 1 << 19) -> np.ndarray:
+    """Sums of ``rows(0, total)`` from each begin to the next, computed a block at a time.
+
+    ``begins`` starts at 0 and increases; ``rows(a, b)`` gives rows a to b - 1.
+    """
+    out: np.ndarray | None = None
+    for a in range(0, total, block):
+        part = rows(a, min(total, a + block))
+        if out is None:
+            out = np.zeros((len(begins), part.shape[1]))
+        low = np.searchsorted(begins, a, "right") - 1
+        high = np.searchsorted(begins, a + len(part), "left")
+        out[low:high] += np.add.reduceat(part, np.maximum(begins[low:high] - a, 0), axis=0, dtype=np.float64)
+    return out
