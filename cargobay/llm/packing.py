@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(tokenizer_json)
         for part in text_slices(batches):
-            words, starts = split_words(texts_as_bytes(part))
+            words, starts = split_words([tokens.folded(x) for x in texts_as_bytes(part)])
             ids, counts = tokens.encode(words)
             ends = np.concatenate([[0], np.cumsum(counts)])[starts].tolist()
             rows, cut = [], []

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
 
 
 class WordTokens(dict):
@@ -23,14 +25,40 @@ class WordTokens(dict):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.lowers = "Lowercase" in str(json.loads(tokenizer_json).get("normalizer"))
+        self.letters: dict[str, str] = {}
+        self.marks: dict[str, list[int]] = {"": []}
+        samples = ["able,", "über", "garçon.", "niño"]
+        self.whole_words = [self._model_ids(x) for x in samples] == [self._encoder_ids(x) for x in samples]
         self._reset()
 
+    def _encoder_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _model_ids(self, text: str) -> list[int]:
+        """Ids of one word, straight from the merge model where nothing else would change or cut it.
+
+        That holds for lower-case letters with at most one full stop or comma
+        behind them, if the tokenizer keeps runs of letters whole.
+        """
+        core, mark = (text[:-1], text[-1]) if text[-1] in ".," else (text, "")
+        if not (core.isalpha() and core == core.lower() and unicodedata.is_normalized("NFC", core)):
+            return self._encoder_ids(text)
+        if mark not in self.marks:
+            self.marks[mark] = self._encoder_ids(mark)
+        if not core.isascii():
+            for letter in set(core).difference(self.letters):
+                self.letters[letter] = "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+            core = "".join([self.letters[x] for x in core])
+        return [x.id for x in self.model.tokenize(core)] + self.marks[mark]
+
     def _reset(self) -> None:
         self.clear()
         self.new: list[bytes] = []
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.first = np.zeros(CACHED_WORDS, np.int64)
-        self.count = np.zeros(CACHED_WORDS, np.int64)
+        self.first = np.zeros(1 << 17, np.int64)
+        self.count = np.zeros(1 << 17, np.int64)
         self.known = self.used = 0
 
     def __missing__(self, word: bytes) -> int:
@@ -41,7 +69,8 @@ class WordTokens(dict):
     def _encode_new(self) -> None:
         if not self.new:
             return
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in self.new], add_special_tokens=False)]
+        ids_of = self._model_ids if self.whole_words else self._encoder_ids
+        found = [ids_of(word.decode()) for word in self.new]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))
         known = self.known + len(found)
@@ -54,9 +83,18 @@ class WordTokens(dict):
         self.first[self.known:known] = self.used + np.cumsum(counts) - counts
         self.known, self.used, self.new = known, self.used + len(flat), []
 
+    def folded(self, text: bytes) -> bytes:
+        """The text in lower case (A-Z) if that leaves its ids as they are, so that fewer words differ.
+
+        Special tokens are spelled exactly, and a few letters join a combining
+        mark (U+0300 to U+036F, first bytes CC and CD) in one case only.
+        """
+        plain = self.lowers and not (b"<|" in text or b"\xcc" in text or b"\xcd" in text)
+        return text.lower() if plain else text
+
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and how many each word has."""
-        if self.known > CACHED_WORDS // 2 and self.known + len(words) > 2 * CACHED_WORDS:
+        if self.known > CACHED_WORDS:
             self._reset()
         slots = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         self._encode_new()
