@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobay.llm import language, lines, neighbours, packing, quality, sharding, simhash
+from cargobay.llm import contamination, language, lines, neighbours, packing, quality, sharding, simhash
 from cargobay.llm.store import stored
 from cargobay.sources.tables import read_table
 
@@ -63,3 +63,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth id."""
     rows = read_table(spark, root, "embeddings")
     return neighbours.nearest(rows, rows.where(F.col("vec_id") % 50 == 0))
+
+
+def leaked_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark passage found in a document, exact or edited."""
+    return contamination.benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
