@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobay.llm import contamination, language, lines, neighbours, packing, quality, sharding, simhash
+from cargobay.llm import contamination, language, lines, neighbours, packing, quality, sharding, simhash, substrings
 from cargobay.llm.store import stored
 from cargobay.sources.tables import read_table
 
@@ -68,3 +68,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark passage found in a document, exact or edited."""
     return contamination.benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def substring_deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts and a digest of every document without the 50-word sequences of earlier documents."""
+    kept = substrings.dedup_substrings(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -60,12 +60,6 @@ def split_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     return words, starts
 
 
-def positions(starts: np.ndarray) -> np.ndarray:
-    """For each word its place within its own text."""
-    counts = np.diff(starts)
-    return np.arange(starts[-1]) - np.repeat(starts[:-1], counts)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (the finalizer of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
