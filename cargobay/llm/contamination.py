@@ -160,6 +160,8 @@ class PassageFinder:
         """Where windows of n words begin that hold at least ``least`` of the marked places."""
         if least <= 0:
             return np.arange(total - n + 1)
+        if len(marks) < least:
+            return marks[:0]
         first, last = marks[:len(marks) - least + 1], marks[least - 1:]
         near = last - first < n
         first, last = first[near], last[near]
