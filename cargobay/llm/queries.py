@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobay.llm import contamination, language, lines, neighbours, packing, quality, sharding, simhash, substrings
+from cargobay.llm import contamination, hmm, language, lines, neighbours, packing, quality, sharding, simhash, substrings
 from cargobay.llm.store import stored
 from cargobay.sources.tables import read_table
 
@@ -74,3 +74,8 @@ def substring_deduplicated_documents(spark: SparkSession, root: str) -> DataFram
     """Word counts and a digest of every document without the 50-word sequences of earlier documents."""
     kept = substrings.dedup_substrings(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document; one fold of seven is never learned from."""
+    return hmm.score_texts(read_table(spark, root, "documents"), _remainder(7) == 2)
