@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cargobay.llm.words import text_slices, texts_as_bytes
 from cargobay.session import ship_package
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 BLOCK_ITEMS = 5_000
 
 

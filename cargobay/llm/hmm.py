@@ -94,6 +94,22 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.mapInArrow(run, "word long, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The words above the lowest count at which there are at most ``limit`` of them.
+
+    A histogram of the counts' logarithms, with a bounded number of bars, gives that count.
+    """
+    bar = F.floor(F.log2("n") * 64)
+    held = 0
+    lowest = None
+    for r in sorted(counts.groupBy(bar.alias("bar")).count().collect(), key=lambda r: -r["bar"]):
+        held += r["count"]
+        if held > limit:
+            break
+        lowest = r["bar"]
+    return counts.where(bar >= lowest if lowest is not None else F.lit(False))
+
+
 @dataclass
 class Vocabulary:
     """Sorted hashes of the most frequent words with their counts and symbols, and totals of all words."""
@@ -110,7 +126,7 @@ class Vocabulary:
     def of(cls, counts: DataFrame, own_symbols: int, known_words: int) -> Vocabulary:
         """``counts`` is a stored result of ``word_counts``."""
         tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        top = counts.orderBy(F.desc("n"), "word").limit(known_words).toPandas()
+        top = _most_frequent(counts, known_words).toPandas().sort_values(["n", "word"], ascending=[False, True])
         # Words seen once stand for unseen ones, so they have no symbol of their own.
         own = int((top["n"].iloc[:own_symbols] > 1).sum())
         totals = np.ones(ENDINGS)

@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 690_000
 
 
 class WordTokens(dict):
