@@ -5,6 +5,7 @@ from cargobay.functions.columns import (
     epoch_period_start,
     glob_to_regex,
     is_identifier,
+    json_value,
     lenient_int,
     ts_lit,
     strip_quotes,
@@ -16,6 +17,7 @@ __all__ = [
     "epoch_period_start",
     "glob_to_regex",
     "is_identifier",
+    "json_value",
     "lenient_int",
     "ts_lit",
     "strip_quotes",

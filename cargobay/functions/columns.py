@@ -17,9 +17,9 @@ IDENTIFIER_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]{0,63}\z"
 # optional spaces, sign, digits, an optional '.' fraction, optional spaces.
 LENIENT_INT_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 
-# Surrounding whitespace as Python's str.strip() removes it (Spark's trim only
-# removes spaces).
-SPACE_EDGES = r"^\s+|\s+$"
+# Surrounding whitespace as Python's str.strip() removes it, no-break spaces
+# included (Spark's trim only removes spaces).
+SPACE_EDGES = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +38,23 @@ def strip_quotes(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove all surrounding whitespace, tabs and newlines included."""
-    return F.regexp_replace(_col(c), r"(?s)^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), SPACE_EDGES, "")
+
+
+def json_value(text: Column | str, value_type: str) -> Column:
+    """The one JSON value that the whole text holds, as ``value_type``; NULL for anything else.
+
+    Spark's own parser also takes single-quoted text and ignores what follows
+    the first value. Inside an array both become errors or further elements.
+    Of equal keys in a map the last one counts.
+    """
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{value_type}>", {"allowSingleQuotes": "false"})
+    value = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    if not value_type.startswith("map<"):
+        return value
+    entries = F.map_entries(value)
+    last = F.filter(entries, lambda x, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda y: y["key"] == x["key"]))
+    return F.map_from_entries(last)
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargobay.functions import json_value
 from cargobay.operators.events import latest_per_key
 from cargobay.operators.ordered import hour_chunk, last_before
 from cargobay.session import shared_root
@@ -186,7 +187,7 @@ def apply_mutations(mutations: DataFrame, key: str = "userId", table: DataFrame
         stored = stored.withColumn("batch_no", F.coalesce(first, F.lit(0)) - 1)
         mutations = mutations.select("mutation_id", "batch_no", "action", key, "attributes").unionByName(stored)
     action = F.upper(F.col("action"))
-    attrs = F.from_json(F.col("attributes"), "map<string,string>")
+    attrs = json_value("attributes", "map<string,string>")
     m = mutations.select(
         "mutation_id", "batch_no", key, "attributes", action.alias("op"), attrs.isNotNull().alias("is_object"),
     )
@@ -231,7 +232,7 @@ def apply_mutations(mutations: DataFrame, key: str = "userId", table: DataFrame
     # JSON type in the output object.
     pairs = since_open.select(
         key, "batch_no", "mutation_id",
-        F.explode(F.from_json("attributes", "map<string,variant>")).alias("name", "value"),
+        F.explode(json_value("attributes", "map<string,variant>")).alias("name", "value"),
     )
     final = pairs.groupBy(key, "name").agg(F.max_by("value", F.struct(*order)).alias("value"))
     objects = final.groupBy(key).agg(

@@ -22,8 +22,6 @@ REPORT_DURATION = r"(?<!Billed )Duration: ([0-9]+(?:\.[0-9]+)?) ms"
 REPORT_MAX_MEMORY = r"Max Memory Used: ([0-9]+) MB"
 
 ALARM, OK, INSUFFICIENT = "ALARM", "OK", "INSUFFICIENT_DATA"
-# Rules tables larger than this are joined without a broadcast.
-MAX_BROADCAST_RULES = 100_000
 
 
 # ---------------------------------------------------------------- access log
@@ -299,12 +297,9 @@ def rule_partials(points: DataFrame, rules: DataFrame) -> DataFrame:
     and span ``period_s``; ``k`` numbers them (start = k * slide) and a point
     belongs to every window covering it. The three partials merge across
     batches, which is what lets a stream fold late points into old windows.
-    The rules table is broadcast only when it is small; the join key is the
-    metric, and a NULL rule dimension matches every dimension.
+    The join key is the metric; a NULL rule dimension matches every dimension.
     """
-    n_rules = rules.count()
-    side = F.broadcast(rules) if n_rules <= MAX_BROADCAST_RULES else rules
-    r = side.select(
+    r = rules.select(
         "rule",
         F.col("metric").alias("r_metric"),
         F.col("dimension").alias("r_dimension"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargobay.operators import catalog
 from cargobay.session import use_utc
@@ -52,8 +53,7 @@ def search_files(spark: SparkSession, root: str, name: str = " Report", limit: i
 def list_prefix(spark: SparkSession, root: str, bucket: str = LANDING_BUCKET, path: str = "uploads%2Fdati",
                 limit: int = 100, plus_as_space: bool = True) -> DataFrame:
     """Objects under a folder of one bucket in the newest scan."""
-    listing = _listing(spark, root)
-    objects = catalog.latest_scan(listing.filter(listing.bucket == bucket))
+    objects = catalog.latest_scan(_listing(spark, root)).filter(F.col("bucket") == bucket)
     return catalog.list_prefix(objects, path=path, limit=limit, plus_as_space=plus_as_space)
 
 

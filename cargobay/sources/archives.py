@@ -12,6 +12,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from functools import partial
 
 import pyarrow as pa
@@ -22,8 +23,6 @@ from cargobay.sources.arrow import map_rows
 
 # Archives above this compressed size are rejected without being opened.
 MAX_ARCHIVE_BYTES = 100 * 1024 * 1024
-# Expanded size allowed per archive; bounds what one task holds.
-MAX_EXPANDED_BYTES = 1024 * 1024 * 1024
 
 ENTRY_SCHEMA = pa.schema([
     ("archive", pa.string()),
@@ -52,8 +51,7 @@ def safe_name(name: str) -> str:
     return norm.replace("..", "").lstrip("/")
 
 
-def expand_archive(row: dict, max_bytes: int = MAX_ARCHIVE_BYTES, max_expanded: int = MAX_EXPANDED_BYTES,
-                   with_content: bool = True):
+def expand_archive(row: dict, max_bytes: int = MAX_ARCHIVE_BYTES, with_content: bool = True):
     """Entries of one archive row (``path``, ``length``, ``content``).
 
     A rejected archive gives a single row with ``error`` set and no entries.
@@ -66,7 +64,6 @@ def expand_archive(row: dict, max_bytes: int = MAX_ARCHIVE_BYTES, max_expanded:
         yield {**base, "entry_no": None, "error": f"archive larger than {max_bytes} bytes"}
         return
     out = []
-    expanded = 0
     try:
         with zipfile.ZipFile(io.BytesIO(row["content"] or b"")) as zf:
             for no, info in enumerate(zf.infolist()):
@@ -78,13 +75,10 @@ def expand_archive(row: dict, max_bytes: int = MAX_ARCHIVE_BYTES, max_expanded:
                     out.append({**base, "entry_no": no, "entry_name": name, "safe_name": None, "size": None})
                     continue
                 data = zf.read(info)
-                expanded += len(data)
-                if expanded > max_expanded:
-                    raise ValueError(f"expanded size over {max_expanded} bytes")
                 out.append({**base, "entry_no": no, "entry_name": name, "safe_name": safe, "size": len(data),
                             "content": data if with_content else None})
     except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, EOFError, OSError, RuntimeError,
-            NotImplementedError) as exc:
+            NotImplementedError, zlib.error) as exc:
         yield {**base, "entry_no": None, "error": f"cannot open archive: {exc}"}
         return
     yield from out

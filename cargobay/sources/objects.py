@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import mimetypes
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -28,7 +29,6 @@ ENTRY_SCHEMA = pa.schema([
 ])
 ENTRY_DDL = ("dir string, path string, is_dir boolean, size bigint, last_modified timestamp, etag string, "
              "content_type string")
-MAX_DEPTH = 64
 
 
 def _list_dir(row: dict, with_etag: bool):
@@ -49,8 +49,7 @@ def _list_batches(batches, with_etag: bool):
     yield from map_rows(batches, partial(_list_dir, with_etag=with_etag), ENTRY_SCHEMA)
 
 
-def scan_objects(spark: SparkSession, root: str, with_etag: bool = False, max_depth: int = MAX_DEPTH,
-                 work: str | None = None) -> DataFrame:
+def scan_objects(spark: SparkSession, root: str, with_etag: bool = False, work: str | None = None) -> DataFrame:
     """Every object under ``root``: key (relative to root), size, last modified, etag, content type.
 
     ``storage_class`` and ``blob_type`` take their defaults, as a plain
@@ -64,7 +63,7 @@ def scan_objects(spark: SparkSession, root: str, with_etag: bool = False, max_de
     work = work or run_folder(spark, "scan")
     level = spark.createDataFrame([(base,)], "dir string")
     found = []
-    for depth in range(max_depth):
+    for depth in count():
         # Each level is written to the shared folder, so the next level (and
         # a retry after a lost executor) starts from stored rows.
         listing = level.mapInArrow(partial(_list_batches, with_etag=with_etag), ENTRY_DDL)

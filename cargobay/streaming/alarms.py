@@ -47,13 +47,16 @@ def evaluate_alarm_stream(spark: SparkSession, points: DataFrame, rules: DataFra
         watermark = F.timestamp_micros(latest) - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
         states = monitoring.alarm_states(monitoring.windows_from_partials(current))
         end = F.timestamp_micros(F.unix_micros("window_start") + F.col("period_us"))
-        closed = states.join(F.broadcast(periods), "rule").filter(end <= watermark).drop("period_us")
+        closed = states.join(periods, "rule").filter(end <= watermark).drop("period_us")
         closed_table.write(closed, batch_id)
         changes = monitoring.alarm_transitions(closed_table.latest(session))
         before = closed_table.latest(session, before=batch_id)
         if before is not None:
-            changes = changes.join(monitoring.alarm_transitions(before),
-                                   ["rule", "dimension", "window_start", "old_state", "new_state"], "left_anti")
+            # A first change has no old state, so keys are compared null-safely.
+            known = monitoring.alarm_transitions(before)
+            same = [changes[c].eqNullSafe(known[c])
+                    for c in ("rule", "dimension", "window_start", "old_state", "new_state")]
+            changes = changes.join(known, same, "left_anti")
         write_batch_output(changes, f"{folder}/alarms", batch_id)
 
     query = (partials.writeStream.outputMode("update").foreachBatch(handle)

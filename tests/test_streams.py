@@ -54,7 +54,10 @@ def test_alarm_stream_with_late_files_equals_batch(spark):
     want = monitoring_jobs.alarm_evaluation(spark, root)
     key = ["rule", "dimension", "window_start", "state"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
-    assert spark.read.parquet(f"{work}/out/alarms").count() > 0
+    changes = spark.read.parquet(f"{work}/out/alarms").drop("batch_id")
+    assert changes.count() > 0
+    # A change is emitted once, first ones (without an old state) included.
+    assert changes.count() == changes.distinct().count()
     closed = spark.read.parquet(f"{work}/out/closed")
     assert closed.count() > 0
 
