@@ -40,6 +40,30 @@ def test_damaged_archive_and_workbook_are_rejected():
     assert len(sheets) == 1 and sheets[0]["error"]
 
 
+def test_shared_formulas_and_dates_from_1904():
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}"><workbookPr date1904="1"/><sheets>'
+                           '<sheet name="S" sheetId="1" r:id="r1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                                      '<Relationship Id="r1" Target="worksheets/s.xml"/></Relationships>',
+        "xl/styles.xml": f'<styleSheet {main}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>',
+        "xl/worksheets/s.xml": f'<worksheet {main}><sheetData>'
+                               '<row r="1"><c r="A1" s="1"><v>1</v></c>'
+                               '<c r="B1"><f t="shared" ref="B1:C2" si="0">A1+$A$1&amp;"A1"</f><v>2</v></c></row>'
+                               '<row r="2"><c r="C2"><f t="shared" si="0"/><v>3</v></c></row></sheetData></worksheet>',
+    }
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as zf:
+        for name, text in parts.items():
+            zf.writestr(name, text)
+    first, second = decode_workbook({"path": "a.xlsx", "content": out.getvalue()})
+    assert first["cached"][0] == "1904-01-02 00:00:00"
+    assert first["shown"][1] == '=A1+$A$1&"A1"'
+    assert second["formulas"] == [{"cell": "C2", "formula": 'B2+$A$1&"A1"', "cached": "3"}]
+
+
 def test_only_whole_strict_json_counts(spark):
     texts = ['{"a":1}', "{'a':1}", '{"a":1} junk', '{"a":1},{"b":2}', "", None, "null", "[1]", '{"a":1,"a":2}']
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
