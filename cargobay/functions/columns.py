@@ -17,6 +17,9 @@ IDENTIFIER_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]{0,63}\z"
 # optional spaces, sign, digits, an optional '.' fraction, optional spaces.
 LENIENT_INT_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 
+# Key of the element that follows a JSON value while it is checked.
+END_MARK = "_end_of_text"
+
 # Surrounding whitespace as Python's str.strip() removes it, no-break spaces
 # included (Spark's trim only removes spaces).
 SPACE_EDGES = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
@@ -41,15 +44,23 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), SPACE_EDGES, "")
 
 
-def json_value(text: Column | str, value_type: str) -> Column:
+def json_value(text: Column | str, value_type: str, allow_nan: bool = True) -> Column:
     """The one JSON value that the whole text holds, as ``value_type``; NULL for anything else.
 
     Spark's own parser also takes single-quoted text and ignores what follows
-    the first value. Inside an array both become errors or further elements.
-    Of equal keys in a map the last one counts.
+    the first value. As the first element of an array that ends in a known
+    mark, such text becomes an error, or moves the mark. Of equal keys in a
+    map the last one counts. NaN and Infinity, which many writers emit, are
+    numbers unless ``allow_nan`` is false.
     """
-    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{value_type}>", {"allowSingleQuotes": "false"})
-    value = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit(f',{{"{END_MARK}":0}}]')), f"array<{value_type}>", strict)
+    last = F.get(values, F.lit(1))
+    if value_type.startswith("map<"):
+        marked = F.map_contains_key(last, END_MARK)
+    else:
+        marked = F.try_variant_get(last, f"$.{END_MARK}", "int").isNotNull()
+    value = F.when((F.size(values) == 2) & marked, F.get(values, F.lit(0)))
     if not value_type.startswith("map<"):
         return value
     entries = F.map_entries(value)

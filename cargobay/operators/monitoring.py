@@ -20,6 +20,8 @@ REPORT_PREFIX = "REPORT RequestId: "
 REPORT_REQUEST_ID = r"^REPORT RequestId: ([^\t ]+)"
 REPORT_DURATION = r"(?<!Billed )Duration: ([0-9]+(?:\.[0-9]+)?) ms"
 REPORT_MAX_MEMORY = r"Max Memory Used: ([0-9]+) MB"
+REPORT_BILLED = r"Billed Duration: ([0-9]+(?:\.[0-9]+)?) ms"
+REPORT_MEMORY = r"Memory Size: ([0-9]+) MB"
 
 ALARM, OK, INSUFFICIENT = "ALARM", "OK", "INSUFFICIENT_DATA"
 
@@ -211,6 +213,8 @@ def report_lines(logs: DataFrame) -> DataFrame:
             "timestamp",
             F.regexp_extract("message", REPORT_DURATION, 1).try_cast("double").alias("duration_ms"),
             F.regexp_extract("message", REPORT_MAX_MEMORY, 1).try_cast("bigint").alias("memory_mb"),
+            F.regexp_extract("message", REPORT_BILLED, 1).try_cast("double").alias("billed_ms"),
+            F.regexp_extract("message", REPORT_MEMORY, 1).try_cast("bigint").alias("memory_size_mb"),
         ).alias("r"),
     )
     first = reports.groupBy("log_group", "rid").agg(F.min("r").alias("r"))
@@ -442,3 +446,71 @@ def error_rate_by_function(logs: DataFrame, token: str = "[ERROR]") -> DataFrame
     per_hour = joined.groupBy("log_group", epoch_period_start("timestamp", 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("invocations"), F.count_if(F.coalesce("failed", F.lit(False))).alias("failed"))
     return per_hour.withColumn("error_rate", F.col("failed") / F.col("invocations"))
+
+
+def failed_invocations(logs: DataFrame, token: str = "[ERROR]") -> DataFrame:
+    """Every invocation with an error line: its time span, error count and whole trace in time order.
+
+    Only the lines of failed invocations are gathered. Repeated lines count
+    once, and messages of the same instant are in binary order. Lines without
+    a request id belong to no invocation (see ``unnamed_errors``).
+    """
+    lines = logs.filter(F.col("request_id").isNotNull()).select("log_group", "request_id", "timestamp", "message")
+    failed = lines.filter(F.col("message").contains(token)).select("log_group", "request_id").distinct()
+    gathered = lines.join(failed, ["log_group", "request_id"], "left_semi").groupBy("log_group", "request_id").agg(
+        F.sort_array(F.collect_set(F.struct("timestamp", "message"))).alias("lines"))
+    return gathered.select(
+        "log_group", "request_id",
+        F.array_min("lines.timestamp").alias("started_at"),
+        F.array_max("lines.timestamp").alias("ended_at"),
+        F.size(F.filter("lines.message", lambda m: m.contains(token))).cast("bigint").alias("errors"),
+        F.col("lines.message").alias("trace"),
+    )
+
+
+def unnamed_errors(logs: DataFrame, token: str = "[ERROR]") -> DataFrame:
+    """Distinct error lines that name no invocation."""
+    return logs.filter(F.col("request_id").isNull() & F.col("message").contains(token)).distinct()
+
+
+# Unit prices in dollars; a GB is 10^9 bytes.
+PRICES = {
+    "gateway_requests": 3.50 / 1_000_000,
+    "function_requests": 0.20 / 1_000_000,
+    "function_compute": 0.0000166667,
+    "log_ingest": 0.50,
+    "storage": 0.023,
+}
+
+
+def daily_costs(access_log: DataFrame, app_log: DataFrame, listing: DataFrame, prices: dict[str, float] = PRICES
+                ) -> DataFrame:
+    """Quantity and cost per UTC day, cost item and resource, before any free allowance.
+
+    Gateway requests count once per id, function invocations once on the day
+    of their first REPORT line, and an object once per daily scan. Storage has
+    a monthly price, so one day costs its share of that month.
+    """
+    requests = distinct_requests(access_log, ["resourcePath", "ts"]).groupBy(
+        F.to_date("ts").alias("day"), F.col("resourcePath").alias("resource")).agg(
+        F.count(F.lit(1)).cast("double").alias("gateway_requests"))
+    gb_seconds = F.col("billed_ms") / 1000 * F.col("memory_size_mb") / 1000
+    runs = report_lines(app_log).groupBy(F.to_date("timestamp").alias("day"), F.col("log_group").alias("resource")).agg(
+        F.count(F.lit(1)).cast("double").alias("function_requests"),
+        F.coalesce(F.sum(gb_seconds), F.lit(0.0)).alias("function_compute"))
+    ingested = app_log.groupBy(F.to_date("timestamp").alias("day"), F.col("log_group").alias("resource")).agg(
+        (F.sum(F.octet_length("message").cast("bigint")) / 1e9).alias("log_ingest"))
+    objects = listing.groupBy("scan_date", "bucket", "key").agg(F.max("size").alias("size"))
+    stored = objects.groupBy(F.col("scan_date").alias("day"), F.col("bucket").alias("resource")).agg(
+        (F.sum("size") / 1e9).alias("storage"))
+
+    def item(rows: DataFrame, name: str) -> DataFrame:
+        price = F.lit(prices[name])
+        if name == "storage":
+            price = price / F.day(F.last_day("day"))
+        return rows.select("day", F.lit(name).alias("item"), "resource", F.col(name).alias("quantity"),
+                           (F.col(name) * price).alias("cost"))
+
+    return (item(requests, "gateway_requests").unionByName(item(runs, "function_requests"))
+            .unionByName(item(runs, "function_compute")).unionByName(item(ingested, "log_ingest"))
+            .unionByName(item(stored, "storage")))

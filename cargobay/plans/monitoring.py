@@ -263,3 +263,48 @@ SELECT r.log_group, date_trunc('hour', r.timestamp) AS hour, count(*) AS invocat
        count(f.rid) AS failed, count(f.rid) / count(*) AS error_rate
 FROM r LEFT JOIN f ON r.log_group = f.log_group AND r.rid = f.rid GROUP BY ALL
 """
+
+
+def failed_invocation_traces(spark: SparkSession, root: str, token: str = "[ERROR]", folder: str | None = None
+                             ) -> DataFrame:
+    """Failed function invocations with their whole traces; error lines without an invocation go to ``unnamed``."""
+    logs = _read(spark, root, "app_log")
+    folder = folder or run_folder(spark, "failed_invocations")
+    write_new(spark, monitoring.unnamed_errors(logs, token).write.format("parquet"), f"{folder}/unnamed")
+    return monitoring.failed_invocations(logs, token)
+
+
+def daily_cost_report(spark: SparkSession, root: str) -> DataFrame:
+    """Running cost of the gateway, functions, logs and storage per day and resource."""
+    return monitoring.daily_costs(_read(spark, root, "access_log"), _read(spark, root, "app_log"),
+                                  _read(spark, root, "object_listing"))
+
+
+FAILED_TRACES_SQL = """
+WITH l AS (SELECT DISTINCT log_group, request_id, "timestamp", message FROM app_log WHERE request_id IS NOT NULL)
+SELECT log_group, request_id, min("timestamp") AS started_at, max("timestamp") AS ended_at,
+       count(*) FILTER (WHERE contains(message, '[ERROR]')) AS errors,
+       list(message ORDER BY "timestamp", message) AS trace
+FROM l GROUP BY log_group, request_id HAVING count(*) FILTER (WHERE contains(message, '[ERROR]')) > 0
+"""
+
+DAILY_COSTS_SQL = r"""
+WITH req AS (SELECT DISTINCT requestId, ts, resourcePath FROM access_log),
+rep AS (
+  SELECT log_group, min("timestamp") AS t,
+         min(CAST(regexp_extract(message, 'Billed Duration: ([0-9.]+) ms', 1) AS DOUBLE)) / 1000
+           * min(CAST(regexp_extract(message, 'Memory Size: ([0-9]+) MB', 1) AS DOUBLE)) / 1000 AS gb_s
+  FROM app_log WHERE starts_with(message, 'REPORT RequestId: ')
+  GROUP BY log_group, regexp_extract(message, '^REPORT RequestId: ([^\t ]+)', 1)),
+obj AS (SELECT DISTINCT scan_date, bucket, key, size FROM object_listing),
+q AS (
+  SELECT CAST(ts AS DATE) AS day, 'gateway_requests' AS item, resourcePath AS resource,
+         CAST(count(*) AS DOUBLE) AS quantity, 3.50 / 1e6 AS price FROM req GROUP BY 1, 3
+  UNION ALL SELECT CAST(t AS DATE), 'function_requests', log_group, count(*), 0.20 / 1e6 FROM rep GROUP BY 1, 3
+  UNION ALL SELECT CAST(t AS DATE), 'function_compute', log_group, sum(gb_s), 0.0000166667 FROM rep GROUP BY 1, 3
+  UNION ALL SELECT CAST("timestamp" AS DATE), 'log_ingest', log_group, sum(strlen(message)) / 1e9, 0.50
+            FROM app_log GROUP BY 1, 3
+  UNION ALL SELECT scan_date, 'storage', bucket, sum(size) / 1e9, 0.023 / day(last_day(scan_date))
+            FROM obj GROUP BY scan_date, bucket)
+SELECT day, item, resource, quantity, quantity * price AS cost FROM q
+"""

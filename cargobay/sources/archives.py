@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import io
 import posixpath
-import re
 import zipfile
 import zlib
 from functools import partial
@@ -37,12 +36,15 @@ ENTRY_SCHEMA = pa.schema([
 ENTRY_DDL = ("archive string, folder string, entry_no bigint, entry_name string, safe_name string, size bigint, "
              "content binary, error string")
 
-_ZIP_SUFFIX = re.compile(r"\.zip", re.IGNORECASE)
+# Why an archive is rejected: each reason starts with one of these texts.
+TOO_LARGE, UNREADABLE = "archive larger than", "cannot open archive"
+READ_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, EOFError, OSError, RuntimeError,
+               NotImplementedError, zlib.error)
 
 
 def archive_folder(key: str) -> str:
-    """Extraction folder of an archive: its base name with every '.zip' removed (any case)."""
-    return _ZIP_SUFFIX.sub("", posixpath.basename(key))
+    """Extraction folder of an archive: its base name with every lower-case '.zip' removed."""
+    return posixpath.basename(key).replace(".zip", "")
 
 
 def safe_name(name: str) -> str:
@@ -51,37 +53,72 @@ def safe_name(name: str) -> str:
     return norm.replace("..", "").lstrip("/")
 
 
+def _entry_size(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> int:
+    """Bytes of one entry, read in chunks; a damaged entry raises."""
+    with zf.open(info) as src:
+        return sum(len(chunk) for chunk in iter(lambda: src.read(1 << 20), b""))
+
+
 def expand_archive(row: dict, max_bytes: int = MAX_ARCHIVE_BYTES, with_content: bool = True):
     """Entries of one archive row (``path``, ``length``, ``content``).
 
-    A rejected archive gives a single row with ``error`` set and no entries.
-    Skipped entries have ``safe_name`` NULL.
+    A rejected archive gives a single row with ``error`` set and no entries;
+    one that opens but holds no entries gives a single row without an entry.
+    Skipped entries have ``safe_name`` NULL. The whole archive is checked
+    before its first entry is given out, one entry in memory at a time.
     """
     path = row["path"]
-    folder = archive_folder(path)
-    base = {"archive": path, "folder": folder}
+    base = {"archive": path, "folder": archive_folder(path)}
     if (row.get("length") or 0) > max_bytes:
-        yield {**base, "entry_no": None, "error": f"archive larger than {max_bytes} bytes"}
+        yield {**base, "entry_no": None, "error": f"{TOO_LARGE} {max_bytes} bytes"}
         return
-    out = []
     try:
         with zipfile.ZipFile(io.BytesIO(row["content"] or b"")) as zf:
-            for no, info in enumerate(zf.infolist()):
-                name = info.filename
-                if name.endswith("/"):
-                    continue
-                safe = safe_name(name)
-                if not safe:
-                    out.append({**base, "entry_no": no, "entry_name": name, "safe_name": None, "size": None})
-                    continue
-                data = zf.read(info)
-                out.append({**base, "entry_no": no, "entry_name": name, "safe_name": safe, "size": len(data),
-                            "content": data if with_content else None})
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, EOFError, OSError, RuntimeError,
-            NotImplementedError, zlib.error) as exc:
-        yield {**base, "entry_no": None, "error": f"cannot open archive: {exc}"}
+            infos = [(no, info) for no, info in enumerate(zf.infolist()) if not info.filename.endswith("/")]
+            found = []
+            for no, info in infos:
+                safe = safe_name(info.filename) or None
+                found.append({**base, "entry_no": no, "entry_name": info.filename, "safe_name": safe,
+                              "size": _entry_size(zf, info) if safe else None})
+            for entry, (_, info) in zip(found, infos):
+                if with_content and entry["safe_name"]:
+                    entry = {**entry, "content": zf.read(info)}
+                yield entry
+    except READ_ERRORS as exc:
+        yield {**base, "entry_no": None, "error": f"{UNREADABLE}: {exc}"}
+        return
+    if not found:
+        yield {**base, "entry_no": None}
+
+
+def walk_archive(path: str, content: bytes, max_depth: int = 1, max_bytes: int = MAX_ARCHIVE_BYTES, depth: int = 1):
+    """Entries of an archive and of the archives inside it, each with the open archive and its entry.
+
+    Yields ``(depth, entry, open archive, zip entry)``; the last two are None
+    for rejected and skipped entries. An archive's own entries come first, then
+    those of its inner archives. Of entries with one name only the last is
+    opened as an archive.
+    """
+    entries = list(expand_archive({"path": path, "length": len(content), "content": content}, max_bytes, False))
+    if entries[0].get("error"):
+        yield depth, entries[0], None, None
         return
-    yield from out
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        infos = zf.infolist()
+        inner = {}
+        for entry in entries:
+            info = infos[entry["entry_no"]] if entry.get("safe_name") else None
+            yield depth, entry, zf if info else None, info
+            if info and entry["safe_name"].lower().endswith(".zip"):
+                inner[extracted_key(entry)] = info
+        if depth < max_depth:
+            for key, info in inner.items():
+                yield from walk_archive(key, zf.read(info), max_depth, max_bytes, depth + 1)
+
+
+def extracted_key(entry: dict) -> str:
+    """Where an entry is stored."""
+    return f"extracted/{entry['folder']}/{entry['safe_name']}"
 
 
 def _expand_batches(batches, max_bytes: int, with_content: bool):

@@ -12,16 +12,20 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 
 BATCH_ROWS = 512
+BATCH_BYTES = 64 * 1024 * 1024
 
 
-def rows_to_batches(rows: Iterable[dict], schema: pa.Schema, batch_rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
-    """Group dict rows into record batches of at most ``batch_rows`` rows."""
+def rows_to_batches(rows: Iterable[dict], schema: pa.Schema, batch_rows: int = BATCH_ROWS,
+                    batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Group dict rows into record batches that end at ``batch_rows`` rows or ``batch_bytes`` of file content."""
     buf: list[dict] = []
+    held = 0
     for row in rows:
         buf.append(row)
-        if len(buf) >= batch_rows:
+        held += sum(len(v) for v in row.values() if isinstance(v, bytes))
+        if len(buf) >= batch_rows or held >= batch_bytes:
             yield pa.RecordBatch.from_pylist(buf, schema=schema)
-            buf = []
+            buf, held = [], 0
     if buf:
         yield pa.RecordBatch.from_pylist(buf, schema=schema)
 

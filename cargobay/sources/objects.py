@@ -3,7 +3,8 @@
 The tree is listed one level per Spark job: each task lists the folders of
 its input rows with ``pyarrow.fs``, files become object rows and subfolders
 the next level's input (spread over tasks by folder). Unlike the ``binaryFile`` source, every object is
-listed, including empty files and names starting with '_' or '.'.
+listed, including empty files and names starting with '_' or '.'; only writes
+in progress are left out.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cargobay.session import ship_package
 from cargobay.sources.arrow import map_rows
-from cargobay.sources.storage import resolve_path
+from cargobay.sources.storage import UNFINISHED, resolve_path
 from cargobay.sources.tables import write_new
 
 ENTRY_SCHEMA = pa.schema([
@@ -35,11 +36,16 @@ def _list_dir(row: dict, with_etag: bool):
     filesystem, inner = resolve_path(row["dir"])
     prefix = row["dir"][: len(row["dir"]) - len(inner)] if row["dir"].endswith(inner) else ""
     for info in filesystem.get_file_info(pafs.FileSelector(inner, recursive=False)):
+        if UNFINISHED.fullmatch(info.base_name):
+            continue
         is_dir = info.type == pafs.FileType.Directory
         etag = None
         if with_etag and not is_dir:
             with filesystem.open_input_stream(info.path) as src:
-                etag = hashlib.md5(src.read()).hexdigest()
+                digest = hashlib.md5()
+                for chunk in iter(lambda: src.read(1 << 20), b""):
+                    digest.update(chunk)
+                etag = digest.hexdigest()
         yield {"dir": row["dir"], "path": prefix + info.path, "is_dir": is_dir,
                "size": None if is_dir else info.size, "last_modified": info.mtime, "etag": etag,
                "content_type": None if is_dir else mimetypes.guess_type(info.path)[0]}

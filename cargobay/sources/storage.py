@@ -8,7 +8,9 @@ local or any filesystem URI that ``pyarrow.fs`` resolves.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from collections.abc import Iterable
 
 from pyarrow import fs as pafs
 
@@ -21,15 +23,20 @@ def resolve_path(path: str):
     return pafs.LocalFileSystem(), path.replace("file://", "", 1).replace("file:", "", 1)
 
 
-def write_bytes(path: str, data: bytes) -> None:
-    """Write ``data`` to ``path`` through a temporary name and a rename."""
+# Names of writes in progress; a lost executor can leave one behind.
+UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.cargobay-tmp")
+
+
+def write_bytes(path: str, data: bytes | Iterable[bytes]) -> None:
+    """Write ``data`` (whole or in chunks) to ``path`` through a temporary name and a rename."""
     filesystem, inner = resolve_path(path)
     parent = os.path.dirname(inner)
     if parent:
         filesystem.create_dir(parent, recursive=True)
-    tmp = f"{parent}/.{os.path.basename(inner)}.{uuid.uuid4().hex}.tmp" if parent else f".{uuid.uuid4().hex}.tmp"
+    tmp = os.path.join(parent, f".{uuid.uuid4().hex}.cargobay-tmp")
     with filesystem.open_output_stream(tmp) as out:
-        out.write(data)
+        for chunk in [data] if isinstance(data, bytes) else data:
+            out.write(chunk)
     filesystem.move(tmp, inner)
 
 

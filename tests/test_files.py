@@ -32,7 +32,7 @@ def test_safe_names_follow_the_normalise_then_strip_rule():
     assert archives.safe_name("..") == ""
     assert archives.safe_name("a/./b") == "a/b"
     assert archives.safe_name("x/../y") == "y"
-    assert archives.archive_folder("up/arch.ZIP") == "arch"
+    assert archives.archive_folder("up/arch.ZIP") == "arch.ZIP"
     assert archives.archive_folder("a.zip.zip") == "a"
 
 

@@ -56,6 +56,8 @@ CASES = [
     (monitoring.access_log_ingest, monitoring.REQUEST_TABLE_SQL),
     (inventory.bucket_growth_daily, inventory.BUCKET_GROWTH_SQL),
     (monitoring.function_error_rate_hourly, monitoring.FUNCTION_ERROR_RATE_SQL),
+    (monitoring.failed_invocation_traces, monitoring.FAILED_TRACES_SQL),
+    (monitoring.daily_cost_report, monitoring.DAILY_COSTS_SQL),
 ]
 
 

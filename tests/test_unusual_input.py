@@ -65,10 +65,13 @@ def test_shared_formulas_and_dates_from_1904():
 
 
 def test_only_whole_strict_json_counts(spark):
-    texts = ['{"a":1}', "{'a':1}", '{"a":1} junk', '{"a":1},{"b":2}', "", None, "null", "[1]", '{"a":1,"a":2}']
+    texts = ['{"a":1}', "{'a':1}", '{"a":1} junk', '{"a":1},{"b":2}', "", None, "null", "[1]", '{"a":1,"a":2}',
+             '{"a":1}]', '{"a":1}],[', '{"a":1},{"b":2}]']
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     found = {r.i: r.v for r in frame.select("i", json_value("t", "map<string,string>").alias("v")).collect()}
-    assert found == {0: {"a": "1"}, **dict.fromkeys(range(1, 8)), 8: {"a": "2"}}
+    assert found == {0: {"a": "1"}, **dict.fromkeys(range(1, 8)), 8: {"a": "2"}, **dict.fromkeys(range(9, 12))}
+    kept = {r.i for r in frame.filter(json_value("t", "variant").isNotNull()).select("i").collect()}
+    assert kept == {0, 6, 7}
 
 
 def test_loose_json_in_messages_mutations_and_triangles(spark):
