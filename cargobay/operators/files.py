@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargobay.functions import base_name, glob_to_regex, is_identifier, lenient_int, strip_space, ts_lit
+from cargobay.operators.events import latest_per_key
 from cargobay.sources import archives, delimited, xlsx
 from cargobay.session import ship_package
 from cargobay.sources.arrow import map_rows
@@ -116,6 +117,25 @@ def strict_rows(files: DataFrame) -> DataFrame:
     return rows.unionByName(bad)
 
 
+def running_offsets(rows: DataFrame, order: str, size: str) -> DataFrame:
+    """``offset``: the sum of ``size`` over all rows before this one in ``order``.
+
+    Rows are split by ranges of ``order`` and summed range by range; only one
+    row per range passes through a single task. The checkpoint keeps the
+    ranges the same for every reader.
+    """
+    from cargobay.session import shared_root
+
+    shared_root(rows.sparkSession)
+    ranged = rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.sum(size).alias("_sum"), F.min(order).alias(order)).select(
+        "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    inside = F.sum(size).over(Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    return ranged.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(starts, "_range").withColumn(
+        "offset", F.col("_start") + F.col("_inside")).drop("_range", "_inside", "_start")
+
+
 def load_rows(files: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rows to load into one table, plus skipped records and rejected files.
 
@@ -123,8 +143,8 @@ def load_rows(files: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]
     not an identifier, is ``id`` or ``created_at`` (any case), repeats, or a
     kept value exceeds 255 characters. Records of the wrong width are
     skipped. Ids number the kept records 1, 2, ... in file order, then record
-    order: each file's offset is a running sum over the per-file counts (one
-    row per file), and the within-file number comes from the parser.
+    order: each file's offset is a running sum over the per-file counts, and
+    the within-file number comes from the parser.
 
     Returns ``(rows, skipped, rejected)``; ``rows`` has ``id, path, row_no,
     cells, created_at``.
@@ -148,11 +168,7 @@ def load_rows(files: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]
     ).drop("_long")
     accepted = file_check.filter(F.col("file_error").isNull())
     counts = kept.groupBy("path").agg(F.max("conforming_no").alias("n")).join(accepted.select("path"), "path")
-    # One row per file: an ordered running sum over file counts is small.
-    counts = counts.withColumn(
-        "offset", F.coalesce(F.sum("n").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0))
-    )
+    counts = running_offsets(counts, "path", "n")
     rows = kept.join(counts.select("path", "offset"), "path").select(
         (F.col("offset") + F.col("conforming_no")).alias("id"),
         "path",
@@ -282,7 +298,8 @@ def split_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     entries = ok.filter(F.col("safe_name").isNotNull()).select(
         "archive", "folder", "entry_no", "entry_name",
         F.concat(F.lit("extracted/"), F.col("folder"), F.lit("/"), F.col("safe_name")).alias("key"),
-        "size", (F.col("safe_name") != F.col("entry_name")).alias("rewritten"), "content",
+        "size", (F.col("safe_name") != F.col("entry_name")).alias("rewritten"),
+        *[c for c in raw.columns if c == "content"],
     )
     skipped = ok.filter(F.col("safe_name").isNull() & F.col("entry_no").isNotNull()).select(
         "archive", "entry_no", "entry_name"
@@ -297,8 +314,8 @@ def latest_entry_per_key(entries: DataFrame) -> DataFrame:
     return agg.select("key", "w.*")
 
 
-def archive_metadata(files: DataFrame, max_bytes: int = archives.MAX_ARCHIVE_BYTES) -> DataFrame:
-    """Decoded archive rows without entry bytes, computed once.
+def archive_metadata(files: DataFrame, max_bytes: int = archives.MAX_ARCHIVE_BYTES, max_depth: int = 1) -> DataFrame:
+    """Names and sizes of archive entries, computed once.
 
     Several reports read these rows (entries, skipped names, rejects,
     summaries); a reliable checkpoint in the shared folder keeps them from
@@ -307,27 +324,58 @@ def archive_metadata(files: DataFrame, max_bytes: int = archives.MAX_ARCHIVE_BYT
     from cargobay.session import shared_root
 
     shared_root(files.sparkSession)
-    return archives.archive_entries(by_extension(files, ".zip"), max_bytes, with_content=False).checkpoint()
+    return archives.list_entries(by_extension(files, ".zip"), max_depth, max_bytes).checkpoint()
+
+
+def entry_key() -> Column:
+    """Where an archive entry is stored."""
+    return F.concat(F.lit("extracted/"), F.col("folder"), F.lit("/"), F.col("safe_name"))
+
+
+def newest_objects(metadata: DataFrame) -> DataFrame:
+    """Per key the entry that wins: of the newest landed file, then of the greatest path, the last one."""
+    named = metadata.filter(F.col("safe_name").isNotNull()).select("modificationTime", "path", "seq", entry_key().alias("key"))
+    return latest_per_key(named, ["key"], ["modificationTime", "path", "seq"])
 
 
 def archive_summary(files: DataFrame) -> DataFrame:
     """Per archive that opens: extracted keys in entry order, their count, and skipped names."""
-    return summary_from_metadata(archive_metadata(files))
-
-
-def summary_from_metadata(raw: DataFrame) -> DataFrame:
-    """Archive summaries from decoded archive rows (``archive_metadata``)."""
-    entries, skipped, _ = split_entries(raw)
-    opened = raw.filter(F.col("error").isNull()).select("archive").distinct()
-    ext = entries.groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("entry_no", "key"))).alias("e"))
-    skp = skipped.groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("entry_no", "entry_name"))).alias("s"))
-    out = opened.join(ext, "archive", "left").join(skp, "archive", "left")
-    extracted = F.coalesce(F.transform("e", lambda x: x["key"]), F.array().cast("array<string>"))
-    return out.select(
-        "archive",
-        extracted.alias("extracted"),
-        F.size(extracted).cast("int").alias("extracted_count"),
-        F.coalesce(F.transform("s", lambda x: x["entry_name"]), F.array().cast("array<string>")).alias("skipped"),
+    return summary_from_metadata(archive_metadata(files)).filter(F.col("error").isNull()).select(
+        "archive", "extracted", "extracted_count", "skipped")
+
+
+def summary_from_metadata(metadata: DataFrame) -> DataFrame:
+    """One row per archive, inner and rejected ones included, from ``archive_metadata``."""
+    safe = F.col("safe_name").isNotNull()
+    kept = F.sort_array(F.collect_list(F.when(safe, F.struct("entry_no", entry_key().alias("name")))))
+    skipped = F.sort_array(F.collect_list(
+        F.when(~safe & F.col("entry_no").isNotNull(), F.struct("entry_no", F.col("entry_name").alias("name")))))
+    out = metadata.groupBy("path", "depth", "archive").agg(
+        F.max("error").alias("error"), kept.alias("kept"), skipped.alias("left_out"))
+    return out.select("path", "depth", "archive", F.col("kept.name").alias("extracted"),
+                      F.size("kept").alias("extracted_count"), F.col("left_out.name").alias("skipped"), "error")
+
+
+# What the operation log says about a rejected archive.
+ARCHIVE_TOO_LARGE = "File ZIP troppo grande. Massimo consentito: 100 MB"
+ARCHIVE_INVALID = "Invalid ZIP file"
+
+
+def archive_log(metadata: DataFrame, as_of, operation: str = "extract_zip") -> DataFrame:
+    """One operation-log row per archive: its keys, their count and skipped names, or why it was rejected."""
+    rows = summary_from_metadata(metadata)
+    opened = F.col("error").isNull()
+    reason = F.when(F.col("error").startswith(archives.TOO_LARGE), F.lit(ARCHIVE_TOO_LARGE)).otherwise(F.lit(ARCHIVE_INVALID))
+    return rows.select(
+        F.col("archive").alias("zip_key"),
+        operation_id(operation, as_of, F.col("path"), F.col("depth").cast("string"), F.col("archive")).alias("id"),
+        epoch_decimal(as_of).alias("timestamp"),
+        F.lit(operation).alias("operation"),
+        F.when(opened, "success").otherwise("error").alias("status"),
+        F.when(opened, F.col("extracted")).alias("extracted_files"),
+        F.when(opened, F.col("extracted_count")).alias("count"),
+        F.when(opened, F.col("skipped")).alias("skipped"),
+        F.when(~opened, reason).alias("error"),
     )
 
 
@@ -351,7 +399,9 @@ def unroll_archives(files: DataFrame, max_depth: int = 3, work: str | None = Non
     found = []
     for depth in range(1, max_depth + 1):
         entries, _, _ = extract_archives(level, with_content=depth < max_depth)
-        rows = latest_entry_per_key(entries).select(
+        # Only inner archives need their bytes again.
+        inner = F.when(F.lower("key").endswith(".zip"), F.col("content"))
+        rows = latest_entry_per_key(entries.withColumn("content", inner)).select(
             "key", F.lit(depth).alias("depth"), F.col("archive").alias("parent"), "size", "content")
         write_new(spark, rows.write.format("parquet"), f"{work}/depth={depth}")
         stored = spark.read.parquet(f"{work}/depth={depth}")
@@ -528,9 +578,8 @@ def copy_plan(files: DataFrame, prefix: str = "dest/", flatten: bool = False, ca
     planned = files.select("path", "modificationTime", "length", "content", *carry,
                            F.concat(F.lit(prefix), target).alias("dest_key"))
     if flatten:
-        winner = F.max_by(F.struct("path", "modificationTime", "length", "content", *carry),
-                          F.struct("modificationTime", "path"))
-        planned = planned.groupBy("dest_key").agg(winner.alias("w")).select("w.*", "dest_key")
+        newest = files.groupBy(base_name("path")).agg(F.max(F.struct("modificationTime", "path")).alias("w"))
+        planned = planned.join(newest.select("w.path"), "path", "left_semi")
     return planned
 
 
@@ -554,22 +603,27 @@ def copy_objects(files: DataFrame, dest_root: str, prefix: str = "dest/", flatte
     )
 
 
+def operation_id(operation: str, as_of, *values: Column) -> Column:
+    """Operation, ISO time and eight hex digits that depend only on ``values``, so a rerun gives the same id."""
+    digest = F.substring(F.sha2(F.concat_ws("\u0001", F.lit(operation), *values), 256), 1, 8)
+    return F.concat_ws("-", F.lit(operation), F.date_format(ts_lit(as_of), "yyyy-MM-dd'T'HH:mm:ss"), digest)
+
+
+def epoch_decimal(as_of) -> Column:
+    """Epoch seconds as decimal(20,6)."""
+    return (F.unix_micros(ts_lit(as_of)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)")
+
+
 def audit_records(outcomes: DataFrame, operation: str, as_of, details: dict[str, Column]) -> DataFrame:
     """One operation-log row per outcome.
 
-    ``id`` is the operation, the ISO time and eight hex digits of a hash of
-    the outcome, so a rerun gives the same ids; ``timestamp`` is epoch
-    seconds as decimal(20,6); ``details`` is a JSON object.
+    ``details`` is a JSON object.
     """
-    when = ts_lit(as_of)
-    iso = F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss")
-    digest = F.substring(F.sha2(F.concat_ws("\u0001", F.lit(operation), *details.values()), 256), 1, 8)
-    epoch = (F.unix_micros(when).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)")
     return outcomes.select(
-        F.concat_ws("_", F.lit(operation), iso, digest).alias("id"),
-        epoch.alias("timestamp"),
+        operation_id(operation, as_of, *details.values()).alias("id"),
+        epoch_decimal(as_of).alias("timestamp"),
         F.lit(operation).alias("operation"),
         F.to_json(F.struct(*[c.alias(k) for k, c in details.items()])).alias("details"),
         F.when(F.col("status") == "copy_completed", "success").otherwise("error").alias("status"),
-        F.to_date(when).alias("date"),
+        F.to_date(ts_lit(as_of)).alias("date"),
     )

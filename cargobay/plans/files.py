@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargobay.operators import files as ops
+from cargobay.operators.events import latest_per_key
 from cargobay.session import run_folder, ship_package, use_utc
-from cargobay.sources import delimited
+from cargobay.sources import archives, delimited
+from cargobay.sources.objects import scan_objects
 from cargobay.sources.tables import read_table, table_exists, write_new
 
 AS_OF = "2026-03-31 00:00:00"
@@ -123,33 +125,24 @@ def archive_extraction(spark: SparkSession, root: str, dest: str | None = None,
     """Expand landed ZIP archives, write entries under their keys, log each archive."""
     files = _files(spark, root)
     metadata = ops.archive_metadata(files)
-    _, skipped, rejected = ops.split_entries(metadata)
-    entries, _, _ = ops.extract_archives(files)
-    kept = ops.latest_entry_per_key(entries)
+    _, skipped, _ = ops.split_entries(metadata)
     dest = dest or run_folder(spark, "extracted")
-    copies = ops.copy_objects(
-        kept.select(F.col("key").alias("path"), F.lit(None).cast("timestamp").alias("modificationTime"),
-                    F.col("size").alias("length"), "content", "archive", "entry_name", "rewritten"),
-        dest, prefix="", carry=("archive", "entry_name", "rewritten"))
+    named = metadata.filter(F.col("safe_name").isNotNull()).select("path", "seq", ops.entry_key().alias("key"))
+    kept = latest_per_key(named, ["key"], ["path", "seq"])
     # Copy once; the stored outcomes are what later steps read.
-    write_new(spark, copies.write.format("parquet"), f"{dest}/_outcomes")
-    outcome = spark.read.parquet(f"{dest}/_outcomes")
-    summary = ops.summary_from_metadata(metadata)
-    log = summary.select(
-        F.lit("extract_zip").alias("operation"),
-        F.to_json(F.struct(F.col("archive").alias("zip_key"), F.col("extracted").alias("extracted_files"),
-                           F.col("extracted_count").alias("count"), F.col("skipped"))).alias("details"),
-        F.lit("success").alias("status"),
-    ).unionByName(rejected.select(
-        F.lit("extract_zip").alias("operation"),
-        F.to_json(F.struct(F.col("path").alias("zip_key"), F.col("reason").alias("error"))).alias("details"),
-        F.lit("error").alias("status"),
-    ))
-    log.write.mode("append").parquet(f"{dest}/_operation_log")
+    write_new(spark, archives.store_entries(files, kept, dest).write.format("parquet"), f"{dest}/_outcomes")
+    ops.archive_log(metadata, as_of).write.mode("append").parquet(f"{dest}/_operation_log")
     write_new(spark, skipped.write.format("parquet"), f"{dest}/_skipped")
-    written = outcome.filter(F.col("status") == "copy_completed")
-    return written.select("archive", "entry_name", F.col("path").alias("key"), F.col("length").alias("size"),
-                          "rewritten")
+    written = spark.read.parquet(f"{dest}/_outcomes").filter(F.col("status") == "copy_completed")
+    return written.select("archive", "entry_name", "key", "size", "rewritten")
+
+
+def archive_extraction_log(spark: SparkSession, root: str, table: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """The operation log of archive extraction, appended to ``table``: one row per landed archive."""
+    table = table or f"{run_folder(spark, 'archive_log')}/operation_log"
+    rows = ops.archive_log(ops.archive_metadata(_files(spark, root)), as_of)
+    rows.write.mode("append").parquet(table)
+    return rows
 
 
 def archive_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +174,8 @@ def _write_people_csv(dest: str):
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         from cargobay.sources.storage import write_bytes
 
-        pdf = pdf.sort_values("row_no")
         path = pdf["path"].iloc[0]
+        pdf = pdf[pdf["row_no"] > 0].sort_values("row_no")
         key = ops.csv_key_for(path)
         rows = [list(ops.PEOPLE_COLUMNS)] + pdf[ops.PEOPLE_COLUMNS].values.tolist()
         write_bytes(f"{dest.rstrip('/')}/{key}", delimited.csv_text(rows, ";").encode("utf-8"))
@@ -191,17 +184,25 @@ def _write_people_csv(dest: str):
     return write
 
 
-def workbook_people_etl(spark: SparkSession, root: str, dest: str | None = None, pattern: str = "*.xlsx"
-                        ) -> DataFrame:
-    """Valid people from each matching workbook, written as one ';' CSV per workbook.
+def write_people_csvs(books: DataFrame, people: DataFrame, rejected: DataFrame, dest: str) -> DataFrame:
+    """One ';' CSV with a header per workbook that was not rejected, even without a kept row.
 
     Writing groups kept rows by workbook; a group is one workbook's rows,
     which are bounded by the workbook size that one task already decoded.
     """
-    people, rejected = ops.people_from_workbooks(_files(spark, root), pattern)
+    ship_package(books.sparkSession)
+    headers = books.select("path").join(rejected, "path", "left_anti").select("path", F.lit(0).cast("bigint").alias("row_no"))
+    return people.unionByName(headers, allowMissingColumns=True).groupBy("path").applyInPandas(
+        _write_people_csv(dest), "path string, csv_key string, rows long")
+
+
+def workbook_people_etl(spark: SparkSession, root: str, dest: str | None = None, pattern: str = "*.xlsx"
+                        ) -> DataFrame:
+    """Valid people from each matching workbook, written as one ';' CSV per workbook."""
+    files = _files(spark, root)
+    people, rejected = ops.people_from_workbooks(files, pattern)
     dest = dest or run_folder(spark, "people_workbooks")
-    ship_package(spark)
-    written = people.groupBy("path").applyInPandas(_write_people_csv(dest), "path string, csv_key string, rows long")
+    written = write_people_csvs(ops.by_glob(files, pattern), people, rejected, dest)
     write_new(spark, written.write.format("parquet"), f"{dest}/_written")
     write_new(spark, rejected.write.format("parquet"), f"{dest}/_rejected")
     return people
@@ -269,6 +270,29 @@ def audit_log_records(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     return copy_audit(outcomes, as_of).drop("date")
 
 
+def check_replica(spark: SparkSession, files: DataFrame, replica: str) -> DataFrame:
+    """Each path of the source or the replica folder: identical, different, missing or extra, by its bytes."""
+    source = files.select("path", F.octet_length("content").cast("bigint").alias("source_size"), F.md5("content").alias("source_md5"))
+    copies = scan_objects(spark, replica, with_etag=True).select(
+        F.col("key").alias("path"), F.col("size").alias("replica_size"), F.col("etag").alias("replica_md5"))
+    status = (F.when(F.col("replica_md5").isNull(), "missing").when(F.col("source_md5").isNull(), "extra")
+              .when(F.col("source_md5") == F.col("replica_md5"), "identical").otherwise("different"))
+    return source.join(copies, "path", "full").select("path", "source_size", "replica_size", status.alias("status"))
+
+
+def repair_replica(spark: SparkSession, files: DataFrame, replica: str, folder: str | None = None) -> DataFrame:
+    """Copy missing and different files to the replica again; returns what the check found before that.
+
+    Extra files stay. The check is stored in ``folder`` before the first copy.
+    """
+    folder = folder or run_folder(spark, "replica_check")
+    write_new(spark, check_replica(spark, files, replica).write.format("parquet"), f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    broken = files.join(found.filter(F.col("status").isin("missing", "different")).select("path"), "path", "left_semi")
+    write_new(spark, ops.copy_objects(broken, replica, prefix="").write.format("parquet"), f"{folder}/copied")
+    return found
+
+
 PROCESS_FLAGS_SQL = r"""
 SELECT path, regexp_extract(path, '[^/]*$') AS file_name,
        regexp_matches(regexp_extract(path, '[^/]*$'), '^.*\.xlsx$') AS flag_processo

@@ -16,6 +16,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cargobay.session import ship_package
 from cargobay.sources.arrow import map_rows
@@ -136,3 +137,87 @@ def archive_entries(files: DataFrame, max_bytes: int = MAX_ARCHIVE_BYTES, with_c
     return files.select("path", "length", "content").mapInArrow(
         partial(_expand_batches, max_bytes=max_bytes, with_content=with_content), ENTRY_DDL
     )
+
+
+LISTING_SCHEMA = pa.schema([
+    ("path", pa.string()), ("modificationTime", pa.timestamp("us", tz="UTC")), ("seq", pa.int64()), ("depth", pa.int32()),
+    ("archive", pa.string()), ("folder", pa.string()), ("entry_no", pa.int64()), ("entry_name", pa.string()),
+    ("safe_name", pa.string()), ("size", pa.int64()), ("error", pa.string()),
+])
+LISTING_DDL = ("path string, modificationTime timestamp, seq bigint, depth int, archive string, folder string, "
+               "entry_no bigint, entry_name string, safe_name string, size bigint, error string")
+
+
+def _list_one(row: dict, max_depth: int, max_bytes: int):
+    walk = walk_archive(row["path"], row["content"] or b"", max_depth, max_bytes)
+    for seq, (depth, entry, _, _) in enumerate(walk):
+        yield {"path": row["path"], "modificationTime": row["modificationTime"], "seq": seq, "depth": depth, **entry}
+
+
+def _list_batches(batches, max_depth: int, max_bytes: int):
+    yield from map_rows(batches, partial(_list_one, max_depth=max_depth, max_bytes=max_bytes), LISTING_SCHEMA)
+
+
+def list_entries(files: DataFrame, max_depth: int = 1, max_bytes: int = MAX_ARCHIVE_BYTES) -> DataFrame:
+    """Names and sizes of the entries of each archive, and of archives inside it down to ``max_depth``.
+
+    ``seq`` numbers the entries of one landed file in the order in which they
+    are extracted.
+    """
+    ship_package(files.sparkSession)
+    return files.select("path", "modificationTime", "content").mapInArrow(
+        partial(_list_batches, max_depth=max_depth, max_bytes=max_bytes), LISTING_DDL)
+
+
+STORED_SCHEMA = pa.schema([
+    ("path", pa.string()), ("archive", pa.string()), ("depth", pa.int32()), ("entry_name", pa.string()),
+    ("key", pa.string()), ("size", pa.int64()), ("rewritten", pa.bool_()), ("status", pa.string()), ("error", pa.string()),
+])
+STORED_DDL = ("path string, archive string, depth int, entry_name string, key string, size bigint, rewritten boolean, "
+              "status string, error string")
+# Position of a landed file itself among the objects that it yields.
+WHOLE_FILE = -1
+
+
+def _store_one(row: dict, dest: str, max_depth: int, max_bytes: int):
+    from cargobay.sources.storage import write_bytes
+
+    def store(found: dict, data) -> dict:
+        try:
+            write_bytes(f"{dest.rstrip('/')}/{found['key']}", data)
+            return {"path": row["path"], **found, "status": "copy_completed"}
+        except OSError as exc:
+            return {"path": row["path"], **found, "status": "copy_failed", "error": str(exc)}
+
+    content = row["content"] or b""
+    wanted = set(row["wanted"])
+    if WHOLE_FILE in wanted:
+        wanted.remove(WHOLE_FILE)
+        yield store({"key": row["path"], "depth": 0, "size": len(content), "rewritten": False}, content)
+    if not wanted:
+        return
+    for seq, (depth, entry, zf, info) in enumerate(walk_archive(row["path"], content, max_depth, max_bytes)):
+        if seq in wanted:
+            with zf.open(info) as src:
+                yield store({
+                    "archive": entry["archive"], "depth": depth, "entry_name": entry["entry_name"],
+                    "key": extracted_key(entry), "size": entry["size"],
+                    "rewritten": entry["safe_name"] != entry["entry_name"],
+                }, iter(lambda: src.read(1 << 20), b""))
+
+
+def _store_batches(batches, dest: str, max_depth: int, max_bytes: int):
+    yield from map_rows(batches, partial(_store_one, dest=dest, max_depth=max_depth, max_bytes=max_bytes), STORED_SCHEMA)
+
+
+def store_entries(files: DataFrame, chosen: DataFrame, dest: str, max_depth: int = 1, max_bytes: int = MAX_ARCHIVE_BYTES
+                  ) -> DataFrame:
+    """Write chosen entries (``path``, ``seq`` of ``list_entries``) below ``dest``; one outcome row for each.
+
+    The task that opens an archive writes its entries, so no table ever holds
+    their bytes. ``seq`` WHOLE_FILE stands for the landed file itself.
+    """
+    ship_package(files.sparkSession)
+    wanted = chosen.groupBy("path").agg(F.collect_set("seq").alias("wanted"))
+    return files.select("path", "content").join(wanted, "path").mapInArrow(
+        partial(_store_batches, dest=dest, max_depth=max_depth, max_bytes=max_bytes), STORED_DDL)

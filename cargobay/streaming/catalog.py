@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargobay.functions import strip_quotes
 from cargobay.operators import catalog, events
 from cargobay.session import run_folder, use_utc
-from cargobay.sources.tables import table_exists
+from cargobay.sources.tables import table_exists, write_once
 from cargobay.streaming.batches import VersionedTable, run_stream, table_stream, write_batch_output
 
 AS_OF = "2026-03-31 00:00:00"
@@ -51,6 +51,15 @@ class ChangeLog:
     def current(self, spark: SparkSession) -> DataFrame | None:
         return self._latest(spark)
 
+    def newer(self, rows: DataFrame, order: list[str], batch_id: int) -> DataFrame:
+        """``rows`` that come after, in ``order``, what earlier batches stored under their key."""
+        stored = self._latest(rows.sparkSession, upto=batch_id - 1)
+        if stored is None:
+            return rows
+        old = stored.select(*self.keys, F.struct(*order).alias("_stored"))
+        return rows.join(old, self.keys, "left").filter(
+            F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))).drop("_stored")
+
     def after_batch(self, spark: SparkSession, batch_id: int) -> None:
         """Write a compacted base after every ``compact_every`` batches."""
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
@@ -137,12 +146,19 @@ def refresh_inventory_stream(spark: SparkSession, stream: DataFrame, folder: str
     which is what applying the scans one by one in date order leaves;
     objects missing from later scans keep their row. Each micro-batch
     appends the objects it updated to the change log, so re-applying a scan
-    leaves the inventory as it was. Files processed and total size per scan
-    go to ``summary/batch_id=<id>``.
+    leaves the inventory as it was. ``summary/batch_id=<id>`` holds files
+    processed and total size of each scan that the batch added to, over all
+    files of the scan that have arrived (see ``scan_totals``).
     """
 
     def summary(batch: DataFrame, batch_id: int) -> None:
-        write_batch_output(catalog.scan_summary(batch), f"{folder}/summary", batch_id)
+        listed = batch.select("scan_date", "bucket", "key", "size").distinct()
+        write_once(batch.sparkSession, listed.write.format("parquet").partitionBy("scan_date"),
+                   f"{folder}/scans/batch_id={batch_id}")
+        scans = batch.sparkSession.read.schema("bucket string, key string, size bigint, batch_id bigint, scan_date date").parquet(
+            f"{folder}/scans").filter(F.col("batch_id") <= batch_id)
+        touched = scans.join(batch.select("scan_date").distinct(), "scan_date", "left_semi")
+        write_batch_output(catalog.scan_summary(touched), f"{folder}/summary", batch_id)
 
     run_stream(stream, f"{folder}/_checkpoint_summary", summary, available_now)
     rows = stream.select("bucket", F.col("key").alias("file_key"), "scan_date", "size", "last_modified",
@@ -153,6 +169,12 @@ def refresh_inventory_stream(spark: SparkSession, stream: DataFrame, folder: str
     return log
 
 
+def scan_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Files processed and total size of every scan that an inventory stream has applied."""
+    rows = spark.read.parquet(f"{folder}/summary")
+    return events.latest_per_key(rows, ["scan_date"], ["batch_id"]).select("scan_date", "files_processed", "total_size")
+
+
 def daily_inventory_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The inventory after every daily scan, written version by version, with per-scan totals."""
     use_utc(spark)

@@ -219,7 +219,7 @@ def _archive_model(rows):
                 entries = [(i.filename, zf.read(i)) for i in zf.infolist()]
         except Exception:
             continue
-        folder = re.sub(r"(?i)\.zip", "", name)
+        folder = name.replace(".zip", "")
         extracted, skipped = [], []
         for stored, data in entries:
             if stored.endswith("/"):

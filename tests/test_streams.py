@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cargobay.operators import events
 from cargobay.plans import events as event_jobs
 from cargobay.plans import monitoring as monitoring_jobs
+from cargobay.sources.objects import scan_objects
 from cargobay.streaming import alarms, catalog, messages
 from frames import data_dir
 
@@ -139,11 +140,14 @@ def test_unzip_and_workbook_streams_equal_their_batch_jobs(spark):
     _split(up, f"{work}/landing", 3)
     file_streams.unzip_stream(spark, _stream_of(spark, f"{work}/landing", up.schema), f"{work}/store", f"{work}/zip",
                               max_depth=3)
-    unrolled = spark.read.parquet(f"{work}/zip/unrolled").drop("batch_id")
-    assert unrolled.count() == ops.unroll_archives(up, 3).count()
-    got = spark.read.parquet(f"{work}/zip/summary").drop("batch_id")
-    want = ops.archive_summary(up)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    unrolled = {(r.key, r.size) for r in ops.unroll_archives(up, 3).collect()}
+    assert {(r.key, r.size) for r in spark.read.parquet(f"{work}/zip/stored").collect()} == unrolled
+    stored = scan_objects(spark, f"{work}/store")
+    assert {(r.key, r.size) for r in stored.collect()} == unrolled
+    landed = {r.path for r in up.select("path").collect()}
+    log = [r for r in spark.read.parquet(f"{work}/zip/operation_log").collect() if r.zip_key in landed]
+    got = [(r.zip_key, r.extracted_files, r["count"], r.skipped) for r in log if r.status == "success"]
+    assert sorted(got) == sorted(map(tuple, ops.archive_summary(up).collect()))
     file_streams.workbook_stream(spark, _stream_of(spark, f"{work}/landing", up.schema), f"{work}/wb")
     people = spark.read.parquet(f"{work}/wb/people").drop("batch_id")
     kept, _ = ops.people_from_workbooks(up)
@@ -187,3 +191,47 @@ def test_inventory_stream_scan_by_scan_equals_batch(spark):
     assert sorted(map(tuple, log.current(spark).collect())) == sorted(map(tuple, want.collect()))
     summary = spark.read.parquet(f"{work}/out/summary").drop("batch_id").dropDuplicates()
     assert summary.count() == 6
+    totals = catalog.scan_totals(spark, f"{work}/out")
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, catalog_ops.scan_summary(six).collect()))
+
+
+def test_totals_of_a_scan_that_arrives_in_parts(spark):
+    from cargobay.operators import catalog as catalog_ops
+
+    listing = spark.read.parquet(f"{data_dir('sf0.01')}/object_listing.parquet")
+    day = listing.filter(F.col("scan_date") == listing.select(F.max("scan_date")).scalar())
+    work = tempfile.mkdtemp(prefix="scan-parts-")
+    _split(day, f"{work}/landing", 3)
+    catalog.refresh_inventory_stream(spark, _stream_of(spark, f"{work}/landing", day.schema), f"{work}/out")
+    assert catalog.scan_totals(spark, f"{work}/out").collect() == catalog_ops.scan_summary(day).collect()
+
+
+def test_newest_file_stays_whatever_the_order_of_arrival(spark):
+    import datetime as dt
+
+    from cargobay.sources.storage import read_bytes
+    from cargobay.streaming import files as file_streams
+
+    work = tempfile.mkdtemp(prefix="arrival-order-")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    for i, (folder, day) in enumerate([("b", 2), ("a", 1), ("c", 3)]):
+        row = (f"{folder}/x.txt", dt.datetime(2026, 3, day), 1, folder.encode())
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{work}/landing/{i}")
+        stream = _stream_of(spark, f"{work}/landing", spark.createDataFrame([], schema).schema)
+        file_streams.replicate_stream(spark, stream, f"{work}/store", f"{work}/out", flatten=True)
+        assert read_bytes(f"{work}/store/dest/x.txt") == (b"c" if i == 2 else b"b")
+
+
+def test_landing_store_holds_files_and_everything_inside_them(spark):
+    import hashlib
+
+    from cargobay.operators import files as ops
+    from cargobay.streaming import files as file_streams
+
+    for scale in ("sf0.01", "odd"):
+        up = spark.read.parquet(f"{data_dir(scale)}/upload_files.parquet")
+        got = {r.file_key: (r.size, r.etag) for r in file_streams.landing_store_inventory(spark, data_dir(scale)).collect()}
+        inner = {r.key: r.size for r in ops.unroll_archives(up, 3).collect()}
+        landed = {r.path: (len(r.content), hashlib.md5(r.content).hexdigest()) for r in up.collect()}
+        assert set(got) == set(inner) | set(landed)
+        assert all(got[k] == v for k, v in landed.items() if k not in inner)
