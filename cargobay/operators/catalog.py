@@ -159,16 +159,20 @@ def decode_prefix(path: str | None, plus_as_space: bool = True) -> str:
     return text
 
 
-def list_prefix(objects: DataFrame, path: str = "", limit: int = 100, plus_as_space: bool = True) -> DataFrame:
+def list_prefix(objects: DataFrame, path: str = "", limit: int | None = 100, plus_as_space: bool = True) -> DataFrame:
     """Objects under a folder, subfolders included, in binary key order.
 
     ``objects`` is one row per key (for one bucket). Returns the first
     ``limit`` keys with size, modification time, storage class and the number
-    of rows returned.
+    of rows returned. Without a limit every key is listed, unnumbered and
+    without the number of rows, so that no task holds the whole listing.
     """
-    limit = _checked_limit(limit, 1 << 31)
     prefix = decode_prefix(path, plus_as_space)
     rows = objects.filter(F.col("key").startswith(prefix)) if prefix else objects
+    if limit is None:
+        return rows.select("key", "size", "last_modified",
+                           F.coalesce("storage_class", F.lit(DEFAULT_STORAGE_CLASS)).alias("storage_class")).orderBy("key")
+    limit = _checked_limit(limit, (1 << 31) - 1)
     ranked = _ranked(rows, [F.col("key")], limit)
     return ranked.select(
         "rank",

@@ -51,7 +51,7 @@ def search_files(spark: SparkSession, root: str, name: str = " Report", limit: i
 
 
 def list_prefix(spark: SparkSession, root: str, bucket: str = LANDING_BUCKET, path: str = "uploads%2Fdati",
-                limit: int = 100, plus_as_space: bool = True) -> DataFrame:
+                limit: int | None = 100, plus_as_space: bool = True) -> DataFrame:
     """Objects under a folder of one bucket in the newest scan."""
     objects = catalog.latest_scan(_listing(spark, root)).filter(F.col("bucket") == bucket)
     return catalog.list_prefix(objects, path=path, limit=limit, plus_as_space=plus_as_space)

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargobay.operators import monitoring
+from cargobay.operators.events import latest_per_key
 from cargobay.session import run_folder, use_utc
 from cargobay.sources.tables import read_table
-from cargobay.streaming.batches import VersionedTable, table_stream, write_batch_output
+from cargobay.streaming.batches import table_stream, write_batch_output
 from cargobay.streaming.catalog import ChangeLog
 
 
-def _rule_periods(rules: DataFrame) -> DataFrame:
-    return rules.select("rule", (F.col("period_s").cast("long") * 1_000_000).alias("period_us"))
+STATE_KEY = ["rule", "dimension", "window_start"]
+
+
+def _changes(closed: DataFrame, since: Column) -> DataFrame:
+    """State changes at windows from ``since`` on; of older windows only the last one of each alarm is needed."""
+    older = latest_per_key(closed.filter(F.col("window_start") < since), ["rule", "dimension"], ["window_start"])
+    recent = closed.filter(F.col("window_start") >= since).unionByName(older)
+    return monitoring.alarm_transitions(recent).filter(F.col("window_start") >= since)
 
 
 def evaluate_alarm_stream(spark: SparkSession, points: DataFrame, rules: DataFrame, folder: str,
@@ -25,39 +32,51 @@ def evaluate_alarm_stream(spark: SparkSession, points: DataFrame, rules: DataFra
     merges every point into its window, however late it arrives, and each
     micro-batch appends only the windows it updated to a change log
     (``windows/batch_id=<id>``). A window is closed once the latest point
-    time seen passes its end plus ``lateness_s``; the closed windows and
-    their states are kept as a versioned table, and state changes among
-    closed windows not emitted before go to ``alarms/batch_id=<id>``. A
-    point later than the allowed lateness still corrects its window and the
-    states after it: no point is dropped. With ``available_now`` false the
-    running query is returned instead.
+    time seen passes its end plus ``lateness_s``. Each batch evaluates the
+    windows from the oldest that it updated or closed, appends the states
+    that are new or corrected to ``closed/batch_id=<id>``, and the state
+    changes that follow from them to ``alarms/batch_id=<id>``. A point later
+    than the allowed lateness still corrects its window and the states after
+    it: no point is dropped. With ``available_now`` false the running query
+    is returned instead.
     """
-    windows_log = ChangeLog(f"{folder}/windows", monitoring.RULE_KEYS,
-                            [*monitoring.RULE_KEYS, "s", "c", "m", "t_max"])
-    closed_table = VersionedTable(f"{folder}/closed")
-    periods = _rule_periods(rules)
-    partials = monitoring.rule_partials(points, rules)
+    windows = ChangeLog(f"{folder}/windows", [*monitoring.RULE_KEYS, "start_us"],
+                        [*monitoring.RULE_KEYS, "start_us", "s", "c", "m", "t_max"])
+    closed = ChangeLog(f"{folder}/closed", STATE_KEY, [*STATE_KEY, "value", "state"])
+    period_us = F.col("period_s").cast("long") * 1_000_000
+    periods = rules.select("rule", period_us.alias("period_us"))
+    longest, frame = rules.agg(F.max(period_us), F.max(period_us * F.col("evaluation_periods"))).first()
+    partials = monitoring.rule_partials(points, rules).withColumn("start_us", F.col("k") * F.col("slide_us"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_batch_output(batch, windows_log.path, batch_id)
-        windows_log.after_batch(session, batch_id)
-        current = windows_log.current(session)
-        latest = current.select(F.max("t_max")).scalar()
-        watermark = F.timestamp_micros(latest) - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-        states = monitoring.alarm_states(monitoring.windows_from_partials(current))
-        end = F.timestamp_micros(F.unix_micros("window_start") + F.col("period_us"))
-        closed = states.join(periods, "rule").filter(end <= watermark).drop("period_us")
-        closed_table.write(closed, batch_id)
-        changes = monitoring.alarm_transitions(closed_table.latest(session))
-        before = closed_table.latest(session, before=batch_id)
+        write_batch_output(batch, windows.path, batch_id)
+        updated = session.read.parquet(f"{windows.path}/batch_id={batch_id}")
+        oldest, latest = updated.agg(F.min("start_us"), F.max("t_max")).first()
+        progress = f"{folder}/progress"
+        if batch_id > 0:
+            seen = session.read.parquet(f"{progress}/batch_id={batch_id - 1}").first().seen_us
+            # Windows that this batch may close end after the last batch's watermark.
+            oldest = min(oldest if oldest is not None else seen, seen - lateness_s * 1_000_000 - longest)
+            latest = max(latest if latest is not None else seen, seen)
+        write_batch_output(session.range(1).select(F.lit(latest).cast("long").alias("seen_us")), progress, batch_id)
+        if latest is None:
+            return
+        since = F.timestamp_micros(F.lit(oldest))
+        current = windows.current(session, batch_id, F.col("start_us") >= oldest - frame)
+        states = monitoring.alarm_states(monitoring.windows_from_partials(current)).join(periods, "rule")
+        end_us = F.unix_micros("window_start") + F.col("period_us")
+        states = states.filter((F.col("window_start") >= since) & (end_us <= latest - lateness_s * 1_000_000)).select(*closed.columns)
+        before = closed.current(session, batch_id - 1)
+        if before is not None:
+            states = states.subtract(before.filter(F.col("window_start") >= since))
+        write_batch_output(states, closed.path, batch_id)
+        changes = _changes(closed.current(session, batch_id), since)
         if before is not None:
-            # A first change has no old state, so keys are compared null-safely.
-            known = monitoring.alarm_transitions(before)
-            same = [changes[c].eqNullSafe(known[c])
-                    for c in ("rule", "dimension", "window_start", "old_state", "new_state")]
-            changes = changes.join(known, same, "left_anti")
+            changes = changes.subtract(_changes(before, since))
         write_batch_output(changes, f"{folder}/alarms", batch_id)
+        windows.after_batch(session, batch_id)
+        closed.after_batch(session, batch_id)
 
     query = (partials.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{folder}/_checkpoint"))
@@ -66,7 +85,7 @@ def evaluate_alarm_stream(spark: SparkSession, points: DataFrame, rules: DataFra
     if not available_now:
         return started
     started.awaitTermination()
-    final = windows_log.current(spark)
+    final = windows.current(spark)
     if final is None:
         return spark.createDataFrame([], "rule string, dimension string, window_start timestamp, value double, "
                                          "state string")

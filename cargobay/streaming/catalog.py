@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargobay.functions import strip_quotes
@@ -31,7 +31,7 @@ class ChangeLog:
         self.compact_every = compact_every
         self.bases = VersionedTable(f"{self.path}_base")
 
-    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+    def _latest(self, spark: SparkSession, upto: int | None = None, where: Column | None = None) -> DataFrame | None:
         base_versions = [v for v in self.bases.versions(spark) if upto is None or v <= upto]
         rows = None
         after = -1
@@ -46,10 +46,13 @@ class ChangeLog:
             rows = changes if rows is None else rows.unionByName(changes)
         if rows is None:
             return None
+        if where is not None:
+            rows = rows.filter(where)
         return events.latest_per_key(rows, self.keys, ["batch_id"]).select(*self.columns)
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        return self._latest(spark)
+    def current(self, spark: SparkSession, upto: int | None = None, where: Column | None = None) -> DataFrame | None:
+        """The table, after batch ``upto`` if given; ``where`` may only test key columns."""
+        return self._latest(spark, upto, where)
 
     def newer(self, rows: DataFrame, order: list[str], batch_id: int) -> DataFrame:
         """``rows`` that come after, in ``order``, what earlier batches stored under their key."""

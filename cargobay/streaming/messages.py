@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,58 +15,44 @@ from cargobay.streaming.batches import run_stream, table_stream, write_batch_out
 SUCCESS = "SUCCESS"
 
 
-def _failure(exc: Exception) -> str:
-    first = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
-    return f"FAILED: {first[:500]}"
+def _attempt(write: Callable[[], None]) -> str:
+    """SUCCESS, or the whole error of a sink that could not be written."""
+    try:
+        write()
+        return SUCCESS
+    except Exception as exc:
+        return f"FAILED: {str(exc) or type(exc).__name__}"
 
 
 def fan_out_stream(spark: SparkSession, stream: DataFrame, folder: str, sinks: dict[str, str] | None = None,
                    available_now: bool = True) -> DataFrame:
-    """Write each micro-batch of messages to three sinks and log the outcome.
+    """Write each micro-batch of messages to three sinks and record the outcome.
 
     ``sinks`` maps 'log', 'queue' and 'notify' to folders (defaults under
-    ``folder``). Queue payloads and notifications are written first, each
-    in its own try, so one failing sink does not stop the others; the log
-    row of each message carries every sink's status and the code (200 when
-    all succeeded, 207 otherwise). Each sink overwrites its batch folder, so
-    replays and restarts leave the same output. Returns the final log, one
-    row per message id.
+    ``folder``). A failing sink stops neither the other sinks nor the stream:
+    ``results`` holds every message with the status of each sink and the code,
+    200 when all were written and 207 otherwise. Of repeated deliveries the
+    latest counts. Returns the results, one row per message id.
     """
     sinks = {name: (sinks or {}).get(name, f"{folder}/{name}") for name in ("log", "queue", "notify")}
+    projections = {"log": messages.log_rows, "queue": messages.queue_payloads, "notify": messages.notifications}
+    latest = ["received_at", "receive_count"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resolved = messages.normalize_messages(batch.dropDuplicates(["message_id"])).cache()
-        status = {}
-        for name, project in (("queue", messages.queue_payloads), ("notify", messages.notifications)):
-            try:
-                write_batch_output(project(resolved), sinks[name], batch_id)
-                status[name] = SUCCESS
-            except Exception as exc:  # a sink's failure is reported, not raised
-                status[name] = _failure(exc)
+        one_each = latest_per_key(batch.select("message_id", *latest, "payload"), ["message_id"], [*latest, "payload"])
+        resolved = messages.normalize_messages(one_each).persist()
+        status = {name: _attempt(lambda: write_batch_output(project(resolved), sinks[name], batch_id))
+                  for name, project in projections.items()}
         code = 200 if all(v == SUCCESS for v in status.values()) else 207
-        log = messages.log_rows(resolved).select(
-            "id", "timestamp", "message", "sender", "status",
-            F.lit(SUCCESS).alias("log_status"),
-            F.lit(status["queue"]).alias("queue_status"),
-            F.lit(status["notify"]).alias("notify_status"),
-            F.lit(code).alias("code"),
-        )
-        try:
-            write_batch_output(log, sinks["log"], batch_id)
-            status["log"] = SUCCESS
-        except Exception as exc:  # reported in the fan-out report below
-            status["log"] = _failure(exc)
-        report = resolved.sparkSession.createDataFrame(
-            [(batch_id, status["log"], status["queue"], status["notify"],
-              200 if all(v == SUCCESS for v in status.values()) else 207)],
-            "batch_id long, log_status string, queue_status string, notify_status string, code int",
-        )
-        write_batch_output(report, f"{folder}/report", batch_id)
+        results = messages.log_rows(resolved.select("*", F.struct(*latest).alias("delivery")), "delivery").select(
+            "id", "timestamp", "message", "sender", "status", "delivery",
+            *[F.lit(text).alias(f"{name}_status") for name, text in status.items()], F.lit(code).alias("code"))
+        write_batch_output(results, f"{folder}/results", batch_id)
         resolved.unpersist()
 
     run_stream(stream, f"{folder}/_checkpoint", handle, available_now)
-    stored = spark.read.parquet(sinks["log"])
-    return latest_per_key(stored, ["id"], ["batch_id"]).drop("batch_id")
+    stored = spark.read.parquet(f"{folder}/results")
+    return latest_per_key(stored, ["id"], ["delivery", "batch_id"]).drop("batch_id", "delivery")
 
 
 def message_fan_out(spark: SparkSession, root: str, folder: str | None = None,

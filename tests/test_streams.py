@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cargobay.operators import events
+from cargobay.operators import events, monitoring
 from cargobay.plans import events as event_jobs
 from cargobay.plans import monitoring as monitoring_jobs
 from cargobay.sources.objects import scan_objects
@@ -59,8 +59,15 @@ def test_alarm_stream_with_late_files_equals_batch(spark):
     assert changes.count() > 0
     # A change is emitted once, first ones (without an old state) included.
     assert changes.count() == changes.distinct().count()
-    closed = spark.read.parquet(f"{work}/out/closed")
-    assert closed.count() > 0
+    # What the batches closed and reported is what one evaluation of all closed windows gives.
+    seen = spark.read.parquet(f"{work}/out/progress").agg(F.max("seen_us")).first()[0]
+    period = rules.select("rule", F.col("period_s").cast("long").alias("period_s"))
+    end = F.unix_micros("window_start") + F.col("period_s") * 1_000_000
+    closed = want.join(period, "rule").filter(end <= seen - 3_600_000_000).drop("period_s")
+    log = catalog.ChangeLog(f"{work}/out/closed", alarms.STATE_KEY, [*alarms.STATE_KEY, "state"]).current(spark)
+    assert sorted(map(tuple, log.collect())) == sorted(map(tuple, closed.select(*log.columns).collect()))
+    final = monitoring.alarm_transitions(closed)
+    assert final.subtract(changes.select(*final.columns)).isEmpty()
 
 
 def test_fan_out_reports_a_failing_sink(spark):
@@ -235,3 +242,22 @@ def test_landing_store_holds_files_and_everything_inside_them(spark):
         landed = {r.path: (len(r.content), hashlib.md5(r.content).hexdigest()) for r in up.collect()}
         assert set(got) == set(inner) | set(landed)
         assert all(got[k] == v for k, v in landed.items() if k not in inner)
+
+
+def test_fan_out_goes_on_without_its_log(spark):
+    """The messages are made up; the later delivery of one id counts."""
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="no-log-")
+    rows = [("m", dt.datetime(2026, 3, 1), 1, '{"message":"early"}'), ("m", dt.datetime(2026, 3, 2), 2, '{"message":"late"}'),
+            ("n", dt.datetime(2026, 3, 1), 1, None)]
+    msgs = spark.createDataFrame(rows, "message_id string, received_at timestamp, receive_count int, payload string")
+    msgs.write.parquet(f"{work}/landing")
+    with open(f"{work}/blocked", "w") as fh:
+        fh.write("a file where the log folder should be")
+    stream = spark.readStream.schema(msgs.schema).parquet(f"{work}/landing")
+    log = messages.fan_out_stream(spark, stream, f"{work}/out", sinks={"log": f"{work}/blocked/log"})
+    got = {r.id: r for r in log.collect()}
+    assert set(got) == {"m", "n"} and got["m"].message == "late"
+    assert all(r.code == 207 and r.log_status.startswith("FAILED: ") and r.queue_status == r.notify_status == "SUCCESS"
+               for r in got.values())

@@ -106,6 +106,8 @@ def test_prefix_listing_uses_the_newest_scan_of_all(spark, tmp_path):
     listing.write.parquet(str(tmp_path / "object_listing.parquet"))
     assert inventory.list_prefix(spark, str(tmp_path), bucket="old").count() == 0
     assert inventory.list_prefix(spark, str(tmp_path), bucket="new").count() == 1
+    everything = inventory.list_prefix(spark, str(tmp_path), bucket="new", path="", limit=None)
+    assert [r.key for r in everything.collect()] == ["uploads/dati/b"]
 
 
 def test_deep_folders_are_listed(spark, tmp_path):
