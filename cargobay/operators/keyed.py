@@ -135,7 +135,7 @@ def ttl_split(table: DataFrame, now_epoch_s: int, ttl_col: str = "expiresAt") ->
 
 
 def typed_json(table: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Each item as type-tagged JSON: {"S": text} for strings, {"N": "digits"} for numbers.
+    """Each item as type-tagged JSON: {"S": text} for strings, {"N": "digits"} for numbers, {"BOOL": true}.
 
     NULL attributes are left out of the object.
     """
@@ -146,6 +146,8 @@ def typed_json(table: DataFrame, keys: list[str], columns: list[str]) -> DataFra
             tagged = F.struct(F.col(c).alias("S"))
         elif types[c] in ("binary",):
             tagged = F.struct(F.base64(c).alias("B"))
+        elif types[c] in ("boolean",):
+            tagged = F.struct(F.col(c).alias("BOOL"))
         else:
             tagged = F.struct(F.col(c).cast("string").alias("N"))
         fields.append(F.when(F.col(c).isNotNull(), tagged).alias(c))
