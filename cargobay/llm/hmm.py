@@ -1,18 +1,20 @@
 """Text probabilities by a hidden Markov model over words.
 
-Frequent words are symbols of their own; others share a symbol with the words
-that end alike, and take a part of its probability by their own count. Exact
-counts of the most frequent words travel with the tasks; those of all others
-are joined. Training is Baum-Welch: tasks compute expected counts over pieces
-of texts, Spark adds them up, and the driver only sees sums per symbol.
-Scoring runs the scaled forward recursion over whole texts.
+Every word seen at least twice has its own weight in each state. The weights of
+the most frequent words travel with the tasks; those of all others are a table,
+joined by the hash of the word. Words seen once, and unseen ones, share the
+weights of their ending. Training is Baum-Welch: tasks compute expected
+counts over pieces of texts, Spark adds them up, and the driver only sees the
+sums of words that travel. The others move with their ending until the last
+pass, which counts each of them by itself. Scoring runs the scaled forward
+recursion over whole texts.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +45,11 @@ def _tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
 
 
 class WordTable(dict):
-    """Slots of words, with the hash and the ending of each."""
+    """Slots of words, with the hash and the ending of each, or what ``symbols`` makes of the two."""
 
-    def __init__(self):
+    def __init__(self, symbols: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda hashes, endings: endings):
         super().__init__()
+        self.symbols = symbols
         self.hashes = self.endings = np.zeros(0, np.int64)
         self.new: list[bytes] = []
 
@@ -63,7 +66,8 @@ class WordTable(dict):
         if self.new:
             hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in self.new], np.uint64).view(np.int64)
             endings = np.array([zlib.crc32(w[-3:]) % ENDINGS for w in self.new], np.int64)
-            self.hashes, self.endings = np.append(self.hashes, hashes), np.append(self.endings, endings)
+            self.hashes = np.append(self.hashes, hashes)
+            self.endings = np.append(self.endings, self.symbols(hashes, endings))
             self.new = []
         return out
 
@@ -112,65 +116,58 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Sorted hashes of the most frequent words with their counts and symbols, and totals of all words."""
+    """The words whose weights travel, and totals of all words. Symbols are these words by rank, then the endings."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    within: np.ndarray  # by ending: log10 of what the counts of its words add up to
+    words: np.ndarray    # sorted hashes
+    symbols: np.ndarray  # of these
+    endings: np.ndarray  # by rank
+    mass: np.ndarray     # by symbol: counts of its words, plus one for each and one for unseen words of an ending
+    once: np.ndarray     # by ending: the part of words seen once and of unseen ones
     tokens: int
     distinct: int
-    own_symbols: int
 
     @classmethod
-    def of(cls, counts: DataFrame, own_symbols: int, known_words: int) -> Vocabulary:
+    def of(cls, counts: DataFrame, known_words: int) -> Vocabulary:
         """``counts`` is a stored result of ``word_counts``."""
         tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        top = _most_frequent(counts, known_words).toPandas().sort_values(["n", "word"], ascending=[False, True])
-        # Words seen once stand for unseen ones, so they have no symbol of their own.
-        own = int((top["n"].iloc[:own_symbols] > 1).sum())
-        totals = np.ones(ENDINGS)
-        for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
-            totals[r["ending"]] += r["n"] + r["types"]
-        np.subtract.at(totals, top["ending"].iloc[:own], top["n"].iloc[:own] + 1)
-        symbols = np.where(np.arange(len(top)) < own, np.arange(len(top)), own + top["ending"])
+        top = _most_frequent(counts.where("n > 1"), known_words).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
+        mass, once = np.ones(ENDINGS), np.ones(ENDINGS)
+        for r in counts.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("all"),
+                                              F.sum(F.when(F.col("n") == 1, 2).otherwise(0)).alias("once")).collect():
+            mass[r["ending"]] += r["all"]
+            once[r["ending"]] += r["once"]
+        np.subtract.at(mass, top["ending"].to_numpy(), top["n"].to_numpy() + 1)
         order = np.argsort(top["word"].to_numpy())
-        return cls(top["word"].to_numpy()[order], top["n"].to_numpy()[order], symbols[order].astype(np.int64),
-                   np.log10(totals), int(tokens), int(distinct), own)
+        return cls(top["word"].to_numpy()[order], order, top["ending"].to_numpy(),
+                   np.concatenate([top["n"].to_numpy() + 1, mass]), once, int(tokens), int(distinct))
 
 
 def encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Rows ``(doc_id, held_out, symbols, rare, n_tokens, n_known, counted, within)``.
+    """Rows ``(doc_id, held_out, symbols, rare)``; ``rare`` has the hash of each word that is written as its ending."""
+    words, symbols = vocabulary.words, vocabulary.symbols
 
-    ``rare`` lists the hashes of words whose counts are not in the vocabulary.
-    For the others, ``counted`` sums log10(count + 1). ``within`` sums the
-    log10 share that words have in their ending's symbol, but for the counts of rare words.
-    """
-    v = vocabulary
+    def known(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        if not len(words):
+            return endings
+        at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+        return np.where(words[at] == hashes, symbols[at], len(words) + endings)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable()
+        table = WordTable(known)
         for part in text_slices(batches):
-            words, begins = _tokens(texts_as_bytes(part))
-            slots = table.slots(words)
-            at = np.minimum(np.searchsorted(v.words, table.hashes), max(0, len(v.words) - 1))
-            known = v.words[at] == table.hashes if len(v.words) else np.zeros(len(at), bool)
-            symbol = np.where(known, v.symbols[at] if len(at) and len(v.words) else 0, v.own_symbols + table.endings)
-            counted = np.where(known, np.log10((v.counts[at] if len(v.words) else np.zeros(len(at))) + 1), 0)
-            within = np.where(symbol < v.own_symbols, 0, counted - v.within[table.endings])
+            found, begins = _tokens(texts_as_bytes(part))
+            slots = table.slots(found)
+            symbol = table.endings[slots]
+            rare = symbol >= len(words)
             ends = np.append(begins[1:], len(slots))
-            rare = ~known[slots]
-            rare_ends = np.concatenate([[0], np.cumsum(rare)[ends - 1]])
             yield pa.record_batch([
                 part.column("doc_id"), part.column("held_out"),
-                pa.ListArray.from_arrays(pa.array(np.append(begins, len(slots)), pa.int32()), pa.array(symbol[slots], pa.int32())),
-                pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(table.hashes[slots[rare]])),
-                pa.array(ends - begins), pa.array(ends - begins - np.diff(rare_ends)),
-                pa.array(np.add.reduceat(counted[slots], begins)), pa.array(np.add.reduceat(within[slots], begins)),
-            ], ["doc_id", "held_out", "symbols", "rare", "n_tokens", "n_known", "counted", "within"])
+                pa.ListArray.from_arrays(pa.array(np.append(begins, len(slots)), pa.int32()), pa.array(symbol, pa.int32())),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)[ends - 1]]), pa.int32()),
+                                         pa.array(table.hashes[slots[rare]])),
+            ], ["doc_id", "held_out", "symbols", "rare"])
 
-    return rows.mapInArrow(run, "doc_id long, held_out boolean, symbols array<int>, rare array<long>, n_tokens long, "
-                                "n_known long, counted double, within double")
+    return rows.mapInArrow(run, "doc_id long, held_out boolean, symbols array<int>, rare array<long>")
 
 
 @dataclass
@@ -250,42 +247,93 @@ def _first_model(sample: list[np.ndarray], shares: np.ndarray, states: int, seed
     return MarkovModel(np.full(states, 1 / states), moves, emissions)
 
 
-def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = 8, passes: int = 4, sample_rows: int = 2_000,
-          seed: int = 7) -> MarkovModel:
+def _starting_model(encoded: DataFrame, vocabulary: Vocabulary, own_symbols: int, states: int, sample_rows: int,
+                    seed: int) -> MarkovModel:
+    """The first model, from a sample in which all but the ``own_symbols`` most frequent words count by their ending."""
+    v = vocabulary
+    own = min(own_symbols, len(v.words))
+    coarse = np.concatenate([np.arange(own), own + v.endings[own:], own + np.arange(ENDINGS)])
+    mass = np.bincount(coarse, v.mass)
+    usable = encoded.select("doc_id", F.slice("symbols", 1, 20_000).alias("symbols"))
+    sample = [coarse[r.symbols] for r in bounded_sample(usable, sample_rows, "doc_id").toLocalIterator()]
+    first = _first_model(sample, mass / mass.sum(), states, seed)
+    return replace(first, emissions=(first.emissions[coarse] * (v.mass / mass[coarse])[:, None]).astype(np.float32))
+
+
+def _entry(states: int) -> np.dtype:
+    """How a word outside the vocabulary is joined: its hash, count and weight in each state."""
+    return np.dtype([("word", "<i8"), ("n", "<i8"), ("weights", "<f4", (states,))])
+
+
+def train(encoded: DataFrame, vocabulary: Vocabulary, counts: DataFrame, own_symbols: int = 32_768, states: int = 8,
+          passes: int = 4, sample_rows: int = 2_000, seed: int = 7) -> tuple[MarkovModel, DataFrame]:
     """Baum-Welch over all rows of ``encoded``; only the starting point comes from a sample.
 
-    Emissions are smoothed towards the overall share of each symbol.
+    Returns the model and rows ``(word, entry)`` for the words outside the
+    vocabulary. Emissions are smoothed towards the overall share of each word.
     """
-    size = vocabulary.own_symbols + ENDINGS
-    usable = encoded.select("doc_id", F.slice("symbols", 1, 20_000).alias("symbols"))
-    sample = [np.array(r.symbols) for r in bounded_sample(usable, sample_rows, "doc_id").toLocalIterator()]
-    shares = np.ones(size)
-    np.add.at(shares, vocabulary.symbols, vocabulary.counts)
-    shares /= shares.sum()
-    model = _first_model(sample, shares, states, seed)
+    own, size = len(vocabulary.words), len(vocabulary.mass)
+    everything = vocabulary.mass.sum()
+    shares = vocabulary.mass / everything
+    model = _starting_model(encoded, vocabulary, own_symbols, states, sample_rows, seed)
     names = [f"s{k}" for k in range(states)]
 
-    for _ in range(passes):
-        def count(batches: Iterator[pa.RecordBatch], model: MarkovModel = model) -> Iterator[pa.RecordBatch]:
+    for left in reversed(range(passes)):
+        def count(batches: Iterator[pa.RecordBatch], model: MarkovModel = model, last: bool = not left) -> Iterator[pa.RecordBatch]:
             total = np.zeros((size + states + 1, states))
             for batch in batches:
                 symbols, begins, lengths = _pieces(batch.column(0))
+                words, used = np.zeros(0, np.int64), model
+                if last:
+                    # Each word outside the vocabulary becomes a symbol of this batch, with the weights of its ending.
+                    words, first, nth = np.unique(batch.column(1).flatten().to_numpy(), return_index=True, return_inverse=True)
+                    at = np.flatnonzero(symbols >= own)
+                    endings = symbols[at[first]]
+                    symbols = symbols.copy()
+                    symbols[at] = size + nth
+                    used = replace(model, emissions=np.concatenate([model.emissions, model.emissions[endings]]))
+                single = np.zeros((len(words), states))
                 for low in range(0, len(begins), 4096):
-                    start, moved, emitted = model.expected_counts(symbols, begins[low:low + 4096], lengths[low:low + 4096])
-                    total[:size] += emitted
+                    start, moved, emitted = used.expected_counts(symbols, begins[low:low + 4096], lengths[low:low + 4096])
+                    total[:size] += emitted[:size]
+                    single += emitted[size:]
                     total[size:-1] += moved
                     total[-1] += start
+                if len(words):
+                    np.add.at(total, endings, single)
+                    yield pa.record_batch([pa.nulls(len(words), pa.int64()), pa.array(words),
+                                           *(pa.array(x, pa.float32()) for x in single.T.astype(np.float32))], ["row", "word", *names])
             rows = np.flatnonzero(total.any(axis=1))
-            yield pa.record_batch([pa.array(rows), *map(pa.array, total[rows].T.copy())], ["row", *names])
+            yield pa.record_batch([pa.array(rows), pa.nulls(len(rows), pa.int64()),
+                                   *(pa.array(x) for x in total[rows].T.astype(np.float32))], ["row", "word", *names])
 
-        sums = encoded.select("symbols").mapInArrow(count, "row long, " + ", ".join(f"{n} double" for n in names))
-        found = sums.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+        sums = encoded.select("symbols", "rare").mapInArrow(count, "row long, word long, " + ", ".join(f"{n} float" for n in names))
+        sums = sums.groupBy("row", "word").agg(*[F.sum(n).cast("float").alias(n) for n in names])
+        sums = sums if left else stored(sums, "expected-counts")
+        found = sums.where("row IS NOT NULL").drop("word").toArrow().to_pandas()
         total = np.zeros((size + states + 1, states))
         total[found["row"]] = found[names]
         emitted, moved, start = total[:size], total[size:-1] + 0.1, total[-1] + 0.1
+        by_state = emitted.sum(axis=0) + 100
         model = MarkovModel(start / start.sum(), moved / moved.sum(axis=1, keepdims=True),
-                            (emitted + 100 * shares[:, None]) / (emitted.sum(axis=0) + 100))
-    return model
+                            ((emitted + 100 * shares[:, None]) / by_state).astype(np.float32))
+
+    rare = sums.where("word IS NOT NULL").join(counts, "word")
+    # What is left of an ending are the words seen once.
+    once = np.zeros((ENDINGS, states))
+    for r in rare.where("n = 1").groupBy("ending").agg(*[F.sum(n).alias(n) for n in names]).collect():
+        once[r["ending"]] = r[1:]
+    model.emissions[own:] = (once + 100 * vocabulary.once[:, None] / everything) / by_state
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = np.zeros(batch.num_rows, _entry(states))
+            entries["word"], entries["n"] = batch.column(0), batch.column(1)
+            expected = np.stack([np.asarray(x) for x in batch.columns[2:]], axis=1)
+            entries["weights"] = (expected + 100 * (entries["n"][:, None] + 1) / everything) / by_state
+            yield pa.record_batch([batch.column(0), pa.array(entries.view(f"V{entries.itemsize}").tolist(), pa.binary())], ["word", "entry"])
+
+    return model, rare.select("word", "n", *names).mapInArrow(pack, "word long, entry binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -297,31 +345,50 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     null and empty texts have. ``base_score`` is the log10 probability by
     add-one word counts, ``score`` that by the hidden Markov model; ``n_known``
     counts tokens seen in training. Rows with a null id are scored as well.
+    The weights of at most ``known_words`` words travel with the tasks, those
+    of the others are joined; ``own_symbols`` of them start with their own.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = stored(word_counts(rows.where("NOT held_out")), "word-counts")
-    vocabulary = Vocabulary.of(counts, own_symbols, known_words)
+    vocabulary = Vocabulary.of(counts, known_words)
     encoded = stored(encode(rows, vocabulary).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
-    model = train(encoded.where("NOT held_out"), vocabulary, **options)
+    model, weights = train(encoded.where("NOT held_out"), vocabulary, counts, own_symbols, **options)
+    own, size, entry = len(vocabulary.words), len(vocabulary.mass), _entry(len(model.start))
+    logs = np.append(np.log10(vocabulary.mass[:own]), np.zeros(ENDINGS))
+    once = np.log10(vocabulary.once)
+    total = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
 
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            lists = part.column("symbols")
-            lengths = lists.value_lengths().to_numpy().astype(np.int64)
-            found = model.log10_probability(lists.flatten().to_numpy(), np.cumsum(lengths) - lengths, lengths)
-            yield pa.record_batch([part.column("row"), *part.columns[2:], pa.array(found)],
-                                  [*part.schema.names[:1], *part.schema.names[2:], "path"])
-
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word").groupBy(
-        "row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_counted"), F.count("*").alias("rare_known"))
-    scored = encoded.select("row", "symbols", "doc_id", "held_out", "n_tokens", "n_known", "counted", "within").mapInArrow(
-        forward, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, counted double, within double, path double")
-    extra = F.coalesce("rare_counted", F.lit(0.0))
-    total = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("counted") + extra - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("path") + F.col("within") + extra).alias("score"))
+            if not part.num_rows:
+                continue
+            lists, rare = part.column("symbols"), part.column("rare")
+            symbols, lengths = lists.flatten().to_numpy().copy(), lists.value_lengths().to_numpy().astype(np.int64)
+            begins = np.cumsum(lengths) - lengths
+            joined = np.frombuffer(b"".join(part.column("entries").flatten().to_pylist()), entry)
+            # The last entry stands for unseen words.
+            joined = np.append(joined[np.unique(joined["word"], return_index=True)[1]], np.zeros(1, entry))
+            words = rare.flatten().to_numpy()
+            at = np.searchsorted(joined["word"][:-1], words)
+            at[joined["word"][at] != words] = len(joined) - 1
+            n = joined["n"][at]
+            owner = np.repeat(np.arange(part.num_rows), rare.value_lengths().to_numpy())
+            counted = np.add.reduceat(logs[symbols], begins) + np.bincount(owner, np.log10(n + 1), part.num_rows)
+            places = np.flatnonzero(symbols >= own)
+            shared = np.where(n > 1, 0, np.log10(n + 1) - once[symbols[places] - own])
+            symbols[places[n > 1]] = size + at[n > 1]
+            path = replace(model, emissions=np.concatenate([model.emissions, joined["weights"]])).log10_probability(
+                symbols, begins, lengths)
+            yield pa.record_batch([
+                part.column("doc_id"), part.column("held_out"), pa.array(lengths),
+                pa.array(lengths - np.bincount(owner, n == 0, part.num_rows).astype(np.int64)),
+                pa.array(np.full(part.num_rows, vocabulary.tokens)), pa.array(counted - lengths * total),
+                pa.array(path + np.bincount(owner, shared, part.num_rows)),
+            ], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    entries = encoded.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(weights, "word").groupBy(
+        "row").agg(F.collect_list("entry").alias("entries"))
+    return encoded.join(entries, "row", "left").select("doc_id", "held_out", "symbols", "rare", "entries").mapInArrow(
+        forward, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -297,6 +297,21 @@ def test_base_scores_are_exact_and_the_model_beats_them(docs, rows, empty):
     assert hmm.score_texts(empty, F.col("doc_id") % 7 == 2).count() == 0
 
 
+def test_rare_words_tell_states_apart_whatever_travels(spark):
+    """Made-up texts on two subjects, each with many words of its own that end alike."""
+    rng = random.Random(4)
+    subjects = [[f"{a}{i}xyz" for i in range(150)] for a in "pq"]
+    texts = [(i, " ".join(rng.choices(subjects[i % 2], k=60))) for i in range(80)]
+    mixed = [(1000 + i, " ".join(rng.choices(subjects[0] + subjects[1], k=60))) for i in range(20)]
+    frame = spark.createDataFrame([*texts, *mixed], "doc_id long, text string")
+    few, all_travel = (hmm.score_texts(frame, F.col("doc_id") >= 70, own_symbols=10, known_words=k, states=2)
+                       .toPandas().set_index("doc_id").sort_index() for k in (10, 1000))
+    assert np.allclose(few.base_score, all_travel.base_score)
+    for out in (few, all_travel):
+        gain = out.score - out.base_score
+        assert gain.loc[70:79].mean() > gain.loc[1000:].mean() + 5
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     from itertools import product
 
