@@ -247,6 +247,12 @@ def _first_model(sample: list[np.ndarray], shares: np.ndarray, states: int, seed
     return MarkovModel(np.full(states, 1 / states), moves, emissions)
 
 
+def _spread(lists: str, limit: int) -> Column:
+    """At most ``limit`` entries of each list, at even distances from its beginning to its end."""
+    step = F.ceil(F.size(lists) / limit)
+    return F.when(step <= 1, F.col(lists)).otherwise(F.filter(lists, lambda x, i: i % step == 0))
+
+
 def _starting_model(encoded: DataFrame, vocabulary: Vocabulary, own_symbols: int, states: int, sample_rows: int,
                     seed: int) -> MarkovModel:
     """The first model, from a sample in which all but the ``own_symbols`` most frequent words count by their ending."""
@@ -254,8 +260,8 @@ def _starting_model(encoded: DataFrame, vocabulary: Vocabulary, own_symbols: int
     own = min(own_symbols, len(v.words))
     coarse = np.concatenate([np.arange(own), own + v.endings[own:], own + np.arange(ENDINGS)])
     mass = np.bincount(coarse, v.mass)
-    usable = encoded.select("doc_id", F.slice("symbols", 1, 20_000).alias("symbols"))
-    sample = [coarse[r.symbols] for r in bounded_sample(usable, sample_rows, "doc_id").toLocalIterator()]
+    chosen = bounded_sample(encoded.select("doc_id", "symbols"), sample_rows, "doc_id")
+    sample = [coarse[r.symbols] for r in chosen.select(_spread("symbols", 20_000).alias("symbols")).toLocalIterator()]
     first = _first_model(sample, mass / mass.sum(), states, seed)
     return replace(first, emissions=(first.emissions[coarse] * (v.mass / mass[coarse])[:, None]).astype(np.float32))
 

@@ -312,6 +312,16 @@ def test_rare_words_tell_states_apart_whatever_travels(spark):
         assert gain.loc[70:79].mean() > gain.loc[1000:].mean() + 5
 
 
+def test_starting_model_sees_long_texts_to_their_end(spark):
+    """A made-up text that changes its subject after 30,000 words."""
+    docs = spark.createDataFrame([(1, "early " * 30_000 + "late " * 30_000), (2, "early " * 50)], "doc_id long, text string")
+    vocabulary = hmm.Vocabulary.of(hmm.word_counts(docs), 10)
+    encoded = hmm.encode(docs.withColumn("held_out", F.lit(False)), vocabulary)
+    model = hmm._starting_model(encoded, vocabulary, 10, 2, 10, 7)
+    early, late = model.emissions[:2]
+    assert (late / early).max() > 0.9 and (late / early).min() < 0.5
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     from itertools import product
 
