@@ -7,8 +7,9 @@ passed over. The others, and the items, go through the CGK
 random walk, which turns a small edit distance into a small Hamming distance:
 at each step the current word is written down, and a coin that depends on step
 and word decides whether to move on. Items and windows that agree at a few
-sampled steps are candidates; walks are repeated until the target recall is
-reached. Edit distance then decides exactly.
+sampled steps are candidates; each length of items gets as many walks as reach
+the target recall. Where even the most walks do not, all items of that length
+are candidates. Edit distance then decides exactly.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from cargobay.session import ship_package
 
 SLICE_BYTES = 8 << 20
 BLOCK_ITEMS = 5_000
+MOST_WALKS = 64
+TRIALS = 400
 
 
 def passage_distance(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -66,15 +69,23 @@ class PassageFinder:
         self.pad = self.longest + self.edits(self.longest) + 1
         self.rng = np.random.default_rng(seed)
         self.coins = np.zeros((0, 2 * self.longest, len(self.ids) + 1), bool)
+        self.steps = np.random.default_rng(seed).random((MOST_WALKS, samples))
+        # By length; lengths without keys are compared with every item.
         self.keys: dict[int, np.ndarray] = {}
-        while self.items:
+        trials = {n: self._trials(words, n) for n, (_, words) in self.items.items()}
+        again = {n: np.zeros(TRIALS, bool) for n in trials}
+        while trials and len(self.coins) < MOST_WALKS:
             more = self.rng.random((4, *self.coins.shape[1:])) < 0.5
             self.coins = np.concatenate([self.coins, more])
-            self.steps = np.random.default_rng(seed).random((len(self.coins), samples))
-            if self._recall() >= recall or len(self.coins) >= 64:
-                break
-        for n, (_, words) in self.items.items():
-            self.keys[n] = self._walk(*self._padded(words), n)
+            count = len(self.coins)
+            for n, (items, changed) in list(trials.items()):
+                same = self._walk(*self._padded(items), n, count, count - 4) == self._walk(*self._padded(changed), n, count, count - 4)
+                again[n] |= same.any(axis=0)
+                share = again[n].mean()
+                # Two standard errors below the measured share, so that chance does not end the search early.
+                if share - 2 * np.sqrt(share * (1 - share) / TRIALS) >= recall:
+                    self.keys[n] = self._walk(*self._padded(self.items[n][1]), n, count)
+                    del trials[n]
 
     def edits(self, n: int) -> int:
         """Word edits allowed for an item of n words."""
@@ -84,12 +95,12 @@ class PassageFinder:
         flat = np.pad(rows, ((0, 0), (0, 1))).ravel()
         return flat, np.arange(len(rows)) * (rows.shape[1] + 1)
 
-    def _walk(self, words: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
-        """Keys (walk, window) of the windows of n words that begin at ``at``."""
-        wanted = np.sort((self.steps * 2 * n).astype(int), axis=1)
-        place = np.zeros((len(self.coins), len(at)), np.int32)
+    def _walk(self, words: np.ndarray, at: np.ndarray, n: int, end: int, first: int = 0) -> np.ndarray:
+        """Keys (walk, window) of the windows of n words that begin at ``at``, by the walks from ``first`` to before ``end``."""
+        wanted = np.sort((self.steps[first:end] * 2 * n).astype(int), axis=1)
+        place = np.zeros((end - first, len(at)), np.int32)
         keys = np.zeros(place.shape, np.int64)
-        walks = np.arange(len(self.coins))[:, None]
+        walks = np.arange(first, end)[:, None]
         for step in range(wanted.max() + 1):
             now = np.where(place < n, words[at + np.minimum(place, n - 1)], 0)
             for hit in (wanted == step).T:
@@ -97,20 +108,16 @@ class PassageFinder:
             place += self.coins[walks, step, now]
         return keys
 
-    def _recall(self) -> float:
-        """Share of items found again after as many random edits as are allowed."""
-        found = []
-        for n, (_, words) in islice(self.items.items(), 20):
-            changed = []
-            for row in words[:20]:
-                row = list(row)
-                for _ in range(self.edits(n)):
-                    at, kind = self.rng.integers(len(row)), self.rng.integers(3)
-                    row[at:at + (kind != 1)] = [] if kind == 0 else [0]
-                changed.append((row + [0] * n)[:n])
-            same = self._walk(*self._padded(words[:20]), n) == self._walk(*self._padded(np.array(changed)), n)
-            found += same.any(axis=0).tolist()
-        return float(np.mean(found))
+    def _trials(self, words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Items of n words, repeated if there are few, and the same after as many random edits as are allowed."""
+        chosen = words[self.rng.permutation(max(TRIALS, len(words)))[:TRIALS] % len(words)]
+        changed = []
+        for row in chosen.tolist():
+            for _ in range(self.edits(n)):
+                at, kind = self.rng.integers(len(row)), self.rng.integers(3)
+                row[at:at + (kind != 1)] = [] if kind == 0 else [0]
+            changed.append((row + [0] * n)[:n])
+        return chosen, np.array(changed)
 
     def find(self, texts: list[bytes]) -> list[tuple[int, int, int, int, int]]:
         """Rows (text number, item id, first word, words in the item, edits); the best of overlapping finds."""
@@ -134,10 +141,17 @@ class PassageFinder:
             at = at[(hits[at + n] - hits[at] >= n - edits) & (ids[at] > 0)]
             if not len(at):
                 continue
+            if n not in self.keys:
+                size = max(1, 1_000_000 // len(items))
+                for start in range(0, len(at), size):
+                    some = at[start:start + size]
+                    found += self._verified(ids, np.repeat(some, len(items)), np.tile(np.arange(len(items)), len(some)),
+                                            n, edits, item_ids, items)
+                continue
             pairs = [np.zeros(0, np.int64)]
             for start in range(0, len(at), 20_000):
                 some = at[start:start + 20_000]
-                for own, keys in zip(self._walk(ids, some, n), self.keys[n]):
+                for own, keys in zip(self._walk(ids, some, n, len(self.keys[n])), self.keys[n]):
                     order = np.argsort(keys, kind="stable")
                     low, high = (np.searchsorted(keys[order], own, side) for side in ("left", "right"))
                     row = np.repeat(np.arange(len(some)), high - low)

@@ -135,6 +135,25 @@ def test_benchmark_passages_exact_edited_and_absent(spark, docs, empty):
     assert contamination.drop_contaminated(docs, bench).count() == docs.count()
 
 
+@pytest.mark.parametrize("most_walks", [64, 0])
+def test_edited_long_items_are_found_among_many_short_ones(monkeypatch, most_walks):
+    """Made-up items; every fifth word of the long ones is replaced, with walks and by direct comparison."""
+    monkeypatch.setattr(contamination, "MOST_WALKS", most_walks, raising=False)
+    rng = random.Random(8)
+    words = [_word(rng, "klmnop") for _ in range(2000)]
+    short = [(n * 20 + i, " ".join(rng.choices(words, k=n))) for n in range(5, 25) for i in range(20)]
+    long = [(1000 + i, " ".join(rng.choices(words, k=100))) for i in range(60)]
+    finder = contamination.PassageFinder(short + long)
+    texts = []
+    for _, text in long:
+        edited = text.split()
+        for at in rng.sample(range(1, 100), 20):
+            edited[at] = "changed"
+        texts.append(" ".join(edited).encode())
+    found = {(row[0], row[1]) for row in finder.find(texts)}
+    assert sum((i, item) in found for i, (item, _) in enumerate(long)) >= 0.95 * len(long)
+
+
 def test_passage_distance_equals_plain_edit_distance():
     rng = np.random.default_rng(1)
     items, texts = rng.integers(1, 4, (50, 6)), rng.integers(1, 4, (50, 9))
