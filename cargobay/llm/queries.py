@@ -32,8 +32,8 @@ def line_deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str, limit: int = 32 << 20) -> DataFrame:
-    """The shard of every document, at most 32 MiB of text in each."""
-    docs = read_table(spark, root, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
+    """Every document, whole, with its shard; at most 32 MiB of text in each."""
+    docs = read_table(spark, root, "documents").withColumn("n_bytes", F.octet_length("text"))
     return sharding.assign_shards(docs, ["doc_id"], "n_bytes", limit)
 
 

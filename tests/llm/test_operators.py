@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cargobay.llm import (contamination, hmm, language, lines, neighbours, packing, quality, sharding, simhash,
-                          substrings)
+from cargobay.llm import (contamination, hmm, language, lines, neighbours, packing, quality, queries, sharding,
+                          simhash, substrings)
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long, component long, node string"
 
@@ -236,6 +236,13 @@ def test_shards_fit_and_form_a_prefix_code(spark, docs, empty):
     assert sharding.assign_shards(empty.withColumn("bytes", F.lit(1)), ["doc_id"], "bytes", 10).count() == 0
 
 
+def test_sharded_documents_are_whole(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    out = queries.document_shards(spark, str(tmp_path), 5000)
+    assert out.select("shard").distinct().count() > 1
+    assert out.select(docs.columns).exceptAll(docs).isEmpty() and out.count() == docs.count()
+
+
 def test_written_shards_hold_all_rows(spark, docs, tmp_path):
     shards = sharding.write_shards(docs.drop("component"), str(tmp_path / "shards"), 5000)
     assert spark.read.parquet(str(tmp_path / "shards")).count() == docs.count()
