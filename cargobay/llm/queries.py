@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobay.llm import contamination, hmm, language, lines, neighbours, packing, quality, sharding, simhash, substrings
+from cargobay.llm import (alignment, contamination, hmm, language, lines, neighbours, packing, quality, sharding, simhash,
+                          substrings)
 from cargobay.llm.store import stored
 from cargobay.sources.tables import read_table
 
@@ -79,3 +80,14 @@ def substring_deduplicated_documents(spark: SparkSession, root: str) -> DataFram
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document; one fold of seven is never learned from."""
     return hmm.score_texts(read_table(spark, root, "documents"), _remainder(7) == 2)
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document and how common its token links are; the folder defaults to TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        byte_tokenizer = f.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        piece_model = f.read()
+    found = alignment.align_tokens(read_table(spark, root, "documents"), byte_tokenizer, piece_model, groups_as="sha256")
+    return found.withColumnRenamed("groups", "groups_sha256")
