@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargobay.llm import (alignment, contamination, hmm, language, lines, neighbours, packing, quality, sharding, simhash,
-                          substrings)
+from cargobay.llm import (alignment, contamination, hmm, language, lines, neighbours, packing, quality, runs, sharding,
+                          simhash, substrings)
 from cargobay.llm.store import stored
 from cargobay.sources.tables import read_table
 
@@ -91,3 +91,16 @@ def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None =
         piece_model = f.read()
     found = alignment.align_tokens(read_table(spark, root, "documents"), byte_tokenizer, piece_model, groups_as="sha256")
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs, the longest one and digests of all runs and of the text without repeats, per document."""
+    found = runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("less"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -F.col("longest.before"), F.col("longest.length"), -F.col("longest.less")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(length * 1000 / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
