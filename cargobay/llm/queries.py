@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargobay.llm import (alignment, contamination, hmm, language, lines, neighbours, packing, quality, runs, sharding,
-                          simhash, substrings)
+                          simhash, substrings, warc)
 from cargobay.llm.store import stored
 from cargobay.sources.tables import read_table
 
@@ -104,3 +104,9 @@ def periodic_run_digests(docs: DataFrame) -> DataFrame:
         F.floor(length * 1000 / period).cast("long").alias("exponent_milli"),
         F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page after a round trip through web archives, where repeated payloads refer to one record."""
+    found = warc.read_records(warc.archive_pages(read_table(spark, root, "pages")), payloads=False)
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
