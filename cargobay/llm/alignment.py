@@ -345,8 +345,9 @@ def pair_counts(index: DataFrame, pieces: int) -> DataFrame:
 
 def link_scores(index: DataFrame, counts: DataFrame) -> DataFrame:
     """Rows ``(block, place, n_best, count_sum)``: what the documents of each block get back from their pairs."""
+    # Both sides grow with the corpus, so neither is broadcast.
     scored = index.select("pair", "block", "width", "docs", "planes").join(
-        counts.select("pair", "n_links", "best"), "pair").drop("pair")
+        counts.select("pair", "n_links", "best").hint("merge"), "pair").drop("pair")
 
     def add(table: pa.Table) -> pa.Table:
         part = table.combine_chunks().to_batches()[0]
