@@ -7,6 +7,7 @@ from cargobay.functions.columns import (
     is_identifier,
     json_value,
     lenient_int,
+    once,
     ts_lit,
     strip_quotes,
     strip_space,
@@ -19,6 +20,7 @@ __all__ = [
     "is_identifier",
     "json_value",
     "lenient_int",
+    "once",
     "ts_lit",
     "strip_quotes",
     "strip_space",

@@ -6,6 +6,8 @@ inside whole-stage code generation and works with ANSI mode on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), SPACE_EDGES, "")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def json_value(text: Column | str, value_type: str, allow_nan: bool = True) -> Column:
     """The one JSON value that the whole text holds, as ``value_type``; NULL for anything else.
 
@@ -55,17 +62,19 @@ def json_value(text: Column | str, value_type: str, allow_nan: bool = True) -> C
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
     values = F.from_json(F.concat(F.lit("["), _col(text), F.lit(f',{{"{END_MARK}":0}}]')), f"array<{value_type}>", strict)
-    last = F.get(values, F.lit(1))
-    if value_type.startswith("map<"):
-        marked = F.map_contains_key(last, END_MARK)
-    else:
-        marked = F.try_variant_get(last, f"$.{END_MARK}", "int").isNotNull()
-    value = F.when((F.size(values) == 2) & marked, F.get(values, F.lit(0)))
-    if not value_type.startswith("map<"):
-        return value
-    entries = F.map_entries(value)
-    last = F.filter(entries, lambda x, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda y: y["key"] == x["key"]))
-    return F.map_from_entries(last)
+    is_map = value_type.startswith("map<")
+
+    def whole(found: Column) -> Column:
+        last = F.get(found, F.lit(1))
+        marked = F.map_contains_key(last, END_MARK) if is_map else F.try_variant_get(last, f"$.{END_MARK}", "int").isNotNull()
+        return F.when((F.size(found) == 2) & marked, F.get(found, F.lit(0)))
+
+    def last_of_each(entries: Column) -> Column:
+        return F.map_from_entries(F.filter(entries, lambda x, i: ~F.exists(
+            F.slice(entries, i + 2, F.size(entries)), lambda y: y["key"] == x["key"])))
+
+    value = once(values, whole)
+    return once(F.map_entries(value), last_of_each) if is_map else value
 
 
 def lenient_int(c: Column | str) -> Column:

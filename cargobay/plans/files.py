@@ -6,6 +6,7 @@ shared root (or the folder passed in) and return their result rows.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 import pandas as pd
@@ -17,7 +18,7 @@ from cargobay.operators.events import latest_per_key
 from cargobay.session import run_folder, ship_package, use_utc
 from cargobay.sources import archives, delimited
 from cargobay.sources.objects import scan_objects
-from cargobay.sources.tables import read_table, table_exists, write_new
+from cargobay.sources.tables import list_children, read_table, rename_new, write_new
 
 AS_OF = "2026-03-31 00:00:00"
 LOADED_COLUMNS = ["id", "path", "row_no", "cells", "created_at"]
@@ -52,22 +53,36 @@ def strict_csv_rows(spark: SparkSession, root: str, pattern: str = "import_*.csv
     return ops.strict_rows(ops.by_glob(_files(spark, root), pattern))
 
 
+LOADED_FILES = "_files"
+
+
 def load_csv_table(spark: SparkSession, files: DataFrame, table: str, as_of: str = AS_OF) -> dict[str, DataFrame]:
     """Append accepted CSV imports to the table at ``table``; returns the job's outputs.
 
-    Ids continue after the largest id already stored. Headers are checked
-    before anything is written, and the rows go out in one write job, which
-    commits all files together. Outputs: ``rows_inserted`` per file,
-    ``skipped`` records and ``rejected`` files.
+    A load is a folder ``load=<number>`` that holds its rows and, hidden from
+    readers of the table, the files that they come from. It is written
+    elsewhere and published by one rename, so a load that was cut off shows no
+    rows. Files that an earlier load has taken, by path, time and length, are
+    passed over: running a load again adds nothing. Ids continue after the
+    largest one stored; of two loads at once the later fails and can be run
+    again. Outputs: the ``table``, ``rows_inserted`` per new file, ``skipped``
+    records and ``rejected`` files.
     """
-    rows, skipped, rejected = ops.load_rows(files, as_of)
-    if table_exists(spark, table):
+    identity = ["path", "modificationTime", "length"]
+    loads = [int(n.removeprefix("load=")) for n in list_children(spark, table) if n.startswith("load=")]
+    start = 0
+    if loads:
+        taken = spark.read.parquet(*[f"{table}/load={n}/{LOADED_FILES}" for n in loads])
+        files = files.join(taken, identity, "left_anti")
         start = spark.read.parquet(table).select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-        rows = rows.withColumn("id", F.col("id") + start)
-    rows.write.mode("append").parquet(table)
-    stored = spark.read.parquet(table)
+    rows, skipped, rejected = ops.load_rows(files, as_of)
+    if not loads or not files.isEmpty():
+        attempt = f"{table}/_attempts/{uuid.uuid4().hex}"
+        rows.withColumn("id", F.col("id") + start).write.parquet(attempt)
+        files.select(*identity).write.parquet(f"{attempt}/{LOADED_FILES}")
+        rename_new(spark, attempt, f"{table}/load={max(loads, default=0) + 1}")
     inserted = rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    return {"table": stored, "rows_inserted": inserted, "skipped": skipped, "rejected": rejected}
+    return {"table": spark.read.parquet(table), "rows_inserted": inserted, "skipped": skipped, "rejected": rejected}
 
 
 def csv_table_load(spark: SparkSession, root: str, table: str | None = None, as_of: str = AS_OF,
@@ -98,7 +113,7 @@ def csv_load_report(spark: SparkSession, root: str, as_of: str = AS_OF, pattern:
 
 def read_loaded_table(spark: SparkSession, table: str) -> DataFrame:
     """The loaded table; a missing table raises ``TableNotFound``."""
-    if not table_exists(spark, table):
+    if not any(name.startswith("load=") for name in list_children(spark, table)):
         raise TableNotFound(f"table {table} does not exist")
     return spark.read.parquet(table)
 
@@ -115,7 +130,7 @@ def loaded_table_page(spark: SparkSession, root: str, limit: int = 100, offset:
 
 def people_csv_etl(spark: SparkSession, root: str, out: str | None = None, pattern: str = "persone_*.csv"
                    ) -> DataFrame:
-    """Valid people from ';' CSV files, also written as one ';' CSV output."""
+    """Valid people from ';' CSV files, also written as one ';' CSV output in place of an earlier one."""
     people = ops.people_from_csv(ops.by_glob(_files(spark, root), pattern), ";")
     delimited.write_delimited(people.select(*ops.PEOPLE_COLUMNS), out or run_folder(spark, "people_csv"), ";")
     return people

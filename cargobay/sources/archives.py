@@ -9,6 +9,7 @@ directory entries (names ending in '/') are ignored.
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -40,7 +41,7 @@ ENTRY_DDL = ("archive string, folder string, entry_no bigint, entry_name string,
 # Why an archive is rejected: each reason starts with one of these texts.
 TOO_LARGE, UNREADABLE = "archive larger than", "cannot open archive"
 READ_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, EOFError, OSError, RuntimeError,
-               NotImplementedError, zlib.error)
+               NotImplementedError, zlib.error, lzma.LZMAError)
 
 
 def archive_folder(key: str) -> str:

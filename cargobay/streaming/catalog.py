@@ -19,8 +19,8 @@ class ChangeLog:
 
     The streaming aggregation holds the current winner of every key in the
     checkpointed state store; each micro-batch appends only the keys it
-    updated under ``batch_id=<id>`` (a replayed batch overwrites its own
-    folder). The table is the latest row per key across the change files.
+    updated under ``batch_id=<id>`` (a replayed batch finds its folder and
+    leaves it). The table is the latest row per key across the change files.
     Every ``compact_every`` batches the current table is written as a base
     (``_base/v=<id>``); readers then take the newest base plus the change
     files after it, so a read never grows with the number of batches.

@@ -195,8 +195,8 @@ def test_delimited_round_trip_keeps_text_and_nulls(spark, tmp_path):
     assert back.columns == ["nome", "cognome", "eta"]
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         [("Ada", "Rossi; Bianchi", "41.9"), ("Bo", None, "30"), ('Cy "q"', "line\nbreak", None)], key=repr)
-    with pytest.raises(FileExistsError):
-        write_delimited(df, out, ";")
+    write_delimited(df.limit(1), out, ";")
+    assert read_delimited(spark, out, ";").count() == 1
 
 
 def test_workbook_csv_manifest_counts_lines_and_quotes(spark, tmp_path):
