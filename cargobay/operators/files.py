@@ -102,7 +102,11 @@ def strict_rows(files: DataFrame) -> DataFrame:
     and reason 'invalid_header'. Empty fields stay ''. Accepted plus rejected
     records equal the input records.
     """
-    records = delimited.csv_records(files, ",", reuse=True)
+    return strict_records(delimited.csv_records(files, ",", reuse=True))
+
+
+def strict_records(records: DataFrame) -> DataFrame:
+    """``strict_rows`` over records that are parsed already; they are read several times."""
     checks = _header_checks(records)
     body = records.filter(F.col("record_no") > 0).join(checks.select("path", "names", "header_error"), "path")
     ok = F.size("fields") == F.size("names")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cargobay.operators import files as ops
 from cargobay.operators.events import latest_per_key
 from cargobay.session import run_folder, ship_package, use_utc
-from cargobay.sources import archives, delimited
+from cargobay.sources import archives, delimited, ranges
 from cargobay.sources.objects import scan_objects
 from cargobay.sources.tables import list_children, read_table, rename_new, write_new
 
@@ -56,6 +56,11 @@ def strict_csv_rows(spark: SparkSession, root: str, pattern: str = "import_*.csv
 LOADED_FILES = "_files"
 
 
+def strict_csv_file_rows(spark: SparkSession, paths: list[str], range_bytes: int = ranges.RANGE_BYTES) -> DataFrame:
+    """``strict_csv_rows`` for CSV files of any size in a store; each is parsed by as many tasks as it has ranges."""
+    return ops.strict_records(ranges.csv_file_records(spark, paths, ",", range_bytes))
+
+
 def load_csv_table(spark: SparkSession, files: DataFrame, table: str, as_of: str = AS_OF) -> dict[str, DataFrame]:
     """Append accepted CSV imports to the table at ``table``; returns the job's outputs.
 

@@ -48,7 +48,11 @@ class ChangeLog:
             return None
         if where is not None:
             rows = rows.filter(where)
-        return events.latest_per_key(rows, self.keys, ["batch_id"]).select(*self.columns)
+        return self._merged(rows).select(*self.columns)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """One row per key from all of its stored rows."""
+        return events.latest_per_key(rows, self.keys, ["batch_id"])
 
     def current(self, spark: SparkSession, upto: int | None = None, where: Column | None = None) -> DataFrame | None:
         """The table, after batch ``upto`` if given; ``where`` may only test key columns."""

@@ -55,6 +55,8 @@ def test_alarm_stream_with_late_files_equals_batch(spark):
     want = monitoring_jobs.alarm_evaluation(spark, root)
     key = ["rule", "dimension", "window_start", "state"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+    # No batch leaves anything in the state store, so the stream can run for ever.
+    assert not os.path.exists(f"{work}/out/_checkpoint/state")
     changes = spark.read.parquet(f"{work}/out/alarms").drop("batch_id")
     assert changes.count() > 0
     # A change is emitted once, first ones (without an old state) included.
