@@ -1,13 +1,16 @@
 """Text probabilities by a hidden Markov model over words.
 
-Every word seen at least twice has its own weight in each state. The weights of
-the most frequent words travel with the tasks; those of all others are a table,
-joined by the hash of the word. Words seen once, and unseen ones, share the
-weights of their ending. Training is Baum-Welch: tasks compute expected
-counts over pieces of texts, Spark adds them up, and the driver only sees the
-sums of words that travel. The others move with their ending until the last
-pass, which counts each of them by itself. Scoring runs the scaled forward
-recursion over whole texts.
+Every word seen at least twice has its own weight in each state; words seen
+once, and unseen ones, share the weights of their ending. Training is
+Baum-Welch: tasks compute expected counts over pieces of texts and Spark adds
+them up. In all passes a word moves with its class, which is its ending and a few
+bits of its hash; the last pass then counts each word by itself. Scoring runs the scaled forward recursion over whole texts.
+
+The weights of the most frequent words travel with the tasks; those of the
+others are a table, joined by the hash of the word. That choice only decides
+how weights get to the tasks, not what they are. A Bloom filter of bounded size
+keeps most words seen once out of these joins; those that it lets through are
+counted all the same.
 """
 
 from __future__ import annotations
@@ -27,10 +30,14 @@ from cargobay.llm.store import stored
 from cargobay.llm.words import text_slices, texts_as_bytes
 from cargobay.session import ship_package
 
-ENDINGS = 1024
+# Words with one ending fall into so many classes.
+ENDINGS, SPLIT = 1024, 32
+CLASSES = ENDINGS * SPLIT
 CACHED_WORDS = 1_000_000
 PIECE_WORDS = 256
 COUNTED_AT_ONCE = 4_000_000
+# The largest filter of repeated words has 2^27 bits, which is 16 MiB.
+FILTER_BITS = 27
 
 
 def _tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
@@ -114,14 +121,19 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(bar >= lowest if lowest is not None else F.lit(False))
 
 
+def _classes(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    return endings * SPLIT + (hashes & (SPLIT - 1))
+
+
 @dataclass
 class Vocabulary:
-    """The words whose weights travel, and totals of all words. Symbols are these words by rank, then the endings."""
+    """The words whose weights travel, and totals of all words. Symbols are these words by rank, then classes."""
 
     words: np.ndarray    # sorted hashes
     symbols: np.ndarray  # of these
-    endings: np.ndarray  # by rank
-    mass: np.ndarray     # by symbol: counts of its words, plus one for each and one for unseen words of an ending
+    classes: np.ndarray  # by rank
+    mass: np.ndarray     # by rank: the count, plus one
+    class_mass: np.ndarray  # by class: counts of all its words, plus one for each
     once: np.ndarray     # by ending: the part of words seen once and of unseen ones
     tokens: int
     distinct: int
@@ -131,26 +143,56 @@ class Vocabulary:
         """``counts`` is a stored result of ``word_counts``."""
         tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         top = _most_frequent(counts.where("n > 1"), known_words).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
-        mass, once = np.ones(ENDINGS), np.ones(ENDINGS)
-        for r in counts.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("all"),
-                                              F.sum(F.when(F.col("n") == 1, 2).otherwise(0)).alias("once")).collect():
-            mass[r["ending"]] += r["all"]
-            once[r["ending"]] += r["once"]
-        np.subtract.at(mass, top["ending"].to_numpy(), top["n"].to_numpy() + 1)
-        order = np.argsort(top["word"].to_numpy())
-        return cls(top["word"].to_numpy()[order], order, top["ending"].to_numpy(),
-                   np.concatenate([top["n"].to_numpy() + 1, mass]), once, int(tokens), int(distinct))
-
-
-def encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Rows ``(doc_id, held_out, symbols, rare)``; ``rare`` has the hash of each word that is written as its ending."""
+        class_mass, once = np.zeros(CLASSES), np.ones(ENDINGS)
+        own = (F.col("ending") * SPLIT + F.col("word").bitwiseAND(SPLIT - 1)).alias("class")
+        for r in counts.groupBy(own).agg(F.sum(F.col("n") + 1).alias("all"), F.count_if(F.col("n") == 1).alias("once")).toLocalIterator():
+            class_mass[r["class"]] = r["all"]
+            once[r["class"] // SPLIT] += 2 * r["once"]
+        hashes, n = top["word"].to_numpy(), top["n"].to_numpy()
+        order = np.argsort(hashes)
+        return cls(hashes[order], order, _classes(hashes, top["ending"].to_numpy()), n + 1, class_mass, once, int(tokens), int(distinct))
+
+    @property
+    def everything(self) -> float:
+        """All mass, unseen words included."""
+        return float(self.class_mass.sum() + ENDINGS)
+
+
+def _filter_places(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
+    """The three bits of a filter that stand for each word."""
+    return [(hashes.view(np.uint64) >> np.uint64(shift)).astype(np.int64) & ((1 << bits) - 1) for shift in (0, 18, 36)]
+
+
+def repeated_words(counts: DataFrame, distinct: int) -> np.ndarray:
+    """A Bloom filter of the words seen twice or more: about sixteen bits for each word, within the largest size."""
+    bits = min(FILTER_BITS, max(10, distinct.bit_length() + 3))
+    place = F.explode(F.array(*[F.shiftrightunsigned("word", shift).bitwiseAND((1 << bits) - 1) for shift in (0, 18, 36)]))
+    words = counts.where("n > 1").select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("held")).toArrow()
+    out = np.zeros(1 << bits >> 6, np.int64)
+    out[words.column("at").to_numpy()] = words.column("held").to_numpy()
+    return out
+
+
+def encode(rows: DataFrame, vocabulary: Vocabulary, repeated: np.ndarray) -> DataFrame:
+    """Rows ``(doc_id, held_out, symbols, rare)``.
+
+    Symbols are words of the vocabulary by rank, then classes of other words,
+    then classes once more for training words that the filter shows to be seen
+    once. ``rare`` has the hash of each word of the second kind.
+    """
     words, symbols = vocabulary.words, vocabulary.symbols
+    bits = (len(repeated) << 6).bit_length() - 1
 
     def known(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        again = np.ones(len(hashes), bool)
+        for place in _filter_places(hashes, bits):
+            again &= repeated[place >> 6] >> (place & 63) & 1 == 1
+        others = len(words) + _classes(hashes, endings) + np.where(again, 0, CLASSES)
         if not len(words):
-            return endings
+            return others
         at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-        return np.where(words[at] == hashes, symbols[at], len(words) + endings)
+        return np.where(words[at] == hashes, symbols[at], others)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(known)
@@ -158,8 +200,11 @@ def encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             found, begins = _tokens(texts_as_bytes(part))
             slots = table.slots(found)
             symbol = table.endings[slots]
-            rare = symbol >= len(words)
             ends = np.append(begins[1:], len(slots))
+            # Texts that are not learned from may hold words never seen, which only the counts can tell.
+            unsure = np.repeat(part.column("held_out").to_numpy(zero_copy_only=False).astype(bool), ends - begins)
+            symbol = np.where(unsure & (symbol >= len(words) + CLASSES), symbol - CLASSES, symbol)
+            rare = (symbol >= len(words)) & (symbol < len(words) + CLASSES)
             yield pa.record_batch([
                 part.column("doc_id"), part.column("held_out"),
                 pa.ListArray.from_arrays(pa.array(np.append(begins, len(slots)), pa.int32()), pa.array(symbol, pa.int32())),
@@ -253,97 +298,124 @@ def _spread(lists: str, limit: int) -> Column:
     return F.when(step <= 1, F.col(lists)).otherwise(F.filter(lists, lambda x, i: i % step == 0))
 
 
-def _starting_model(encoded: DataFrame, vocabulary: Vocabulary, own_symbols: int, states: int, sample_rows: int,
+def _starting_model(encoded: DataFrame, classes: np.ndarray, shares: np.ndarray, states: int, sample_rows: int,
                     seed: int) -> MarkovModel:
-    """The first model, from a sample in which all but the ``own_symbols`` most frequent words count by their ending."""
-    v = vocabulary
-    own = min(own_symbols, len(v.words))
-    coarse = np.concatenate([np.arange(own), own + v.endings[own:], own + np.arange(ENDINGS)])
-    mass = np.bincount(coarse, v.mass)
+    """The first model, from a sample in which words count by their class."""
     chosen = bounded_sample(encoded.select("doc_id", "symbols"), sample_rows, "doc_id")
-    sample = [coarse[r.symbols] for r in chosen.select(_spread("symbols", 20_000).alias("symbols")).toLocalIterator()]
-    first = _first_model(sample, mass / mass.sum(), states, seed)
-    return replace(first, emissions=(first.emissions[coarse] * (v.mass / mass[coarse])[:, None]).astype(np.float32))
+    sample = [classes[r.symbols] for r in chosen.select(_spread("symbols", 20_000).alias("symbols")).toLocalIterator()]
+    return _first_model(sample, shares, states, seed)
 
 
 def _entry(states: int) -> np.dtype:
-    """How a word outside the vocabulary is joined: its hash, count and weight in each state."""
-    return np.dtype([("word", "<i8"), ("n", "<i8"), ("weights", "<f4", (states,))])
+    """How a word outside the vocabulary is joined: its hash, its count and the share that each state has in it."""
+    return np.dtype([("word", "<i8"), ("n", "<i8"), ("shares", "<f2", (states,))])
+
+
+@dataclass
+class WordWeights:
+    """Weights of vocabulary words, then of the words seen once or never by ending; and what joined words need."""
+
+    model: MarkovModel
+    by_state: np.ndarray
+    everything: float
+
+    def joined(self, entries: np.ndarray) -> np.ndarray:
+        """Weights of joined words in each state, smoothed towards their overall share."""
+        n = entries["n"][:, None]
+        return ((entries["shares"].astype(np.float64) * n + 100 * (n + 1) / self.everything) / self.by_state).astype(np.float32)
 
 
-def train(encoded: DataFrame, vocabulary: Vocabulary, counts: DataFrame, own_symbols: int = 32_768, states: int = 8,
-          passes: int = 4, sample_rows: int = 2_000, seed: int = 7) -> tuple[MarkovModel, DataFrame]:
+def train(encoded: DataFrame, vocabulary: Vocabulary, counts: DataFrame, states: int = 8, passes: int = 4,
+          sample_rows: int = 2_000, seed: int = 7) -> tuple[WordWeights, DataFrame]:
     """Baum-Welch over all rows of ``encoded``; only the starting point comes from a sample.
 
-    Returns the model and rows ``(word, entry)`` for the words outside the
+    Returns the weights and rows ``(word, entry)`` for the words outside the
     vocabulary. Emissions are smoothed towards the overall share of each word.
     """
-    own, size = len(vocabulary.words), len(vocabulary.mass)
-    everything = vocabulary.mass.sum()
-    shares = vocabulary.mass / everything
-    model = _starting_model(encoded, vocabulary, own_symbols, states, sample_rows, seed)
+    own = len(vocabulary.words)
+    size = own + 2 * CLASSES
+    everything = vocabulary.everything
+    classes = np.concatenate([vocabulary.classes, np.arange(CLASSES), np.arange(CLASSES)]).astype(np.int64)
+    shares = (vocabulary.class_mass + 1e-3) / everything
+    model = _starting_model(encoded, classes, shares, states, sample_rows, seed)
     names = [f"s{k}" for k in range(states)]
 
-    for left in reversed(range(passes)):
-        def count(batches: Iterator[pa.RecordBatch], model: MarkovModel = model, last: bool = not left) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((size + states + 1, states))
+    def pass_over(model: MarkovModel, last: bool) -> DataFrame:
+        """Sums by row (symbols or classes, then moves, then starts), and by word in the last pass."""
+        rows = size if last else CLASSES
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((rows + states + 1, states))
+            # A word's own symbol has the weights of its class.
+            wide = replace(model, emissions=model.emissions[classes]) if last else model
             for batch in batches:
                 symbols, begins, lengths = _pieces(batch.column(0))
-                words, used = np.zeros(0, np.int64), model
+                words, used = np.zeros(0, np.int64), wide
                 if last:
-                    # Each word outside the vocabulary becomes a symbol of this batch, with the weights of its ending.
+                    # Each word to be joined becomes a symbol of this batch.
                     words, first, nth = np.unique(batch.column(1).flatten().to_numpy(), return_index=True, return_inverse=True)
-                    at = np.flatnonzero(symbols >= own)
-                    endings = symbols[at[first]]
+                    at = np.flatnonzero((symbols >= own) & (symbols < own + CLASSES))
+                    shared = symbols[at[first]]
                     symbols = symbols.copy()
                     symbols[at] = size + nth
-                    used = replace(model, emissions=np.concatenate([model.emissions, model.emissions[endings]]))
+                    used = replace(wide, emissions=np.concatenate([wide.emissions, wide.emissions[shared]]))
+                else:
+                    symbols = classes[symbols]
                 single = np.zeros((len(words), states))
                 for low in range(0, len(begins), 4096):
                     start, moved, emitted = used.expected_counts(symbols, begins[low:low + 4096], lengths[low:low + 4096])
-                    total[:size] += emitted[:size]
-                    single += emitted[size:]
-                    total[size:-1] += moved
+                    total[:rows] += emitted[:rows]
+                    single += emitted[rows:]
+                    total[rows:-1] += moved
                     total[-1] += start
                 if len(words):
-                    np.add.at(total, endings, single)
-                    yield pa.record_batch([pa.nulls(len(words), pa.int64()), pa.array(words),
+                    np.add.at(total, shared, single)
+                    yield pa.record_batch([pa.nulls(len(words), pa.int32()), pa.array(words),
                                            *(pa.array(x, pa.float32()) for x in single.T.astype(np.float32))], ["row", "word", *names])
-            rows = np.flatnonzero(total.any(axis=1))
-            yield pa.record_batch([pa.array(rows), pa.nulls(len(rows), pa.int64()),
-                                   *(pa.array(x) for x in total[rows].T.astype(np.float32))], ["row", "word", *names])
+            found = np.flatnonzero(total.any(axis=1))
+            yield pa.record_batch([pa.array(found, pa.int32()), pa.nulls(len(found), pa.int64()),
+                                   *(pa.array(x) for x in total[found].T.astype(np.float32))], ["row", "word", *names])
+
+        sums = encoded.select("symbols", "rare").mapInArrow(count, "row int, word long, " + ", ".join(f"{n} float" for n in names))
+        return sums.groupBy("row", "word").agg(*[F.sum(n).cast("float").alias(n) for n in names])
 
-        sums = encoded.select("symbols", "rare").mapInArrow(count, "row long, word long, " + ", ".join(f"{n} float" for n in names))
-        sums = sums.groupBy("row", "word").agg(*[F.sum(n).cast("float").alias(n) for n in names])
-        sums = sums if left else stored(sums, "expected-counts")
+    def added_up(sums: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Emissions by row, and the moves and starts of the next model."""
         found = sums.where("row IS NOT NULL").drop("word").toArrow().to_pandas()
-        total = np.zeros((size + states + 1, states))
+        total = np.zeros((rows + states + 1, states))
         total[found["row"]] = found[names]
-        emitted, moved, start = total[:size], total[size:-1] + 0.1, total[-1] + 0.1
-        by_state = emitted.sum(axis=0) + 100
-        model = MarkovModel(start / start.sum(), moved / moved.sum(axis=1, keepdims=True),
-                            ((emitted + 100 * shares[:, None]) / by_state).astype(np.float32))
-
-    rare = sums.where("word IS NOT NULL").join(counts, "word")
-    # What is left of an ending are the words seen once.
-    once = np.zeros((ENDINGS, states))
-    for r in rare.where("n = 1").groupBy("ending").agg(*[F.sum(n).alias(n) for n in names]).collect():
-        once[r["ending"]] = r[1:]
-    model.emissions[own:] = (once + 100 * vocabulary.once[:, None] / everything) / by_state
+        moved, start = total[rows:-1] + 0.1, total[-1] + 0.1
+        return total[:rows], moved / moved.sum(axis=1, keepdims=True), start / start.sum()
+
+    for _ in range(passes - 1):
+        emitted, moves, start = added_up(pass_over(model, False), CLASSES)
+        model = MarkovModel(start, moves, ((emitted + 100 * shares[:, None]) / (emitted.sum(axis=0) + 100)).astype(np.float32))
+    sums = stored(pass_over(model, True), "expected-counts")
+    emitted, moves, start = added_up(sums, size)
+    by_state = emitted.sum(axis=0) + 100
+    words = sums.where("word IS NOT NULL").join(counts, "word")
+    once = emitted[own + CLASSES:].reshape(ENDINGS, SPLIT, states).sum(axis=1)
+    for r in words.where("n = 1").groupBy("ending").agg(*[F.sum(n).alias(n) for n in names]).collect():
+        once[r["ending"]] += r[1:]
+    emissions = np.concatenate([emitted[:own] + 100 * vocabulary.mass[:, None] / everything,
+                                once + 100 * vocabulary.once[:, None] / everything]) / by_state
+    weights = WordWeights(MarkovModel(start, moves, emissions.astype(np.float32)), by_state, everything)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = np.zeros(batch.num_rows, _entry(states))
             entries["word"], entries["n"] = batch.column(0), batch.column(1)
-            expected = np.stack([np.asarray(x) for x in batch.columns[2:]], axis=1)
-            entries["weights"] = (expected + 100 * (entries["n"][:, None] + 1) / everything) / by_state
+            expected = np.stack([np.asarray(x.fill_null(0)) for x in batch.columns[2:]], axis=1)
+            entries["shares"] = expected / np.maximum(expected.sum(axis=1, keepdims=True), 1e-30)
             yield pa.record_batch([batch.column(0), pa.array(entries.view(f"V{entries.itemsize}").tolist(), pa.binary())], ["word", "entry"])
 
-    return model, rare.select("word", "n", *names).mapInArrow(pack, "word long, entry binary")
+    # Words seen once need their count only, and may have no sums.
+    every = counts.join(sums.where("word IS NOT NULL").drop("row"), "word", "left")
+    return weights, every.select("word", "n", *names).mapInArrow(pack, "word long, entry binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                own_symbols: int = 32_768, known_words: int = 200_000, **options) -> DataFrame:
+                known_words: int = 200_000, **options) -> DataFrame:
     """Rows ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``, one per input row.
 
     Learns from all rows where ``held_out`` is not true and scores every row.
@@ -352,17 +424,18 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     add-one word counts, ``score`` that by the hidden Markov model; ``n_known``
     counts tokens seen in training. Rows with a null id are scored as well.
     The weights of at most ``known_words`` words travel with the tasks, those
-    of the others are joined; ``own_symbols`` of them start with their own.
+    of the others are joined, which changes no score beyond rounding.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = stored(word_counts(rows.where("NOT held_out")), "word-counts")
     vocabulary = Vocabulary.of(counts, known_words)
-    encoded = stored(encode(rows, vocabulary).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
-    model, weights = train(encoded.where("NOT held_out"), vocabulary, counts, own_symbols, **options)
-    own, size, entry = len(vocabulary.words), len(vocabulary.mass), _entry(len(model.start))
-    logs = np.append(np.log10(vocabulary.mass[:own]), np.zeros(ENDINGS))
+    repeated = repeated_words(counts, vocabulary.distinct)
+    encoded = stored(encode(rows, vocabulary, repeated).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+    weights, entries = train(encoded.where("NOT held_out"), vocabulary, counts, **options)
+    own, entry = len(vocabulary.words), _entry(len(weights.by_state))
+    logs = np.concatenate([np.log10(vocabulary.mass), np.zeros(CLASSES), np.full(CLASSES, np.log10(2))])
     once = np.log10(vocabulary.once)
     total = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
 
@@ -379,22 +452,29 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             words = rare.flatten().to_numpy()
             at = np.searchsorted(joined["word"][:-1], words)
             at[joined["word"][at] != words] = len(joined) - 1
-            n = joined["n"][at]
-            owner = np.repeat(np.arange(part.num_rows), rare.value_lengths().to_numpy())
-            counted = np.add.reduceat(logs[symbols], begins) + np.bincount(owner, np.log10(n + 1), part.num_rows)
-            places = np.flatnonzero(symbols >= own)
-            shared = np.where(n > 1, 0, np.log10(n + 1) - once[symbols[places] - own])
-            symbols[places[n > 1]] = size + at[n > 1]
-            path = replace(model, emissions=np.concatenate([model.emissions, joined["weights"]])).log10_probability(
-                symbols, begins, lengths)
+            owner = np.repeat(np.arange(part.num_rows), lengths)
+            places = np.flatnonzero((symbols >= own) & (symbols < own + CLASSES))
+            seen = np.ones(len(symbols), np.int64)  # of words outside the vocabulary
+            seen[places] = joined["n"][at]
+            counted = logs[symbols]
+            counted[places] = np.log10(seen[places] + 1)
+            # Words outside the vocabulary have the weights of their ending, unless they were seen twice.
+            symbols = np.where(symbols >= own, own + (symbols - own) % CLASSES // SPLIT, symbols)
+            shared = np.flatnonzero((symbols >= own) & (seen <= 1))
+            parts = np.zeros(len(symbols))
+            parts[shared] = np.log10(seen[shared] + 1) - once[symbols[shared] - own]
+            single = joined["n"][at] > 1
+            symbols[places[single]] = own + ENDINGS + at[single]
+            emissions = np.concatenate([weights.model.emissions, weights.joined(joined)])
+            path = replace(weights.model, emissions=emissions).log10_probability(symbols, begins, lengths)
             yield pa.record_batch([
                 part.column("doc_id"), part.column("held_out"), pa.array(lengths),
-                pa.array(lengths - np.bincount(owner, n == 0, part.num_rows).astype(np.int64)),
-                pa.array(np.full(part.num_rows, vocabulary.tokens)), pa.array(counted - lengths * total),
-                pa.array(path + np.bincount(owner, shared, part.num_rows)),
+                pa.array(lengths - np.bincount(owner, seen == 0, part.num_rows).astype(np.int64)),
+                pa.array(np.full(part.num_rows, vocabulary.tokens)), pa.array(np.add.reduceat(counted, begins) - lengths * total),
+                pa.array(path + np.add.reduceat(parts, begins)),
             ], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    entries = encoded.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(weights, "word").groupBy(
+    joined = encoded.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(entries, "word").groupBy(
         "row").agg(F.collect_list("entry").alias("entries"))
-    return encoded.join(entries, "row", "left").select("doc_id", "held_out", "symbols", "rare", "entries").mapInArrow(
+    return encoded.join(joined, "row", "left").select("doc_id", "held_out", "symbols", "rare", "entries").mapInArrow(
         forward, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

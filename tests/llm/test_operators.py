@@ -307,7 +307,7 @@ def test_quality_rules_on_held_out_rows(spark, docs, empty):
 
 
 def test_base_scores_are_exact_and_the_model_beats_them(docs, rows, empty):
-    out = hmm.score_texts(docs, F.col("doc_id") % 7 == 2, own_symbols=200, known_words=250, states=3).toPandas()
+    out = hmm.score_texts(docs, F.col("doc_id") % 7 == 2, known_words=250, states=3).toPandas()
     counts, texts = {}, [(r[0], (r[1] or "").lower().split() + [""]) for r in rows]
     for i, words in texts:
         if i is None or i % 7 != 2:
@@ -330,9 +330,10 @@ def test_rare_words_tell_states_apart_whatever_travels(spark):
     texts = [(i, " ".join(rng.choices(subjects[i % 2], k=60))) for i in range(80)]
     mixed = [(1000 + i, " ".join(rng.choices(subjects[0] + subjects[1], k=60))) for i in range(20)]
     frame = spark.createDataFrame([*texts, *mixed], "doc_id long, text string")
-    few, all_travel = (hmm.score_texts(frame, F.col("doc_id") >= 70, own_symbols=10, known_words=k, states=2)
+    few, all_travel = (hmm.score_texts(frame, F.col("doc_id") >= 70, known_words=k, states=2)
                        .toPandas().set_index("doc_id").sort_index() for k in (10, 1000))
     assert np.allclose(few.base_score, all_travel.base_score)
+    assert np.allclose(few.score, all_travel.score, rtol=1e-4)
     for out in (few, all_travel):
         gain = out.score - out.base_score
         assert gain.loc[70:79].mean() > gain.loc[1000:].mean() + 5
@@ -342,9 +343,10 @@ def test_starting_model_sees_long_texts_to_their_end(spark):
     """A made-up text that changes its subject after 30,000 words."""
     docs = spark.createDataFrame([(1, "early " * 30_000 + "late " * 30_000), (2, "early " * 50)], "doc_id long, text string")
     vocabulary = hmm.Vocabulary.of(hmm.word_counts(docs), 10)
-    encoded = hmm.encode(docs.withColumn("held_out", F.lit(False)), vocabulary)
-    model = hmm._starting_model(encoded, vocabulary, 10, 2, 10, 7)
-    early, late = model.emissions[:2]
+    encoded = hmm.encode(docs.withColumn("held_out", F.lit(False)), vocabulary, np.zeros(16, np.int64))
+    shares = (vocabulary.class_mass + 1e-3) / vocabulary.everything
+    classes = np.concatenate([vocabulary.classes, np.arange(hmm.CLASSES), np.arange(hmm.CLASSES)])
+    early, late = hmm._starting_model(encoded, classes, shares, 2, 10, 7).emissions[vocabulary.classes[:2]]
     assert (late / early).max() > 0.9 and (late / early).min() < 0.5
 
 
