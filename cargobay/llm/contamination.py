@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargobay.llm.words import text_slices, texts_as_bytes
+from cargobay.llm.words import mix, text_slices, texts_as_bytes
 from cargobay.session import ship_package
 
 SLICE_BYTES = 8 << 20
@@ -48,7 +48,7 @@ class PassageFinder:
     """Finds a block of benchmark items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], similarity: float = 0.8, recall: float = 0.95,
-                 min_words: int = 5, samples: int = 3, seed: int = 7):
+                 min_words: int = 1, samples: int = 3, seed: int = 7):
         self.ids: dict[bytes, int] = {}
         self.share = 1 - similarity
         self.samples = samples
@@ -68,16 +68,18 @@ class PassageFinder:
         self.longest = max(self.items, default=0)
         self.pad = self.longest + self.edits(self.longest) + 1
         self.rng = np.random.default_rng(seed)
-        self.coins = np.zeros((0, 2 * self.longest, len(self.ids) + 1), bool)
+        # The coin of a walk, step and word is the top bit of a product, so that none need be stored.
+        self.odds = np.zeros((0, 2 * self.longest), np.uint64)
+        self.mixed = mix(np.arange(1, len(self.ids) + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         self.steps = np.random.default_rng(seed).random((MOST_WALKS, samples))
         # By length; lengths without keys are compared with every item.
         self.keys: dict[int, np.ndarray] = {}
         trials = {n: self._trials(words, n) for n, (_, words) in self.items.items()}
         again = {n: np.zeros(TRIALS, bool) for n in trials}
-        while trials and len(self.coins) < MOST_WALKS:
-            more = self.rng.random((4, *self.coins.shape[1:])) < 0.5
-            self.coins = np.concatenate([self.coins, more])
-            count = len(self.coins)
+        while trials and len(self.odds) < MOST_WALKS:
+            more = self.rng.integers(1 << 63, size=(4, self.odds.shape[1]), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            self.odds = np.concatenate([self.odds, more])
+            count = len(self.odds)
             for n, (items, changed) in list(trials.items()):
                 same = self._walk(*self._padded(items), n, count, count - 4) == self._walk(*self._padded(changed), n, count, count - 4)
                 again[n] |= same.any(axis=0)
@@ -100,12 +102,11 @@ class PassageFinder:
         wanted = np.sort((self.steps[first:end] * 2 * n).astype(int), axis=1)
         place = np.zeros((end - first, len(at)), np.int32)
         keys = np.zeros(place.shape, np.int64)
-        walks = np.arange(first, end)[:, None]
         for step in range(wanted.max() + 1):
             now = np.where(place < n, words[at + np.minimum(place, n - 1)], 0)
             for hit in (wanted == step).T:
                 keys[hit] = keys[hit] * (len(self.ids) + 1) + now[hit]
-            place += self.coins[walks, step, now]
+            place += (self.odds[first:end, step, None] * self.mixed[now] >> np.uint64(63)).astype(np.int32)
         return keys
 
     def _trials(self, words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,8 +218,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     A passage is an item with edits in at most a fifth of its words
     (``similarity`` 0.8); words compare in lower case (A-Z). Of overlapping
     finds of one item the closest counts. Null texts have no passages. Items
-    with a null id or text, or with fewer than ``min_words`` (5) words, are
-    passed over. Without items or documents the result is empty.
+    of fewer than five words leave no room for an edit and are found as they
+    are; ``min_words`` can pass over short ones. Items without an id or a word
+    are not looked for. Without items or documents the result is empty.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

@@ -335,7 +335,7 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, counts: DataFrame, states:
     own = len(vocabulary.words)
     size = own + 2 * CLASSES
     everything = vocabulary.everything
-    classes = np.concatenate([vocabulary.classes, np.arange(CLASSES), np.arange(CLASSES)]).astype(np.int64)
+    classes = np.concatenate([vocabulary.classes, np.arange(CLASSES), np.arange(CLASSES)]).astype(np.int32)
     shares = (vocabulary.class_mass + 1e-3) / everything
     model = _starting_model(encoded, classes, shares, states, sample_rows, seed)
     names = [f"s{k}" for k in range(states)]
@@ -362,8 +362,8 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, counts: DataFrame, states:
                 else:
                     symbols = classes[symbols]
                 single = np.zeros((len(words), states))
-                for low in range(0, len(begins), 4096):
-                    start, moved, emitted = used.expected_counts(symbols, begins[low:low + 4096], lengths[low:low + 4096])
+                for low in range(0, len(begins), 1024):
+                    start, moved, emitted = used.expected_counts(symbols, begins[low:low + 1024], lengths[low:low + 1024])
                     total[:rows] += emitted[:rows]
                     single += emitted[rows:]
                     total[rows:-1] += moved

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from cargobay.llm.sample import bounded_sample
 from cargobay.llm.words import segment_sums, text_slices, texts_as_bytes
@@ -97,7 +98,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Fit the classifiers on at most ``sample_rows`` rows with a text and a language.
 
     Only sums of trigrams per language and one row of means per sampled text
-    reach the driver. At least one labelled row is needed.
+    reach the driver. Without a labelled row the model knows no language, and
+    every prediction is ``und``.
     """
     ship_package(docs.sparkSession)
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
@@ -122,7 +124,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique())
     if not languages:
-        raise ValueError("no labelled text to learn from")
+        none = np.zeros(0)
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << TRIGRAM_BITS, 0), np.float32), none, none, none)
     held = np.zeros((len(languages), 1 << TRIGRAM_BITS))
     held[np.searchsorted(languages, found["lang"]), found["trigram"]] = found["n"]
     share = (held + 0.5) / (held + 0.5).sum(axis=1, keepdims=True)
@@ -149,18 +152,24 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     Whole texts are read. Null texts and texts without a letter are ``und``
     with score 0. A text is ambiguous if no codeword is clearly the nearest,
     that is if its score lies under ``ambiguous_below``. Ties go to the
-    language that sorts first.
+    language that sorts first. Earlier columns of the three names are replaced.
     """
     ship_package(docs.sparkSession)
     added = ("lang_pred", "score", "ambiguous")
     kept = [c for c in docs.columns if c not in added]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).cast("string").alias("__text"),
                        _has_letter(F.col(text_col)).alias("__letter"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-2])
+    schema = StructType([*rows.schema.fields[:-2], StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("ambiguous", BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN])
         for part in text_slices(batches, "__text"):
+            if not model.languages:
+                n = part.num_rows
+                yield pa.record_batch([*part.columns[:-2], pa.array([UNKNOWN] * n), pa.array(np.zeros(n)), pa.array(np.zeros(n, bool))],
+                                      [*kept, *added])
+                continue
             near = model.decode(_mean_weights(texts_as_bytes(part, "__text"), model.weights))
             letter = part.column("__letter").to_numpy(zero_copy_only=False).astype(bool)
             best = np.where(letter, near.argmax(axis=1), len(model.languages))
@@ -169,7 +178,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
                 [*part.columns[:-2], pa.array(names[best].tolist(), pa.string()), pa.array(score),
                  pa.array(letter & (score < ambiguous_below))], [*kept, *added])
 
-    return rows.mapInArrow(run, f"{schema}, lang_pred string, score double, ambiguous boolean")
+    return rows.mapInArrow(run, schema)
 
 
 def _has_letter(text: Column) -> Column:

@@ -33,7 +33,13 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _scaled(x: np.ndarray) -> np.ndarray:
+    """Vectors times a power of two, which rounds nothing, so that no square leaves the range of doubles."""
+    return np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, keepdims=True))[1])
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
+    x = _scaled(x)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -186,7 +192,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
         query_ids, vec_ids = (x.column("vec_id").to_numpy() for x in (asked, held))
         found = []
         if len(query_ids) and len(vec_ids):
-            q, v = _matrix(asked.column("vector")), _matrix(held.column("vector"))
+            q, v = (_scaled(_matrix(x.column("vector"))) for x in (asked, held))
             q_norm, v_norm = np.sqrt((q * q).sum(1)), np.sqrt((v * v).sum(1))
             for start in range(0, len(q), 200):
                 row, column = scan_list(q[start:start + 200], v, index.rotation, k + 1)

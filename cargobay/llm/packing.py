@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,8 +111,8 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 def _group_packer(capacity: int, number: int, last: bool):
     """The function that packs one group in a round; ``__kept`` marks the sequences that stay."""
-    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        lengths = group["length"].to_numpy(np.int64)
+    def run(key: tuple, group: pa.Table) -> pa.Table:
+        lengths = group.column("length").to_numpy().astype(np.int64)
         placed = best_fit_decreasing(lengths, capacity)
         fill = np.bincount(placed, lengths)
         certified = len(fill) == least_sequences(lengths, capacity)
@@ -122,13 +121,13 @@ def _group_packer(capacity: int, number: int, last: bool):
             kept[:] = True
             kept[fill.argmin()] = False
         order = np.argsort(placed, kind="stable")
-        group, placed, lengths = group.iloc[order], placed[order], lengths[order]
+        group, placed, lengths = group.drop_columns("__group").take(order), placed[order], lengths[order]
         before = np.cumsum(lengths) - lengths
         first = np.concatenate([[True], placed[1:] != placed[:-1]])
         offset = before - np.repeat(before[first], np.bincount(placed))
-        return group.drop(columns="__group").assign(
-            sequence_id=(number << 56) + (int(key[0]) << 24) + placed, offset=offset,
-            certified=certified, __kept=kept[placed])
+        added = {"sequence_id": (number << 56) + (key[0].as_py() << 24) + placed, "offset": offset,
+                 "certified": np.full(len(placed), certified), "__kept": kept[placed]}
+        return pa.table([*group.columns, *map(pa.array, added.values())], [*group.column_names, *added])
     return run
 
 
@@ -151,7 +150,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
 
         dealt = rest.withColumn("__group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
         schema = ", ".join(f"`{n}` {t}" for n, t in rest.dtypes)
-        packed = stored(dealt.groupBy("__group").applyInPandas(
+        packed = stored(dealt.groupBy("__group").applyInArrow(
             _group_packer(capacity, number, last),
             f"{schema}, sequence_id long, offset long, certified boolean, __kept boolean"), "packed")
         done.append(packed.where("__kept").drop("__kept"))

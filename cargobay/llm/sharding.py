@@ -31,7 +31,8 @@ def assign_shards(rows: DataFrame, keys: list[str], size_col: str, limit: int) -
     length. No shard holds more than ``limit`` bytes by ``size_col``, except
     for a single row that is larger by itself. Rows of one key stay together
     while they fit. A key over the limit is split by rows, also when rows are
-    equal. Null keys are a key of their own; null sizes count as zero. An empty
+    equal. Columns of other names stay as they are; earlier ``shard`` and
+    ``shard_bits`` are replaced. Null keys are a key of their own; null sizes count as zero. An empty
     table stays empty.
     """
     key = F.xxhash64(*[F.struct(F.col(f"`{k}`")) for k in keys])
@@ -39,7 +40,9 @@ def assign_shards(rows: DataFrame, keys: list[str], size_col: str, limit: int) -
     address = F.shiftleft(F.shiftrightunsigned(key, 64 - KEY_BITS), ADDRESS_BITS - KEY_BITS).bitwiseOR(
         F.shiftrightunsigned(own, 64 - (ADDRESS_BITS - KEY_BITS)))
     size = F.coalesce(F.col(f"`{size_col}`").cast("long"), F.lit(0))
-    rest = stored(rows.withColumns({"__address": address, "__size": size}), "addressed-rows")
+    # The columns of the rows travel in a struct, where no name can clash.
+    rest = stored(rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"),
+                              address.alias("__address"), size.alias("__size")), "addressed-rows")
     done, used = [], 0
     while True:
         total = rest.agg(F.coalesce(F.sum("__size"), F.lit(0))).first()[0]
@@ -64,7 +67,8 @@ def assign_shards(rows: DataFrame, keys: list[str], size_col: str, limit: int) -
         out = out.unionByName(more)
     shard = F.when(F.col("shard_bits") == 0, "").otherwise(F.expr(
         f"lpad(bin(shiftright(__address, {ADDRESS_BITS} - shard_bits)), shard_bits, '0')"))
-    return out.select(*[F.col(f"`{c}`") for c in rows.columns], shard.alias("shard"), "shard_bits")
+    kept = [F.col(f"row.`{c}`") for c in rows.columns if c not in ("shard", "shard_bits")]
+    return out.select(*kept, shard.alias("shard"), "shard_bits")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -133,9 +133,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "fingerprint", "first_id", "root")
     # Few fingerprints have links: only their components need another grouping.
     least = named.where("root IS NOT NULL").groupBy("root").agg(F.min("first_id").alias("least_id"))
-    named = named.join(least, "root", "left").select(
-        "fingerprint", F.coalesce("root", "fingerprint").alias("component"),
-        F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("least_id")).alias("component_id"))
+    linked = named.where("root IS NOT NULL").join(least, "root").select(
+        "fingerprint", F.col("root").alias("component"), F.col("least_id").alias("component_id"))
+    named = linked.union(named.where("root IS NULL").select(
+        "fingerprint", F.col("fingerprint").alias("component"), F.col("first_id").alias("component_id")))
     return rows.join(stored(named, "named-fingerprints"), "fingerprint").select(
         "doc_id", "text_hash", "fingerprint", "component", "component_id")
 

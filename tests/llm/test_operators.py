@@ -214,8 +214,7 @@ def test_language_on_held_out_rows(docs, rows, empty):
     assert {r.doc_id for r in out if r.lang_pred == "und"} == {200, 201, 202, 203}
     assert all(0 <= r.score <= 1 for r in out)
     assert language.predict(empty, model).count() == 0
-    with pytest.raises(ValueError):
-        language.train(empty)
+    assert language.predict(docs, language.train(empty)).where("lang_pred != 'und' OR score != 0").isEmpty()
 
 
 def test_codewords_differ():
