@@ -26,18 +26,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     if docs.where("lang IS NOT NULL AND text != ''").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict(docs, language.train(docs), ambiguous_below=0.5)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")).select(*docs.columns)
+    # The documents' own columns travel in a struct, out of reach of those that the prediction adds.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
+    found = language.predict(whole, language.train(docs), ambiguous_below=0.5)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove three-line windows seen before; ``n_chars`` follows the text."""
-    found = lines.dedup_lines(docs)
+    own = {f"own_{i}": c for i, c in enumerate(docs.columns) if c in ("n_lines", "n_removed")}
+    found = lines.dedup_lines(docs.withColumnsRenamed({c: n for n, c in own.items()}))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(kind))
                                  .otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+    return found.drop(*own.values()).withColumnsRenamed(own).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
