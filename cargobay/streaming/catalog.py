@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargobay.functions import strip_quotes
 from cargobay.operators import catalog, events
 from cargobay.session import run_folder, use_utc
-from cargobay.sources.tables import table_exists, write_once
+from cargobay.sources.tables import table_exists, version_path, write_once
 from cargobay.streaming.batches import VersionedTable, run_stream, table_stream, write_batch_output
 
 AS_OF = "2026-03-31 00:00:00"
@@ -37,9 +37,9 @@ class ChangeLog:
         after = -1
         if base_versions:
             after = base_versions[-1]
-            rows = spark.read.parquet(f"{self.bases.path}/v={after:012d}").withColumn("batch_id", F.lit(after))
+            rows = self._stored(spark, version_path(self.bases.path, after)).withColumn("batch_id", F.lit(after))
         if table_exists(spark, self.path):
-            changes = spark.read.parquet(self.path).filter(F.col("batch_id") > after)
+            changes = self._stored(spark, self.path).filter(F.col("batch_id") > after)
             if upto is not None:
                 changes = changes.filter(F.col("batch_id") <= upto)
             changes = changes.select(*self.columns, "batch_id")
@@ -50,6 +50,10 @@ class ChangeLog:
             rows = rows.filter(where)
         return self._merged(rows).select(*self.columns)
 
+    def _stored(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows stored at ``path``."""
+        return spark.read.parquet(path)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         """One row per key from all of its stored rows."""
         return events.latest_per_key(rows, self.keys, ["batch_id"])
