@@ -153,7 +153,38 @@ def load_rows(files: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]
     Returns ``(rows, skipped, rejected)``; ``rows`` has ``id, path, row_no,
     cells, created_at``.
     """
-    records = delimited.csv_records(files, ",", reuse=True)
+    return load_records(delimited.csv_records(files, ",", reuse=True), as_of)
+
+
+def load_workbook_rows(files: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``load_rows`` for the first sheet of each workbook, with a map of ``formulas`` by header.
+
+    Row 1 is the header. Missing cells are ''; rows with a cell beyond the
+    header are skipped. Workbooks that cannot be read, or have no header, are
+    rejected.
+    """
+    from cargobay.session import shared_root
+
+    shared_root(files.sparkSession)
+    rows = xlsx.workbook_rows(files, 0).checkpoint()
+    # A window holds the rows of one workbook, which one task has decoded.
+    book = Window.partitionBy("path")
+    rows = rows.withColumn("width", F.coalesce(F.max(F.when(F.col("row_no") == 1, F.size("cached"))).over(book), F.lit(0)))
+    fits = (F.col("row_no") > 1) & (F.size("cached") <= F.col("width"))
+    missing = F.array_repeat(F.lit(""), F.greatest(F.col("width") - F.size("cached"), F.lit(0)))
+    is_header = F.coalesce(F.col("row_no"), F.lit(0)) <= 1
+    records = rows.select(
+        "path", F.when(is_header, F.lit(0)).otherwise(F.col("row_no") - 1).cast("bigint").alias("record_no"),
+        F.concat(F.transform("cached", lambda v: F.coalesce(v, F.lit(""))), missing).alias("fields"),
+        F.when(fits, F.count_if(fits).over(book.orderBy("row_no"))).alias("conforming_no"),
+        F.coalesce("error", F.when(is_header & (F.col("width") == 0), "empty header")).alias("error"), "formulas")
+    formulas = F.map_from_entries(F.transform("formulas", lambda f: F.struct(
+        F.get("names", f["column"] - 1), F.concat(F.lit("="), f["formula"]))))
+    return load_records(records, as_of, formulas=formulas)
+
+
+def load_records(records: DataFrame, as_of, **more: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``load_rows`` over parsed records, which are read several times; ``more`` are further columns of the rows."""
     checks = _header_checks(records)
     lowered = F.transform("names", lambda h: F.lower(h))
     reserved = F.exists(lowered, lambda h: h.isin(RESERVED_COLUMNS))
@@ -179,6 +210,7 @@ def load_rows(files: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]
         F.col("record_no").alias("row_no"),
         F.map_from_arrays("names", "fields").alias("cells"),
         ts_lit(as_of).alias("created_at"),
+        *[value.alias(name) for name, value in more.items()],
     )
     skipped = body.filter(F.col("conforming_no").isNull()).select(
         "path", F.col("record_no").alias("row_no"), F.lit("field_count").alias("reason")

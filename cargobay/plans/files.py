@@ -61,9 +61,13 @@ def strict_csv_file_rows(spark: SparkSession, paths: list[str], range_bytes: int
     return ops.strict_records(ranges.csv_file_records(spark, paths, ",", range_bytes))
 
 
-def load_csv_table(spark: SparkSession, files: DataFrame, table: str, as_of: str = AS_OF) -> dict[str, DataFrame]:
+def load_csv_table(spark: SparkSession, files: DataFrame, table: str, as_of: str = AS_OF, read=ops.load_rows
+                   ) -> dict[str, DataFrame]:
     """Append accepted CSV imports to the table at ``table``; returns the job's outputs.
 
+    ``read`` turns files into rows, skipped records and rejected files;
+    ``operators.files.load_workbook_rows`` loads workbooks in the same way.
+
     A load is a folder ``load=<number>`` that holds its rows and, hidden from
     readers of the table, the files that they come from. It is written
     elsewhere and published by one rename, so a load that was cut off shows no
@@ -80,7 +84,7 @@ def load_csv_table(spark: SparkSession, files: DataFrame, table: str, as_of: str
         taken = spark.read.parquet(*[f"{table}/load={n}/{LOADED_FILES}" for n in loads])
         files = files.join(taken, identity, "left_anti")
         start = spark.read.parquet(table).select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    rows, skipped, rejected = ops.load_rows(files, as_of)
+    rows, skipped, rejected = read(files, as_of)
     if not loads or not files.isEmpty():
         attempt = f"{table}/_attempts/{uuid.uuid4().hex}"
         rows.withColumn("id", F.col("id") + start).write.parquet(attempt)
@@ -98,6 +102,14 @@ def csv_table_load(spark: SparkSession, root: str, table: str | None = None, as_
     return out["table"].select(*LOADED_COLUMNS)
 
 
+def order_workbook_load(spark: SparkSession, root: str, table: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Load the first sheet of every office workbook into one table, with values and formulas; returns its rows."""
+    use_utc(spark)
+    table = table or f"{run_folder(spark, 'order_workbooks')}/table"
+    out = load_csv_table(spark, read_table(spark, root, "office_workbooks"), table, as_of, ops.load_workbook_rows)
+    return out["table"].select("id", "path", "row_no", "cells", "formulas")
+
+
 def csv_load_report(spark: SparkSession, root: str, as_of: str = AS_OF, pattern: str = "import_*.csv"
                     ) -> DataFrame:
     """Per import file: rows inserted, records skipped and the reason a file was rejected.

@@ -115,7 +115,8 @@ def _records(file, row: dict, sep: str) -> Iterator[dict]:
             at += len(line)
             yield line.decode("utf-8", "replace").removeprefix(BOM if first else "")
 
-    reader, conforming = csv.reader(text(), delimiter=sep, quotechar='"'), 0
+    quoting = csv.QUOTE_NOTNULL if row.get("nulls") else csv.QUOTE_MINIMAL
+    reader, conforming = csv.reader(text(), delimiter=sep, quotechar='"', quoting=quoting), 0
     for number in range(row["end"] - row["start"] + 1):
         if at >= row["end"]:
             return
@@ -128,7 +129,8 @@ def _records(file, row: dict, sep: str) -> Iterator[dict]:
                "conforming_no": conforming if ok else None}
 
 
-def _parse(row: dict, sep: str) -> Iterator[dict]:
+def _parse(row: dict, sep: str, nulls: bool) -> Iterator[dict]:
+    row["nulls"] = nulls
     filesystem, inner = resolve_path(row["path"])
     with filesystem.open_input_file(inner) as file:
         yield from _records(file, row, sep)
@@ -152,17 +154,20 @@ def _chain(ranges):
         ["path", "start", "end", "state", "width", "is_text"]]
 
 
-def csv_file_records(spark: SparkSession, paths: list[str], sep: str = ",", range_bytes: int = RANGE_BYTES) -> DataFrame:
+def csv_file_records(spark: SparkSession, paths: list[str] | DataFrame, sep: str = ",", range_bytes: int = RANGE_BYTES,
+                     nulls: bool = False) -> DataFrame:
     """One row per record of the CSV files at ``paths``: ``path, record_no, fields, conforming_no, error``.
 
     Record 0 is the header. A file that is not UTF-8 or has no record gives
     one row with ``error`` set. Parsed records are kept in the shared folder,
     so they can be read several times. A record is held whole by one task.
+    ``paths`` is a list or a table with a column ``path``. With ``nulls`` an
+    empty field without quotes is NULL, and one with quotes is ''.
     """
     ship_package(spark)
     shared_root(spark)
     place = [("path", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
-    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    files = paths.select("path") if isinstance(paths, DataFrame) else spark.createDataFrame([(p,) for p in paths], "path string")
 
     def step(rows: DataFrame, work, fields: list, ddl: str) -> DataFrame:
         return rows.mapInArrow(lambda batches: map_rows(batches, work, pa.schema(fields)), ddl)
@@ -175,7 +180,7 @@ def csv_file_records(spark: SparkSession, paths: list[str], sep: str = ",", rang
     known = scanned.groupBy("path").applyInPandas(
         _chain, "path string, start long, end long, state long, width double, is_text boolean").checkpoint()
     good = known.filter("is_text AND width IS NOT NULL").withColumn("width", F.col("width").cast("long"))
-    parsed = step(good.repartition(min(count, 100_000), "path", "start"), partial(_parse, sep=sep),
+    parsed = step(good.repartition(min(count, 100_000), "path", "start"), partial(_parse, sep=sep, nulls=nulls),
                   [("path", pa.string()), ("start", pa.int64()), ("number", pa.int64()), ("fields", pa.list_(pa.string())),
                    ("conforming_no", pa.int64())],
                   "path string, start long, number long, fields array<string>, conforming_no long").checkpoint()

@@ -46,7 +46,7 @@ def _page(rows, order_by, order_dir, offset, limit):
 
 def test_stored_orders_equal_sorted_lists(spark, tmp_path):
     rng = random.Random(4)
-    rows = [(i, NOON + dt.timedelta(days=rng.randrange(3)), {h: rng.choice(["", "a", "B", "é", "😀", "￿"]) for h in "xy" if rng.random() < 0.7})
+    rows = [(i, NOON + dt.timedelta(days=rng.randrange(3)), {h: rng.choice(["", "a", "B", "é", "😀", "\uffff"]) for h in "xy" if rng.random() < 0.7})
             for i in range(1, 400)]
     rng.shuffle(rows)
     table = spark.createDataFrame(rows, "id bigint, created_at timestamp, cells map<string,string>").repartition(5)
