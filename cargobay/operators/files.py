@@ -484,26 +484,32 @@ def formula_cells(files: DataFrame) -> DataFrame:
                         F.col("f.cached").alias("cached"))
 
 
-def people_row_rejects(files: DataFrame, pattern: str = "*.xlsx") -> DataFrame:
-    """Data rows of people workbooks that the filter drops, with the reason."""
-    rows = xlsx.workbook_rows(by_glob(files, pattern), 0)
+def first_sheets(files: DataFrame) -> DataFrame:
+    """Rows of the first sheet of every workbook, kept in the shared folder for several readers."""
+    from cargobay.session import shared_root
+
+    shared_root(files.sparkSession)
+    return xlsx.workbook_rows(files, 0).checkpoint()
+
+
+def people_row_rejects(files: DataFrame, pattern: str = "*.xlsx", sheets: DataFrame | None = None) -> DataFrame:
+    """Data rows of people workbooks that the filter drops, with the reason; ``sheets`` are their decoded rows, if there."""
+    rows = first_sheets(by_glob(files, pattern)) if sheets is None else by_glob(sheets, pattern)
     good = rows.filter(F.col("error").isNull() & (F.col("row_no") > 0))
     records = good.select("path", (F.col("row_no") - 1).alias("row_no"), F.col("shown").alias("fields"))
     every = people_rows(records, with_rejects=True).filter(F.col("row_no") > 0)
     return every.select("path", "row_no", people_reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def people_from_workbooks(files: DataFrame, pattern: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
+def people_from_workbooks(files: DataFrame, pattern: str = "*.xlsx", sheets: DataFrame | None = None
+                          ) -> tuple[DataFrame, DataFrame]:
     """Kept people of each workbook's first sheet, and the rejected workbooks.
 
     Formula cells give their formula text. Row 1 is the header; ``row_no`` 1
-    is the first data row. Returns ``(people, rejected)``. Both come from
-    one decode, kept through a reliable checkpoint in the shared folder.
+    is the first data row. Returns ``(people, rejected)``. ``sheets`` are the
+    decoded rows of ``first_sheets``, if they are there already.
     """
-    from cargobay.session import shared_root
-
-    shared_root(files.sparkSession)
-    rows = xlsx.workbook_rows(by_glob(files, pattern), 0).checkpoint()
+    rows = first_sheets(by_glob(files, pattern)) if sheets is None else by_glob(sheets, pattern)
     good = rows.filter(F.col("error").isNull() & (F.col("row_no") > 0))
     records = good.select("path", (F.col("row_no") - 1).alias("row_no"), F.col("shown").alias("fields"))
     people = people_rows(records)
@@ -561,11 +567,11 @@ def _convert_batches(batches, dest: str, sep: str):
     yield from map_rows(batches, partial(_convert_one, dest=dest, sep=sep), MANIFEST_SCHEMA)
 
 
-def workbook_rejects(files: DataFrame) -> DataFrame:
+def workbook_rejects(files: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
     """Workbooks the CSV conversion rejects (legacy .xls, undecodable), without converting anything."""
     legacy = by_extension(files, ".xls").select("path", F.lit("legacy .xls is not supported").alias("reason"))
-    decoded = xlsx.workbook_rows(by_extension(files, ".xlsx"), 0)
-    broken = decoded.filter(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
+    sheets = first_sheets(by_extension(files, ".xlsx")) if sheets is None else sheets
+    broken = sheets.filter(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
     return legacy.unionByName(broken)
 
 

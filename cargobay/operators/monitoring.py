@@ -198,10 +198,14 @@ def expire_rows(df: DataFrame, as_of, ttl_col: str | None = "ttl", retention_day
     return df.withColumn("expired", F.coalesce(expired, F.lit(False)))
 
 
+def retained_from(as_of, retention_days: int = 7) -> Column:
+    """Start of the first UTC day that is not wholly past retention."""
+    return F.date_trunc("day", ts_lit(as_of) - F.expr(f"INTERVAL {int(retention_days)} DAYS"))
+
+
 def kept_lines(logs: DataFrame, as_of, retention_days: int = 7) -> DataFrame:
     """Lines of days still inside retention, with their ``day`` partition column."""
-    flags = retention_by_day(logs, as_of, retention_days).filter(~F.col("expired")).select("log_group", "day")
-    return logs.withColumn("day", F.to_date("timestamp")).join(flags, ["log_group", "day"], "left_semi")
+    return logs.filter(F.col("timestamp") >= retained_from(as_of, retention_days)).withColumn("day", F.to_date("timestamp"))
 
 
 def report_lines(logs: DataFrame) -> DataFrame:

@@ -252,7 +252,8 @@ def ingestion_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     (archive entry name, NULL otherwise) and reason.
     """
     files = _files(spark, root)
-    _, wb_rejected = ops.people_from_workbooks(files)
+    sheets = ops.first_sheets(ops.by_extension(files, ".xlsx"))
+    _, wb_rejected = ops.people_from_workbooks(files, sheets=sheets)
     _, csv_skipped, csv_rejected = ops.load_rows(ops.by_glob(files, "import_*.csv"), AS_OF)
     _, zip_skipped, zip_rejected = ops.split_entries(ops.archive_metadata(files))
 
@@ -266,8 +267,8 @@ def ingestion_rejects_report(spark: SparkSession, root: str) -> DataFrame:
 
     parts = [
         part(wb_rejected, "workbook_people"),
-        part(ops.people_row_rejects(files), "workbook_people", F.col("row_no")),
-        part(ops.workbook_rejects(files), "workbook_csv"),
+        part(ops.people_row_rejects(files, sheets=sheets), "workbook_people", F.col("row_no")),
+        part(ops.workbook_rejects(files, sheets), "workbook_csv"),
         part(csv_rejected, "csv_load"),
         part(csv_skipped, "csv_load", F.col("row_no")),
         part(zip_rejected, "archive"),

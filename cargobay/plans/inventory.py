@@ -38,8 +38,12 @@ def object_listing_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_files(spark: SparkSession, root: str, as_of_date: str = "2026-03-30", days: int = 2,
                  limit: int = 100) -> DataFrame:
-    """Inventory files seen within the last ``days`` scan dates."""
-    inventory = daily_inventory_refresh(spark, root)
+    """Inventory files seen within the last ``days`` scan dates.
+
+    A file that was last seen since a day is listed by a scan since that day, so older scans are not read.
+    """
+    recent = _listing(spark, root).filter(F.col("scan_date") > F.date_sub(F.to_date(F.lit(as_of_date)), min(int(days), 365)))
+    inventory = catalog.inventory_from_scans(recent)
     return catalog.recent_files(inventory, as_of_date, days=days, limit=limit)
 
 

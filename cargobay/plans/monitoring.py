@@ -81,13 +81,16 @@ def log_retention_split(spark: SparkSession, root: str, as_of: str = AS_OF, rete
 
     The kept lines are written to ``out`` (a fresh folder by default),
     partitioned by day; expired days are simply not written, so dropping
-    them never deletes anything in place.
+    them never deletes anything in place. Kept days are then counted in that
+    output, so every line of the log is read once.
     """
     logs = _read(spark, root, "app_log")
     target = out or run_folder(spark, "app_log_kept")
     write_new(spark, monitoring.kept_lines(logs, as_of, retention_days).write.partitionBy("day").format("parquet"),
               target)
-    return monitoring.retention_by_day(logs, as_of, retention_days)
+    expired = logs.filter(F.col("timestamp") < monitoring.retained_from(as_of, retention_days))
+    kept = spark.read.schema(logs.schema.add("day", "date")).parquet(target)
+    return monitoring.retention_by_day(expired.unionByName(kept.drop("day")), as_of, retention_days)
 
 
 def function_duration_stats(spark: SparkSession, root: str) -> DataFrame:

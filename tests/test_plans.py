@@ -1,5 +1,6 @@
 """Plan shape: filters reach the scan, limits plan as top-k, no Python in column jobs."""
 
+from cargobay.operators.monitoring import kept_lines
 from cargobay.plans import events, inventory, monitoring, users
 from frames import data_dir
 
@@ -33,3 +34,14 @@ def test_column_jobs_have_no_python_stage(spark):
                monitoring.alarm_evaluation(spark, root)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInArrow" not in plan
+
+
+def test_recent_files_read_no_older_scan(spark):
+    plan = _plan(inventory.recent_files(spark, data_dir("sf0.01")))
+    assert "GreaterThan(scan_date,2026-03-28)" in plan or "GreaterThanOrEqual(scan_date,2026-03-29)" in plan
+
+
+def test_kept_log_lines_are_chosen_in_the_scan(spark):
+    logs = spark.read.parquet(f"{data_dir('sf0.01')}/app_log.parquet")
+    plan = _plan(kept_lines(logs, "2026-03-31 12:00:00"))
+    assert "GreaterThanOrEqual(timestamp,2026-03-24" in plan and "Exchange" not in plan
