@@ -49,12 +49,13 @@ def matching_files(files: DataFrame, needles: DataFrame) -> DataFrame:
     asked = needles.select("search_name", F.explode(by_length).alias("gram"))
     postings = key_postings(files, lengths)
     sizes = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    # A piece that no key holds settles its needle: the join finds nothing for it.
-    rarest = asked.join(sizes, "gram", "left").groupBy("search_name").agg(
+    # Spark takes posting lists to be no larger than the keys that they come from. Merge joins keep it from
+    # broadcasting them. A piece that no key holds settles its needle: the join finds nothing for it.
+    rarest = asked.join(sizes.hint("merge"), "gram", "left").groupBy("search_name").agg(
         F.min_by("gram", F.struct(F.coalesce("n", F.lit(0)), F.col("gram"))).alias("gram"))
     part = F.pmod(F.xxhash64("bucket", "file_key"), F.lit(PARTS)).cast("int")
     offered = rarest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    return postings.withColumn("part", part).join(offered, ["gram", "part"]).filter(
+    return postings.withColumn("part", part).join(offered.hint("merge"), ["gram", "part"]).filter(
         F.contains("file_key", "search_name")).select("search_name", "bucket", "file_key")
 
 

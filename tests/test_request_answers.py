@@ -23,6 +23,13 @@ def test_searches_equal_reference_sql(spark, scale, tmp_path):
     assert refused.count() == empty.select("request_id").distinct().count() > 0
 
 
+def test_posting_lists_are_never_broadcast(spark, tmp_path):
+    spark.createDataFrame([("b", "landing/report.csv")], "bucket string, file_key string").write.parquet(str(tmp_path / "files"))
+    found = searches.matching_files(spark.read.parquet(str(tmp_path / "files")), spark.createDataFrame([("report",)], "search_name string"))
+    assert found.count() == 1
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_random_needles_equal_a_full_scan(spark):
     rng = random.Random(3)
     keys = ["".join(rng.choice("ab%_.é/ 😀") for _ in range(rng.randrange(0, 14))) for _ in range(300)]
