@@ -185,11 +185,12 @@ def csv_file_records(spark: SparkSession, paths: list[str] | DataFrame, sep: str
                    ("conforming_no", pa.int64())],
                   "path string, start long, number long, fields array<string>, conforming_no long").checkpoint()
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range.
+    # One row per range. Spark takes the records to be as small as the list of paths that they come from; a merge
+    # join keeps it from broadcasting them.
     sizes = parsed.groupBy("path", "start").agg(F.count("*").alias("n"), F.count("conforming_no").alias("ok")).select(
         "path", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
         F.coalesce(F.sum("ok").over(earlier), F.lit(0)).alias("ok_before"))
-    records = parsed.join(sizes, ["path", "start"]).select(
+    records = parsed.join(sizes.hint("merge"), ["path", "start"]).select(
         "path", (F.col("before") + F.col("number")).alias("record_no"), "fields",
         (F.col("ok_before") + F.col("conforming_no")).alias("conforming_no"), F.lit(None).cast("string").alias("error"))
     failed = known.filter("start = 0 AND (NOT is_text OR width IS NULL)").select(

@@ -18,6 +18,13 @@ def test_restored_logs_equal_reference_sql(spark, scale):
     assert_same(log_archives.log_archive_restore(spark, root), duck(root), log_archives.RESTORED_LOGS_SQL)
 
 
+def test_restored_lines_are_never_broadcast(spark, tmp_path):
+    logs = spark.createDataFrame([("/fn/a", dt.datetime(2026, 3, 1), "r", "text")], SCHEMA)
+    found = log_archives.restore_logs(spark, log_archives.archive_logs(logs, str(tmp_path / "out")))
+    assert found.count() == 1
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_text_returns_whatever_the_ranges(spark, tmp_path):
     rng = random.Random(8)
     bits = ['"', ",", "\n", "\r", "\r\n", "\\", "\t", " ", "é", "😀", "a", "\u2028", "\x85", "\x00", "\ufeff", '""', "\\N"]
