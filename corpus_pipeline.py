@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if docs.where("lang IS NOT NULL AND text != ''").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     # The documents' own columns travel in a struct, out of reach of those that the prediction adds.
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
-    found = language.predict(whole, language.train(docs), ambiguous_below=0.5)
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    found = language.predict(whole, language.train(docs), text_col="document.text", ambiguous_below=0.5)
     return found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")).select("document.*")
 
 
