@@ -125,6 +125,23 @@ def test_watch_restart_sees_each_path_once(spark):
     assert again.count() == 12
 
 
+def test_every_row_lands_as_a_file_of_its_own(spark):
+    from cargobay.streaming import files as file_streams
+
+    work = tempfile.mkdtemp(prefix="land-")
+    one = "'in/a' path, timestamp'2026-03-01 10:00:00.123456' modificationTime, 1L length, X'00ff' content"
+    # Made up for the test: a row that is there twice, and one of nulls only.
+    files = spark.sql(f"select {one} union all select {one} union all "
+                      "select null, null, null, null union all select '_b', null, 0L, X''")
+    file_streams.land_files(files, f"{work}/landing")
+    landed = spark.read.parquet(f"{work}/landing")
+    assert landed.dtypes == files.dtypes
+    assert sorted(map(repr, landed.collect())) == sorted(map(repr, files.collect()))
+    assert landed.selectExpr("input_file_name() file").distinct().count() == 4
+    file_streams.land_files(files.where("length > 5"), f"{work}/none")
+    assert file_streams.watch_arrivals(spark, f"{work}/none", folder=f"{work}/out").count() == 0
+
+
 def test_change_log_compaction_keeps_the_same_table(spark):
     from cargobay.streaming.catalog import ChangeLog
     from cargobay.streaming.batches import write_batch_output
